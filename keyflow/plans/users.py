@@ -139,6 +139,19 @@ def write_enrichment_sinks(sinks: DataFrame, out_dir: str) -> None:
     sinks.write.mode("overwrite").partitionBy("sink").parquet(out_dir)
 
 
+def publish_user_changes(users: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Shape user changes and purchases into keyed records of two logs:
+    ``log, seq, key, value``.
+
+    ``users`` holds ``seq, key, profile`` with a null profile for a delete
+    (published as a null value, a tombstone); ``purchases`` holds ``seq, key,
+    purchase``.
+    """
+    u = users.select(F.lit("users").alias("log"), "seq", "key", F.col("profile").alias("value"))
+    p = purchases.select(F.lit("purchases").alias("log"), "seq", "key", F.col("purchase").alias("value"))
+    return u.unionByName(p)
+
+
 # --- Jobs over a folder of tables -------------------------------------------
 
 

@@ -48,13 +48,17 @@ class BatchDirectorySink:
     files.
     """
 
-    def __init__(self, path: str, transform=None):
+    def __init__(self, path: str, transform=None, partition_by: list[str] | None = None):
         self.path = path.rstrip("/")
         self.transform = transform
+        self.partition_by = partition_by
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = self.transform(batch) if self.transform else batch
-        out.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        writer = out.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/batch={batch_id}")
 
 
 def read_batch_directory(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
