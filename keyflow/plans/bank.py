@@ -269,7 +269,9 @@ def publish_transactions(rows: DataFrame) -> DataFrame:
     microseconds) into keyed JSON transaction records: ``seq, key, value``.
 
     The key is the account name and the value the compact JSON object the
-    balance job reads, with ``now`` printed as an ISO instant in UTC.
+    balance job reads, with ``now`` printed as an ISO instant in UTC. A missing
+    input is published as JSON ``null`` rather than left out, so the record
+    still shows every field.
     """
     now = F.col("now")
     now_us = now if dict(rows.dtypes)["now"] in ("bigint", "int") else F.unix_micros(now)
@@ -278,7 +280,8 @@ def publish_transactions(rows: DataFrame) -> DataFrame:
             F.col("name").alias("name"),
             F.col("amount").cast("bigint").alias("amount"),
             format_instant_micros(now_us).alias("now"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
     return rows.select("seq", F.col("name").alias("key"), value.alias("value"))
 
