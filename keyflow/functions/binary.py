@@ -17,4 +17,5 @@ def long_to_bytes_be(n: Column) -> Column:
 
 def bytes_be_to_long(b: Column) -> Column:
     """Inverse of :func:`long_to_bytes_be`."""
-    return F.conv(F.hex(b), 16, 10).cast("decimal(20,0)").cast("bigint")
+    # A negative target base makes conv read the 64 bits as signed.
+    return F.conv(F.hex(b), 16, -10).cast("bigint")
