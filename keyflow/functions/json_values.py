@@ -35,16 +35,17 @@ def text_field(obj: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(f) == "STRING", F.try_variant_get(f, "$", "string"))
 
 
-def lenient_long(value: Column) -> Column:
+def lenient_long(value: Column, kind: Column | None = None, as_text: Column | None = None) -> Column:
     """Read a JSON value as a whole number the lenient way.
 
     Numbers truncate toward zero, a string holding a whole number is that
     number, ``true`` is 1 and ``false`` 0; JSON null, any other string and any
     other value are 0. A missing field (SQL null) stays null so callers can
-    reject it.
+    reject it. ``kind`` (``schema_of_variant``) and ``as_text`` (the value read
+    as a string) can be passed in when the caller has computed them already.
     """
-    kind = F.schema_of_variant(value)
-    as_text = F.try_variant_get(value, "$", "string")
+    kind = F.schema_of_variant(value) if kind is None else kind
+    as_text = F.try_variant_get(value, "$", "string") if as_text is None else as_text
     return (
         F.when(value.isNull(), F.lit(None).cast("bigint"))
         .when(kind.rlike(_NUMERIC_TYPES), F.coalesce(F.try_variant_get(value, "$", "bigint"), F.lit(0)))

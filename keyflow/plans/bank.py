@@ -23,7 +23,6 @@ from keyflow.functions import (
     json_object,
     lenient_long,
     parse_instant_millis,
-    text_field,
 )
 from keyflow.operators import approx_quantiles, latest_by_key, previous_by_key, running_by_key
 from keyflow.sources import distinct_records, read_log
@@ -42,42 +41,68 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return out
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Stop later filters from being pushed below ``df``'s projection.
+
+    The optimizer pushes a filter on a computed column below the projection
+    by repeating the expression, so a filter on a decoded field would parse
+    every record twice. Passing the already computed columns through a
+    one-row generator keeps them computed once; the generator only copies
+    column references.
+    """
+    cols = df.columns
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def decode_transactions(log: DataFrame) -> DataFrame:
     """Decode every keyed record once: ``seq, key, amount, now_ms, reason, value``.
 
     ``reason`` is null for a valid record; ``value`` is kept only for rejected
     records. Copies are not removed here, so the caller can narrow the rows
-    before the shuffle that removes them.
+    before the shuffle that removes them. Each step is its own column, so the
+    JSON text is parsed once per record and every field read once.
     """
     rows = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    obj = json_object(F.col("value"))
-    rows = rows.select("seq", "key", "value", obj.alias("_obj"))
-    amount = field(F.col("_obj"), "amount")
-    now_text = text_field(F.col("_obj"), "now")
-    decoded = rows.select(
+    rows = rows.select("seq", "key", "value", json_object(F.col("value")).alias("_obj"))
+    rows = rows.select(
         "seq",
         "key",
         "value",
-        lenient_long(amount).alias("amount"),
-        parse_instant_millis(now_text).alias("now_ms"),
         F.col("_obj").isNull().alias("_bad_json"),
-        amount.isNull().alias("_no_amount"),
+        field(F.col("_obj"), "amount").alias("_amount"),
         field(F.col("_obj"), "now").isNull().alias("_no_now"),
+        # Only a JSON string can match the instant pattern, so the text form
+        # of any other value is rejected by the shape check alone.
+        F.try_variant_get(F.col("_obj"), "$.now", "string").alias("_now_text"),
+    )
+    rows = rows.select(
+        "seq",
+        "key",
+        "value",
+        "_bad_json",
+        "_amount",
+        "_no_now",
+        parse_instant_millis(F.col("_now_text")).alias("_now_ms"),
+        F.schema_of_variant(F.col("_amount")).alias("_kind"),
+        F.try_variant_get(F.col("_amount"), "$", "string").alias("_amount_text"),
     )
     reason = _reason(
         (F.col("_bad_json"), "invalid json"),
-        (F.col("_no_amount"), "missing amount"),
+        (F.col("_amount").isNull(), "missing amount"),
         (F.col("_no_now"), "missing now"),
-        (F.col("now_ms").isNull(), "bad now"),
+        (F.col("_now_ms").isNull(), "bad now"),
     )
-    return decoded.select(
+    rows = rows.select("seq", "key", "value", "_amount", "_kind", "_amount_text", "_now_ms", reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    decoded = rows.select(
         "seq",
         "key",
-        F.when(reason.isNull(), F.col("amount")).alias("amount"),
-        F.when(reason.isNull(), F.col("now_ms")).alias("now_ms"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("value")).alias("value"),
+        F.when(valid, lenient_long(F.col("_amount"), F.col("_kind"), F.col("_amount_text"))).alias("amount"),
+        F.when(valid, F.col("_now_ms")).alias("now_ms"),
+        "reason",
+        F.when(~valid, F.col("value")).alias("value"),
     )
+    return fence(decoded)
 
 
 def valid_transactions(log: DataFrame, *, distinct: bool = True) -> DataFrame:
@@ -212,26 +237,39 @@ def decode_snapshots(log: DataFrame) -> DataFrame:
     """Decode balance snapshots: ``seq, key, count, balance, time_ms, cleared,
     reason``. A null value clears the account and is not malformed."""
     rows = log.where(F.col("key").isNotNull()).select("seq", "key", "value", json_object(F.col("value")).alias("_obj"))
-    count, balance, time = (field(F.col("_obj"), n) for n in ("count", "balance", "time"))
-    time_ms = parse_instant_millis(text_field(F.col("_obj"), "time"))
+    rows = rows.select(
+        "seq",
+        "key",
+        "value",
+        F.col("_obj").isNull().alias("_bad_json"),
+        field(F.col("_obj"), "count").alias("_count"),
+        field(F.col("_obj"), "balance").alias("_balance"),
+        field(F.col("_obj"), "time").isNull().alias("_no_time"),
+        F.try_variant_get(F.col("_obj"), "$.time", "string").alias("_time_text"),
+    )
+    rows = rows.select(
+        "seq", "key", "value", "_bad_json", "_count", "_balance", "_no_time",
+        parse_instant_millis(F.col("_time_text")).alias("time_ms"),
+    )
     cleared = F.col("value").isNull()
     reason = _reason(
-        (~cleared & F.col("_obj").isNull(), "invalid json"),
-        (~cleared & count.isNull(), "missing count"),
-        (~cleared & balance.isNull(), "missing balance"),
-        (~cleared & time.isNull(), "missing time"),
-        (~cleared & time_ms.isNull(), "bad time"),
+        (~cleared & F.col("_bad_json"), "invalid json"),
+        (~cleared & F.col("_count").isNull(), "missing count"),
+        (~cleared & F.col("_balance").isNull(), "missing balance"),
+        (~cleared & F.col("_no_time"), "missing time"),
+        (~cleared & F.col("time_ms").isNull(), "bad time"),
     )
-    return rows.select(
+    decoded = rows.select(
         "seq",
         "key",
-        lenient_long(count).alias("count"),
-        lenient_long(balance).alias("balance"),
-        time_ms.alias("time_ms"),
+        lenient_long(F.col("_count")).alias("count"),
+        lenient_long(F.col("_balance")).alias("balance"),
+        "time_ms",
         cleared.alias("cleared"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("value")).alias("value"),
     )
+    return fence(decoded)
 
 
 def opening_state(log: DataFrame) -> DataFrame:
