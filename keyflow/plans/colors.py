@@ -28,35 +28,33 @@ ALLOWED_COLORS = ["red", "blue", "green"]
 
 
 def parse_votes(log: DataFrame) -> DataFrame:
-    """Classify every message: ``seq, user, color, status, value``.
+    """Classify every message: ``seq, user, color, status, reason, value``.
 
     ``status`` is ``valid``, ``skipped`` (no comma, or a colour the tally does
     not accept) or ``rejected`` (null value, or nothing left for the colour
-    once trailing empty fields are dropped, as in ``gus,``).
+    once trailing empty fields are dropped, as in ``gus,``). The message is
+    split and folded once; each step is its own column.
     """
     value = F.col("value")
-    fields = F.split(value, ",", -1)
-    user = fold_case(F.get(fields, 0))
-    color = fold_case(F.get(fields, 1))
-    has_comma = value.contains(",")
-    # Dropping trailing empty fields is dropping trailing commas.
-    colour_missing = has_comma & ~F.regexp_replace(value, ",+$", "").contains(",")
+    rows = log.select("seq", "value", F.split(value, ",", -1).alias("_fields"))
+    rows = rows.select(
+        "seq",
+        "value",
+        fold_case(F.get(F.col("_fields"), 0)).alias("user"),
+        fold_case(F.get(F.col("_fields"), 1)).alias("color"),
+        value.contains(",").alias("_comma"),
+        # Dropping trailing empty fields is dropping trailing commas.
+        (value.contains(",") & ~F.regexp_replace(value, ",+$", "").contains(",")).alias("_no_colour"),
+    )
     status = (
         F.when(value.isNull(), "rejected")
-        .when(~has_comma, "skipped")
-        .when(colour_missing, "rejected")
-        .when(color.isin(ALLOWED_COLORS), "valid")
+        .when(~F.col("_comma"), "skipped")
+        .when(F.col("_no_colour"), "rejected")
+        .when(F.col("color").isin(ALLOWED_COLORS), "valid")
         .otherwise("skipped")
     )
-    reason = F.when(value.isNull(), "null value").when(colour_missing, "missing colour")
-    return log.select(
-        "seq",
-        user.alias("user"),
-        color.alias("color"),
-        status.alias("status"),
-        reason.alias("reason"),
-        "value",
-    )
+    reason = F.when(value.isNull(), "null value").when(F.col("_no_colour"), "missing colour")
+    return rows.select("seq", "user", "color", status.alias("status"), reason.alias("reason"), "value")
 
 
 def choices(log: DataFrame, *, distinct: bool = True) -> DataFrame:
