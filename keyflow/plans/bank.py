@@ -272,6 +272,12 @@ def decode_snapshots(log: DataFrame) -> DataFrame:
     return fence(decoded)
 
 
+def rejected_snapshots(log: DataFrame) -> DataFrame:
+    """Malformed snapshot records: ``seq, key, value, reason``."""
+    bad = decode_snapshots(log).where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
+    return distinct_records(bad)
+
+
 def opening_state(log: DataFrame) -> DataFrame:
     """Each account's latest valid snapshot, cleared accounts removed:
     ``key, count, balance, time_ms``."""
@@ -305,14 +311,20 @@ def resumed_balances(opening: DataFrame, transactions: DataFrame) -> DataFrame:
 def publish_transactions(rows: DataFrame) -> DataFrame:
     """Shape ``seq, name, amount, now`` rows (``now`` a timestamp, or epoch
     microseconds) into keyed JSON transaction records: ``seq, key, value``.
+    Rows without a ``now`` column are stamped with the time of publishing.
 
     The key is the account name and the value the compact JSON object the
     balance job reads, with ``now`` printed as an ISO instant in UTC. A missing
     input is published as JSON ``null`` rather than left out, so the record
     still shows every field.
     """
-    now = F.col("now")
-    now_us = now if dict(rows.dtypes)["now"] in ("bigint", "int") else F.unix_micros(now)
+    types = dict(rows.dtypes)
+    if "now" not in types:
+        now_us = F.unix_micros(F.current_timestamp())
+    elif types["now"] in ("bigint", "int"):
+        now_us = F.col("now")
+    else:
+        now_us = F.unix_micros(F.col("now"))
     value = F.to_json(
         F.struct(
             F.col("name").alias("name"),
@@ -370,6 +382,11 @@ def opening_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.select("key", "count", "balance", format_instant_millis(F.col("time_ms")).alias("time"))
 
 
+def snapshots_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot records quarantined with the reason they cannot open a balance."""
+    return rejected_snapshots(read_log(spark, tables_dir, SNAPSHOT_LOG))
+
+
 def account_balances_resumed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balances continued from the opening state rather than from zero."""
     opening = opening_state(read_log(spark, tables_dir, SNAPSHOT_LOG))
@@ -551,6 +568,8 @@ sl AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FR
 o AS (SELECT key, count, balance, time_ms FROM sl WHERE rn = 1 AND value IS NOT NULL)
 """
 
+SNAPSHOTS_REJECTED_SQL = _DECODED_SNAPSHOTS_SQL + "SELECT seq, key, value, reason FROM sc WHERE reason IS NOT NULL"
+
 OPENING_BALANCES_SQL = _DECODED_SNAPSHOTS_SQL + (
     f"SELECT key, count::BIGINT AS count, balance::BIGINT AS balance, {_format_ms_sql('time_ms')} AS time FROM o"
 )

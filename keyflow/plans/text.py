@@ -22,7 +22,7 @@ TEXT_LOG = "text_lines"
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """One row per record with a value: ``seq, value``."""
-    return distinct_records(lines.select("seq", "value")).where(F.col("value").isNotNull())
+    return distinct_records(lines.where(F.col("value").isNotNull()).select("seq", "value"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

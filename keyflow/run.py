@@ -28,7 +28,7 @@ JOBS = {
     "account_balances_resumed": (bank.account_balances_resumed, bank.transactions_rejected),
     "balances_encoded_json": (bank.balances_encoded_json, bank.transactions_rejected),
     "balance_updates_published": (bank.balance_updates_published, bank.transactions_rejected),
-    "opening_balances": (bank.opening_balances, None),
+    "opening_balances": (bank.opening_balances, bank.snapshots_rejected),
     "ledger_totals": (bank.ledger_totals, None),
     "color_tally": (colors.color_tally, colors.color_choices_rejected),
     "color_tally_changelog": (colors.color_tally_changelog, colors.color_choices_rejected),

@@ -44,10 +44,13 @@ def read_log_stream(
     return reader.parquet(source_dir)
 
 
-def distinct_records(df: DataFrame, seq: str = "seq") -> DataFrame:
-    """Keep one row per ``seq``: redelivered copies are one record.
-
-    Callers narrow ``df`` to the columns they need first, so the shuffle on
-    ``seq`` (uniform, never skewed) moves as few bytes as possible.
+def distinct_records(df: DataFrame) -> DataFrame:
+    """Keep one row per record: redelivered copies are one record.
+
+    Copies agree in every column, and so in anything computed from them, so
+    removing duplicate rows removes exactly the copies. This plans as a hash
+    aggregate with partial deduplication before the shuffle, which is spread
+    evenly by the row's hash. Callers narrow ``df`` to the columns they need
+    first, so the shuffle moves as few bytes as possible.
     """
-    return df.dropDuplicates([seq])
+    return df.distinct()

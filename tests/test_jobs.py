@@ -189,3 +189,18 @@ def test_snapshot_and_change_feed(spark):
     ops = {r.seq: r.op for r in users.change_feed(profiles).collect()}
     assert ops == {1: "insert", 4: "update", 7: "insert", 9: "delete", 10: "insert", 11: "delete",
                    13: "insert", 14: "noop"}
+
+
+def test_publish_transactions_round_trips_through_decoding(spark):
+    rows = spark.createDataFrame(
+        [(1, "ann", 85, 1772705472345000), (2, "ben", 0, 1772705472000000), (3, "cy", 7, 1772705472345678)],
+        "seq long, name string, amount long, now long",
+    )
+    published = bank.publish_transactions(rows)
+    assert [r.value for r in published.orderBy("seq").collect()][0] == (
+        '{"name":"ann","amount":85,"now":"2026-03-05T10:11:12.345Z"}')
+    decoded = bank.valid_transactions(published.withColumn("ts", F.current_timestamp()))
+    got = sorted((r.seq, r.key, r.amount, r.now_ms) for r in decoded.collect())
+    assert got == [(1, "ann", 85, 1772705472345), (2, "ben", 0, 1772705472000), (3, "cy", 7, 1772705472345)]
+    stamped = bank.publish_transactions(rows.drop("now")).first().value
+    assert stamped.startswith('{"name":"ann","amount":85,"now":"20')
