@@ -1,12 +1,14 @@
 """Reusable DataFrame operators."""
 
 from keyflow.operators.approx import approx_distinct, approx_quantiles, frequent_items
+from keyflow.operators.fold import fold_by_key
 from keyflow.operators.latest import latest_by_key
 from keyflow.operators.ordered import previous_by_key, running_by_key
 
 __all__ = [
     "approx_distinct",
     "approx_quantiles",
+    "fold_by_key",
     "frequent_items",
     "latest_by_key",
     "previous_by_key",

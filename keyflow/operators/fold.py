@@ -1,0 +1,72 @@
+"""Order-dependent folds with no merge step.
+
+Some per-key folds cannot be split: the state after a record depends on all
+earlier records, and there is no way to combine two partial states. For those
+(and only those; associative folds belong in
+:func:`keyflow.operators.running_by_key`, which splits hot keys), each key's
+records are hash-partitioned by key, sorted by ``seq`` inside the partition,
+and streamed through the fold in Arrow batches. Only the current key's
+accumulator is held in memory, never a whole group, but a key's records are
+processed by one task in order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+
+def fold_by_key(
+    df: DataFrame,
+    key: str,
+    seq: str,
+    init: Callable[[], Any],
+    step: Callable[[Any, pd.Series], Any],
+    out: Callable[[Any], Sequence[Any]],
+    schema: T.StructType | str,
+    *,
+    each: bool = False,
+) -> DataFrame:
+    """Fold every key's rows in ``seq`` order.
+
+    ``init()`` gives the starting accumulator, ``step(acc, row)`` the next one
+    (``row`` is a pandas Series of the input columns), and ``out(acc)`` the
+    output values after ``key`` (and ``seq`` when ``each``). With ``each`` one
+    row is emitted per input row (a changelog); otherwise one row per key.
+    """
+    ordered = df.repartition(key).sortWithinPartitions(key, seq)
+    names = _names(schema)
+
+    def run(batches):
+        current, acc = None, None
+        rows: list[tuple] = []
+        started = False
+        for pdf in batches:
+            for _, row in pdf.iterrows():
+                k = row[key]
+                if not started or k != current:
+                    if started and not each:
+                        rows.append((current, *out(acc)))
+                    current, acc, started = k, init(), True
+                acc = step(acc, row)
+                if each:
+                    rows.append((current, row[seq], *out(acc)))
+            if rows:
+                yield pd.DataFrame(rows, columns=names)
+                rows = []
+        if started and not each:
+            yield pd.DataFrame([(current, *out(acc))], columns=names)
+
+    return ordered.mapInPandas(run, schema)
+
+
+def _names(schema: T.StructType | str) -> list[str]:
+    if isinstance(schema, str):
+        from pyspark.sql.types import _parse_datatype_string
+
+        schema = _parse_datatype_string(schema)
+    return schema.fieldNames()

@@ -181,14 +181,16 @@ def start_account_balances(
     *,
     trigger: dict = AVAILABLE_NOW,
     sink=None,
+    name: str | None = None,
 ) -> list[StreamingQuery]:
     """Maintain balances per account, writing the balance after every
     transaction exactly once (``<out_dir>/running``) and quarantining malformed
     records (``<out_dir>/rejected``). ``sink`` replaces the default
-    :class:`BatchDirectorySink` for the running balances."""
+    :class:`BatchDirectorySink` for the running balances; ``name`` names the
+    balance query so it can be found among the session's active streams."""
     running, rejected = _balances_stream(transactions)
     return [
-        _start(running, None, f"{checkpoint_dir}/running", trigger,
+        _start(running, name, f"{checkpoint_dir}/running", trigger,
                sink=sink or BatchDirectorySink(f"{out_dir}/running")),
         _start(rejected, None, f"{checkpoint_dir}/rejected", trigger, path=f"{out_dir}/rejected"),
     ]
