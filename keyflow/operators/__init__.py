@@ -3,7 +3,7 @@
 from keyflow.operators.approx import approx_distinct, approx_quantiles, frequent_items
 from keyflow.operators.fold import fold_by_key
 from keyflow.operators.latest import latest_by_key
-from keyflow.operators.ordered import previous_by_key, running_by_key
+from keyflow.operators.ordered import previous_by_key, running_by_key, seq_span
 
 __all__ = [
     "approx_distinct",
@@ -13,4 +13,5 @@ __all__ = [
     "latest_by_key",
     "previous_by_key",
     "running_by_key",
+    "seq_span",
 ]

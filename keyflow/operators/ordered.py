@@ -3,8 +3,10 @@
 A running balance, the previous record of a key and an as-of lookup all scan
 each key's records in ``seq`` order. A plain window partitioned by the key
 sends every record of a hot key to one task. Here each key is cut into
-ranges of ``seq`` (``2**span_bits`` positions wide). Because ``seq`` is unique
-per record, a range holds at most that many records however hot its key is.
+ranges of ``seq`` (``span`` positions wide). Because ``seq`` is unique per
+record, a range holds at most ``span`` records however hot its key is.
+:func:`seq_span` sizes the ranges from the log itself, so that they hold a
+target number of records on average whether ``seq`` is dense or sparse.
 
 1. Scan inside every (key, range) with a window: many small tasks.
 2. Summarise every (key, range) with an aggregate on the same partitioning
@@ -26,7 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_kf_range"
-DEFAULT_SPAN_BITS = 20
+DEFAULT_SPAN = 1 << 20
+ROWS_PER_RANGE = 1 << 20
 
 _COMBINE = {"sum", "max", "min", "count"}
 
@@ -39,9 +42,22 @@ def _orders(order: str | Sequence[str]) -> list[str]:
     return [order] if isinstance(order, str) else list(order)
 
 
-def with_ranges(df: DataFrame, seq: str, span_bits: int = DEFAULT_SPAN_BITS) -> DataFrame:
-    """Add the ``seq`` range column used to split hot keys."""
-    return df.withColumn(BUCKET, F.shiftright(F.col(seq), span_bits))
+def seq_span(log: DataFrame, seq: str = "seq", rows_per_range: int = ROWS_PER_RANGE) -> Column:
+    """A range width (in ``seq`` positions) giving about ``rows_per_range``
+    records per range on average over ``log``.
+
+    A scalar subquery over the ``seq`` column alone: Spark runs it once, on a
+    pruned scan, before the main query.
+    """
+    width = (F.max(seq) - F.min(seq) + 1) * F.lit(rows_per_range) / F.count(F.lit(1))
+    return log.agg(F.greatest(F.lit(1), F.coalesce(F.ceil(width), F.lit(1))).cast("bigint")).scalar()
+
+
+def with_ranges(df: DataFrame, seq: str, span: int | Column = DEFAULT_SPAN) -> DataFrame:
+    """Add the ``seq`` range column used to split hot keys. Any width keeps
+    the result exact: ranges only need to follow ``seq`` order."""
+    width = F.lit(span) if isinstance(span, int) else span
+    return df.withColumn(BUCKET, F.floor(F.col(seq) / width).cast("bigint"))
 
 
 def drop_adjacent_copies(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -84,7 +100,7 @@ def running_by_key(
     *,
     inclusive: bool = True,
     dedupe: bool = False,
-    span_bits: int = DEFAULT_SPAN_BITS,
+    span: int | Column = DEFAULT_SPAN,
 ) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
@@ -92,10 +108,11 @@ def running_by_key(
     ``count``, ``max`` or ``min``. With ``inclusive`` the current row is part
     of its own aggregate; otherwise only strictly earlier rows are (null for a
     key's first row). ``order[0]`` must be a long that is unique per record
-    (``seq``); further order columns break ties inside a record.
+    (``seq``); further order columns break ties inside a record. ``span`` is
+    the range width, a number or a column such as :func:`seq_span`.
     """
     keys, orders = _keys(key), _orders(order)
-    base = with_ranges(df, orders[0], span_bits)
+    base = with_ranges(df, orders[0], span)
     inputs = {name: (kind, F.col(c) if isinstance(c, str) else c) for name, (kind, c) in aggs.items()}
     for name, (_, col) in inputs.items():
         base = base.withColumn(f"_kf_in_{name}", col)
@@ -138,7 +155,7 @@ def previous_by_key(
     out: str,
     *,
     dedupe: bool = False,
-    span_bits: int = DEFAULT_SPAN_BITS,
+    span: int | Column = DEFAULT_SPAN,
 ) -> DataFrame:
     """Add ``out``: the latest non-null ``value`` among a key's strictly earlier rows.
 
@@ -148,7 +165,7 @@ def previous_by_key(
     columns in a ``struct`` to carry them together, including nulls inside.
     """
     keys, orders = _keys(key), _orders(order)
-    base = with_ranges(df, orders[0], span_bits).withColumn("_kf_v", value)
+    base = with_ranges(df, orders[0], span).withColumn("_kf_v", value)
     if dedupe:
         base = drop_adjacent_copies(base, keys, orders)
 

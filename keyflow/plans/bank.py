@@ -24,7 +24,7 @@ from keyflow.functions import (
     lenient_long,
     parse_instant_millis,
 )
-from keyflow.operators import approx_quantiles, latest_by_key, previous_by_key, running_by_key
+from keyflow.operators import approx_quantiles, latest_by_key, previous_by_key, running_by_key, seq_span
 from keyflow.sources import distinct_records, read_log
 
 TRANSACTION_LOG = "bank_transactions"
@@ -139,12 +139,14 @@ def balances(transactions: DataFrame) -> DataFrame:
     return agg.select("key", "count", "balance", _time(F.col("_ms")).alias("time"))
 
 
-def running_balances(transactions: DataFrame) -> DataFrame:
+def running_balances(transactions: DataFrame, span: Column | int | None = None) -> DataFrame:
     """The balance after every record: ``seq, key, count, balance, time``.
 
     ``transactions`` may still hold redelivered copies; they are dropped inside
-    the ordered scan, which spreads hot accounts over ``seq`` ranges.
+    the ordered scan, which spreads hot accounts over ``seq`` ranges of width
+    ``span`` (sized from ``transactions`` when not given).
     """
+    span = seq_span(transactions) if span is None else span
     run = running_by_key(
         transactions,
         "key",
@@ -155,6 +157,7 @@ def running_balances(transactions: DataFrame) -> DataFrame:
             "_ms": ("max", F.col("now_ms")),
         },
         dedupe=True,
+        span=span,
     )
     return run.select(
         "seq", "key", F.col("count").cast("bigint"), F.col("balance").cast("bigint"), _time(F.col("_ms")).alias("time")
@@ -166,10 +169,10 @@ def balance_json(count: Column, balance: Column, time: Column) -> Column:
     return F.to_json(F.struct(count.alias("count"), balance.alias("balance"), time.alias("time")))
 
 
-def balance_range(transactions: DataFrame) -> DataFrame:
+def balance_range(transactions: DataFrame, span: Column | int | None = None) -> DataFrame:
     """Lowest and highest running balance per account, where the lowest was
     first reached, and the final balance."""
-    run = running_balances(transactions)
+    run = running_balances(transactions, span)
     return run.groupBy("key").agg(
         F.min("balance").alias("min_balance"),
         F.max("balance").alias("max_balance"),
@@ -178,10 +181,11 @@ def balance_range(transactions: DataFrame) -> DataFrame:
     )
 
 
-def late_records(transactions: DataFrame) -> DataFrame:
+def late_records(transactions: DataFrame, span: Column | int | None = None) -> DataFrame:
     """Records dated before a record the account sent earlier in the log."""
+    span = seq_span(transactions) if span is None else span
     run = running_by_key(
-        transactions, "key", "seq", {"time_ms": ("max", F.col("now_ms"))}, inclusive=False, dedupe=True
+        transactions, "key", "seq", {"time_ms": ("max", F.col("now_ms"))}, inclusive=False, dedupe=True, span=span
     )
     late = run.where(F.col("now_ms") < F.col("time_ms"))
     return late.select(
@@ -192,7 +196,7 @@ def late_records(transactions: DataFrame) -> DataFrame:
 def repeated_records(log: DataFrame) -> DataFrame:
     """Records whose value repeats the account's previous record byte for byte."""
     rows = log.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("seq", "key", "value")
-    prev = previous_by_key(rows, "key", "seq", F.struct("seq", "value"), "_prev", dedupe=True)
+    prev = previous_by_key(rows, "key", "seq", F.struct("seq", "value"), "_prev", dedupe=True, span=seq_span(log))
     return prev.where(F.col("_prev.value") == F.col("value")).select(
         "seq", F.col("_prev.seq").alias("prev_seq"), "key", "value"
     )
@@ -365,7 +369,8 @@ def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_balances_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The balance job's changelog: the balance after every transaction."""
-    return running_balances(valid_transactions(_log(spark, tables_dir), distinct=False))
+    log = _log(spark, tables_dir)
+    return running_balances(valid_transactions(log, distinct=False), seq_span(log))
 
 
 def account_balances_as_of(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
@@ -407,7 +412,8 @@ def balance_updates_published(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions dated before one their account sent earlier, and by how much."""
-    return late_records(valid_transactions(_log(spark, tables_dir), distinct=False))
+    log = _log(spark, tables_dir)
+    return late_records(valid_transactions(log, distinct=False), seq_span(log))
 
 
 def top_balances(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -417,7 +423,8 @@ def top_balances(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
 
 def account_balance_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest and highest running balance of each account."""
-    return balance_range(valid_transactions(_log(spark, tables_dir), distinct=False))
+    log = _log(spark, tables_dir)
+    return balance_range(valid_transactions(log, distinct=False), seq_span(log))
 
 
 def ledger_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

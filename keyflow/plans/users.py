@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators import latest_by_key, previous_by_key
+from keyflow.operators import latest_by_key, previous_by_key, seq_span
 from keyflow.sources import distinct_records, read_log
 
 PROFILE_LOG = "user_profiles"
@@ -48,7 +48,7 @@ def change_feed(profiles: DataFrame) -> DataFrame:
     """Each profile record with its operation and the value it replaces:
     ``seq, key, op, old_value, new_value``."""
     recs = profile_records(profiles)
-    prev = previous_by_key(recs, "key", "seq", F.struct("value"), "_prev", dedupe=True)
+    prev = previous_by_key(recs, "key", "seq", F.struct("value"), "_prev", dedupe=True, span=seq_span(profiles))
     old, new = F.col("_prev.value"), F.col("value")
     op = (
         F.when(old.isNull() & new.isNotNull(), "insert")
@@ -86,7 +86,9 @@ def enrich_as_of(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
         "seq", "key", F.lit(None).cast("string").alias("purchase"), F.struct("seq", "value").alias("_rec")
     )
     both = buys.unionByName(users)
-    scanned = previous_by_key(both, "key", "seq", F.col("_rec"), "_in_force", dedupe=True)
+    # Range widths come from the seq columns of both logs alone.
+    span = seq_span(purchases.select("seq").unionByName(profiles.select("seq")))
+    scanned = previous_by_key(both, "key", "seq", F.col("_rec"), "_in_force", dedupe=True, span=span)
     out = scanned.where(F.col("_rec").isNull())
     matched = F.col("_in_force.value").isNotNull()
     return out.select(

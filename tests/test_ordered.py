@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keyflow.operators import latest_by_key, previous_by_key, running_by_key
+from keyflow.operators import latest_by_key, previous_by_key, running_by_key, seq_span
 
 rows_strategy = st.lists(
     st.tuples(
@@ -50,9 +50,9 @@ def test_running_by_key_matches_replay(spark, rows, copies, bits):
     run = running_by_key(
         df, "key", "seq",
         {"c": ("count", F.lit(1)), "s": ("sum", F.col("v")), "m": ("max", F.col("t"))},
-        dedupe=True, span_bits=bits,
+        dedupe=True, span=2**bits,
     )
-    excl = running_by_key(df, "key", "seq", {"pm": ("max", F.col("t"))}, inclusive=False, dedupe=True, span_bits=bits)
+    excl = running_by_key(df, "key", "seq", {"pm": ("max", F.col("t"))}, inclusive=False, dedupe=True, span=2**bits)
     expect = _brute_running(data)
     got = {r.seq: (r.key, r.c, r.s, r.m) for r in run.collect()}
     assert got == {k: v[:4] for k, v in expect.items()}
@@ -66,8 +66,8 @@ def test_previous_by_key_matches_replay(spark, rows, copies, bits):
     data = _with_seq(rows, copies)
     df = spark.createDataFrame(data, "seq long, key string, v long, t long")
     # Rows with a null t carry no value: an as-of lookup of the last non-null t.
-    prev = previous_by_key(df, "key", "seq", F.col("t"), "p", dedupe=True, span_bits=bits)
-    lag = previous_by_key(df, "key", "seq", F.struct("seq", "t"), "q", dedupe=True, span_bits=bits)
+    prev = previous_by_key(df, "key", "seq", F.col("t"), "p", dedupe=True, span=2**bits)
+    lag = previous_by_key(df, "key", "seq", F.struct("seq", "t"), "q", dedupe=True, span=seq_span(df, rows_per_range=2**bits))
     last_t, last_row, expect_p, expect_q = {}, {}, {}, {}
     for seq, key, _, t in sorted(set(data)):
         expect_p[seq] = last_t.get(key)
