@@ -69,6 +69,15 @@ def rejected_votes(log: DataFrame) -> DataFrame:
     return distinct_records(bad)
 
 
+def skipped_votes(log: DataFrame) -> DataFrame:
+    """Messages the tally drops silently: ``seq, value, reason`` with reason
+    ``no comma`` or ``colour not accepted``. Not malformed, but worth watching
+    when a producer changes its message format."""
+    rows = parse_votes(log).where(F.col("status") == "skipped")
+    reason = F.when(~F.col("value").contains(","), "no comma").otherwise("colour not accepted")
+    return distinct_records(rows.select("seq", "value", reason.alias("reason")))
+
+
 # --- Tally ----------------------------------------------------------------------
 
 
@@ -162,6 +171,11 @@ def color_choices_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_votes(_log(spark, tables_dir))
 
 
+def color_choices_skipped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Colour messages the tally skips without rejecting them, and why."""
+    return skipped_votes(_log(spark, tables_dir))
+
+
 def color_choices_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's current favourite colour."""
     return latest_choices(choices(_log(spark, tables_dir), distinct=False))
@@ -228,6 +242,11 @@ COLOR_CHOICES_PARSED_SQL = _PARSED_SQL + 'SELECT seq, "user", color FROM ch'
 
 COLOR_CHOICES_REJECTED_SQL = _PARSED_SQL + "SELECT seq, value, reason FROM p WHERE reason IS NOT NULL"
 
+COLOR_CHOICES_SKIPPED_SQL = _PARSED_SQL + """
+SELECT seq, value, CASE WHEN NOT contains(value, ',') THEN 'no comma' ELSE 'colour not accepted' END AS reason
+FROM p WHERE reason IS NULL AND value IS NOT NULL AND (NOT contains(value, ',') OR color NOT IN ('red', 'blue', 'green'))
+"""
+
 COLOR_CHOICES_LATEST_SQL = _PARSED_SQL + (
     ', l AS (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY seq DESC) AS rn FROM ch) '
     'SELECT "user", color, seq FROM l WHERE rn = 1'
