@@ -1,6 +1,8 @@
 """Approximate summaries in bounded memory.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
+* Distinct counts use the Apache DataSketches HyperLogLog sketch built into
+  Spark (``hll_sketch_agg``): a compact binary sketch per partition, merged
+  in a second step, and mergeable across runs with ``hll_union_agg``.
 * Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``).
 * Frequent items use Misra-Gries summaries. Each input partition keeps at
   most ``capacity`` counters, so memory per task is bounded whatever the
@@ -81,13 +83,16 @@ def frequent_items(items: DataFrame, column: str, phi: float, eps: float) -> Dat
     )
 
 
-def approx_distinct(df: DataFrame, column: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct(df: DataFrame, column: str, lg_config_k: int = 16) -> DataFrame:
     """One row: an estimate of the number of distinct values of ``column``.
 
-    ``rsd`` is HyperLogLog++'s relative standard deviation; 0.005 keeps a 2%
-    error bound four standard deviations away.
+    With ``2**lg_config_k`` buckets the relative standard error is about
+    ``1.04 / sqrt(2**lg_config_k)``: 0.4% at the default of 16, which keeps a
+    2% error bound about five standard errors away. Small counts are exact
+    (the sketch keeps a list of hashes until it fills).
     """
-    return df.agg(F.approx_count_distinct(column, rsd=rsd).cast("double").alias("estimate"))
+    sketch = F.hll_sketch_agg(column, lg_config_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
 def approx_quantiles(df: DataFrame, column: str, probabilities: list[float], accuracy: int = 10_000) -> DataFrame:

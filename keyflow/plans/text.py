@@ -114,7 +114,7 @@ def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An estimate of the number of distinct words (HyperLogLog++)."""
+    """An estimate of the number of distinct words (HyperLogLog sketch)."""
     est = approx_distinct(words(read_log(spark, tables_dir, TEXT_LOG)), "word")
     return est.select(F.col("estimate").alias("distinct_words"))
 
