@@ -26,7 +26,6 @@ _SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("item", T.StringType(), True),
         T.StructField("estimate", T.LongType(), False),
-        T.StructField("seen", T.LongType(), False),
     ]
 )
 
@@ -36,11 +35,8 @@ def _misra_gries(capacity: int):
 
     def summarise(batches):
         counters = pd.Series(dtype="int64")
-        seen = 0
         for pdf in batches:
-            items = pdf["item"]
-            seen += len(items)
-            batch_counts = items.value_counts(dropna=False)
+            batch_counts = pdf["item"].value_counts(dropna=False)
             counters = counters.add(batch_counts, fill_value=0).astype("int64")
             if len(counters) > capacity:
                 # Merge step: subtract the (capacity+1)-th largest counter from
@@ -48,14 +44,9 @@ def _misra_gries(capacity: int):
                 cut = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters - cut
                 counters = counters[counters > 0]
-        out = pd.DataFrame(
-            {"item": counters.index.astype(object), "estimate": counters.values.astype("int64")}
-        )
+        out = pd.DataFrame({"item": counters.index.astype(object), "estimate": counters.values.astype("int64")})
         out["item"] = out["item"].where(out["item"].notna(), None)
-        out["seen"] = 0
-        # The number of items this partition saw rides on an extra row.
-        tally = pd.DataFrame({"item": [None], "estimate": [0], "seen": [seen]})
-        yield pd.concat([out, tally], ignore_index=True).astype({"estimate": "int64", "seen": "int64"})
+        yield out
 
     return summarise
 
@@ -65,22 +56,17 @@ def frequent_items(items: DataFrame, column: str, phi: float, eps: float) -> Dat
 
     Every item with count >= ``phi * N`` is returned, none with count below
     ``(phi - eps) * N``, and each estimate is within ``eps * N`` of the true
-    count (it never exceeds it). Returns ``item, estimate``.
+    count (it never exceeds it). Returns ``item, estimate``. ``N`` is counted
+    on the JVM side as a scalar subquery; the summaries run once.
     """
     if not 0 < eps <= phi <= 1:
         raise ValueError("need 0 < eps <= phi <= 1")
     capacity = int(math.ceil(1.0 / eps))
-    summaries = items.select(F.col(column).cast("string").alias("item")).mapInPandas(
-        _misra_gries(capacity), _SUMMARY_SCHEMA
-    )
-    summed = summaries.groupBy("item", (F.col("seen") > 0).alias("_tally")).agg(
-        F.sum("estimate").alias("estimate"), F.sum("seen").alias("seen")
-    )
-    # N, the number of items, as a scalar subquery over the tally rows.
-    n = summed.where("_tally").agg(F.sum("seen")).scalar()
-    return summed.where(~F.col("_tally") & (F.col("estimate") >= (F.lit(phi) - F.lit(eps)) * n)).select(
-        "item", "estimate"
-    )
+    col = items.select(F.col(column).cast("string").alias("item"))
+    summaries = col.mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
+    summed = summaries.groupBy("item").agg(F.sum("estimate").alias("estimate"))
+    n = col.agg(F.count(F.lit(1))).scalar()
+    return summed.where(F.col("estimate") >= (F.lit(phi) - F.lit(eps)) * n).select("item", "estimate")
 
 
 def approx_distinct(df: DataFrame, column: str, lg_config_k: int = 16) -> DataFrame:
