@@ -70,13 +70,20 @@ def encode_counts(counts: DataFrame, key: str = "word") -> DataFrame:
 
 
 def vocabulary(lines: DataFrame) -> DataFrame:
-    """One row: valid ``lines``, total ``words`` and ``distinct_words``."""
-    counts = count_words(lines)
-    n_lines = valid_lines(lines).agg(F.count(F.lit(1))).scalar()
+    """One row: valid ``lines``, total ``words`` and ``distinct_words``.
+
+    One pass: every record emits its words plus one null marker, so a single
+    count per word also counts the lines (the null group).
+    """
+    marked = valid_lines(lines).select(
+        F.explode(F.concat(split_words(fold_case(F.col("value"))), F.array(F.lit(None).cast("string")))).alias("word")
+    )
+    counts = marked.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    is_line = F.col("word").isNull()
     return counts.agg(
-        n_lines.cast("bigint").alias("lines"),
-        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("words"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_words"),
+        F.coalesce(F.sum(F.when(is_line, F.col("count"))), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(~is_line, F.col("count"))), F.lit(0)).cast("bigint").alias("words"),
+        F.count(F.when(~is_line, 1)).cast("bigint").alias("distinct_words"),
     )
 
 
