@@ -154,6 +154,11 @@ def publish_user_changes(users: DataFrame, purchases: DataFrame) -> DataFrame:
     return u.unionByName(p)
 
 
+def write_published_logs(records: DataFrame, out_dir: str) -> None:
+    """Write published records as one output log per ``log`` value."""
+    records.write.mode("overwrite").partitionBy("log").parquet(out_dir)
+
+
 # --- Jobs over a folder of tables -------------------------------------------
 
 
