@@ -9,15 +9,17 @@ record, a range holds at most ``span`` records however hot its key is.
 target number of records on average whether ``seq`` is dense or sparse.
 
 1. Scan inside every (key, range) with a window: many small tasks.
-2. Summarise every (key, range) with an aggregate on the same partitioning
-   (no extra shuffle).
+2. Summarise every (key, range) with an aggregate that runs partially before
+   its shuffle, so it moves about one row per (key, range) per partition.
 3. Carry summaries across the ranges of a key: a window over one row per
    range, small even for a hot key.
 4. Join the carried values back on (key, range) and combine.
 
-Only the first window shuffles the full data. Redelivered copies can be
-dropped inside the same window (``dedupe=True``): copies share ``seq`` and all
-other columns, so after sorting they sit next to each other.
+Only the first window shuffles the full rows. With ``dedupe=True``
+redelivered copies (identical rows) are removed first by a hash aggregate
+over all columns; both branches start from that aggregate, so its shuffle
+and everything below it (reading and decoding the log) run once and are
+reused.
 """
 
 from __future__ import annotations
@@ -60,14 +62,21 @@ def with_ranges(df: DataFrame, seq: str, span: int | Column = DEFAULT_SPAN) -> D
     return df.withColumn(BUCKET, F.floor(F.col(seq) / width).cast("bigint"))
 
 
-def drop_adjacent_copies(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Drop redelivered copies inside the (key, range) window partitions."""
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    prev = F.lag(F.struct(*[F.col(c) for c in order])).over(w)
-    cur = F.struct(*[F.col(c) for c in order])
-    return df.withColumn("_kf_prev", prev).where(
-        F.col("_kf_prev").isNull() | (F.col("_kf_prev") != cur)
-    ).drop("_kf_prev")
+def _join_carried(within: DataFrame, carried: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join the carried values back on (key, range).
+
+    The condition is null-safe on renamed columns: a plain equality would let
+    the optimizer infer ``key IS NOT NULL`` on the summary branch only, which
+    makes the two branches' shared input differ and run twice instead of
+    being reused.
+    """
+    cols = [*keys, BUCKET]
+    renamed = carried.select(
+        *[F.col(c).alias(f"_kf_j{i}") for i, c in enumerate(cols)],
+        *[F.col(c) for c in carried.columns if c not in cols],
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_kf_j{i}")) for i, c in enumerate(cols)]
+    return within.join(renamed, cond, "left").drop(*[f"_kf_j{i}" for i in range(len(cols))])
 
 
 def _agg(kind: str, col: Column) -> Column:
@@ -112,12 +121,10 @@ def running_by_key(
     the range width, a number or a column such as :func:`seq_span`.
     """
     keys, orders = _keys(key), _orders(order)
-    base = with_ranges(df, orders[0], span)
+    base = with_ranges(df.distinct() if dedupe else df, orders[0], span)
     inputs = {name: (kind, F.col(c) if isinstance(c, str) else c) for name, (kind, c) in aggs.items()}
     for name, (_, col) in inputs.items():
         base = base.withColumn(f"_kf_in_{name}", col)
-    if dedupe:
-        base = drop_adjacent_copies(base, keys, orders)
 
     w = Window.partitionBy(*keys, BUCKET).orderBy(*orders)
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
@@ -125,9 +132,8 @@ def running_by_key(
     for name, (kind, _) in inputs.items():
         within = within.withColumn(f"_kf_w_{name}", _agg(kind, F.col(f"_kf_in_{name}")).over(frame))
 
-    # One summary row per (key, range); the window's partitioning already
-    # clusters by (key, range), so this aggregate needs no shuffle.
-    totals = within.groupBy(*keys, BUCKET).agg(
+    # One summary row per (key, range), partially aggregated before its shuffle.
+    totals = base.groupBy(*keys, BUCKET).agg(
         *[_agg(kind, F.col(f"_kf_in_{name}")).alias(f"_kf_t_{name}") for name, (kind, _) in inputs.items()]
     )
     wr = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -140,7 +146,7 @@ def running_by_key(
             for name, (kind, _) in inputs.items()
         ],
     )
-    joined = within.join(carried, [*keys, BUCKET], "left")
+    joined = _join_carried(within, carried, keys)
     for name, (kind, _) in inputs.items():
         joined = joined.withColumn(name, _merge(kind, F.col(f"_kf_c_{name}"), F.col(f"_kf_w_{name}")))
     helper = [c for c in joined.columns if c.startswith("_kf_")]
@@ -165,20 +171,20 @@ def previous_by_key(
     columns in a ``struct`` to carry them together, including nulls inside.
     """
     keys, orders = _keys(key), _orders(order)
-    base = with_ranges(df, orders[0], span).withColumn("_kf_v", value)
-    if dedupe:
-        base = drop_adjacent_copies(base, keys, orders)
+    base = with_ranges(df.distinct() if dedupe else df, orders[0], span).withColumn("_kf_v", value)
 
     w = Window.partitionBy(*keys, BUCKET).orderBy(*orders)
     within = base.withColumn(
         "_kf_prev", F.last("_kf_v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     )
     order_key = F.struct(*[F.col(c) for c in orders])
-    totals = within.groupBy(*keys, BUCKET).agg(
+    # The latest non-null value of each (key, range), partially aggregated
+    # before its shuffle.
+    totals = base.groupBy(*keys, BUCKET).agg(
         F.max_by("_kf_v", F.when(F.col("_kf_v").isNotNull(), order_key)).alias("_kf_last")
     )
     wr = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*keys, BUCKET, F.last("_kf_last", ignorenulls=True).over(wr).alias("_kf_carry"))
-    joined = within.join(carried, [*keys, BUCKET], "left")
+    joined = _join_carried(within, carried, keys)
     joined = joined.withColumn(out, F.coalesce(F.col("_kf_prev"), F.col("_kf_carry")))
     return joined.drop("_kf_v", "_kf_prev", "_kf_carry", BUCKET)
