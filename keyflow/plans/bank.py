@@ -54,20 +54,24 @@ def fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*cols))))
 
 
-def decode_transactions(log: DataFrame) -> DataFrame:
+def decode_transactions(log: DataFrame, *, keep_skipped: bool = False) -> DataFrame:
     """Decode every keyed record once: ``seq, key, amount, now_ms, reason, value``.
 
     ``reason`` is null for a valid record; ``value`` is kept only for rejected
-    records. Copies are not removed here, so the caller can narrow the rows
-    before the shuffle that removes them. Each step is its own column, so the
-    JSON text is parsed once per record and every field read once.
+    records. Records with a null key or value are skipped, or kept with
+    reason ``skipped`` when ``keep_skipped``. Copies are not removed here, so
+    the caller can narrow the rows before the shuffle that removes them. Each
+    step is its own column, so the JSON text is parsed once per record and
+    every field read once.
     """
-    rows = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    rows = rows.select("seq", "key", "value", json_object(F.col("value")).alias("_obj"))
+    skipped = F.col("key").isNull() | F.col("value").isNull()
+    rows = log if keep_skipped else log.where(~skipped)
+    rows = rows.select("seq", "key", "value", skipped.alias("_skipped"), json_object(F.col("value")).alias("_obj"))
     rows = rows.select(
         "seq",
         "key",
         "value",
+        "_skipped",
         F.col("_obj").isNull().alias("_bad_json"),
         field(F.col("_obj"), "amount").alias("_amount"),
         field(F.col("_obj"), "now").isNull().alias("_no_now"),
@@ -79,6 +83,7 @@ def decode_transactions(log: DataFrame) -> DataFrame:
         "seq",
         "key",
         "value",
+        "_skipped",
         "_bad_json",
         "_amount",
         "_no_now",
@@ -87,6 +92,7 @@ def decode_transactions(log: DataFrame) -> DataFrame:
         F.try_variant_get(F.col("_amount"), "$", "string").alias("_amount_text"),
     )
     reason = _reason(
+        (F.col("_skipped"), "skipped"),
         (F.col("_bad_json"), "invalid json"),
         (F.col("_amount").isNull(), "missing amount"),
         (F.col("_no_now"), "missing now"),
@@ -213,14 +219,15 @@ def ranked_balances(bals: DataFrame, k: int = 10) -> DataFrame:
 
 def ledger(log: DataFrame) -> DataFrame:
     """Reconcile the log in one row: records, copies, skipped, rejected,
-    applied, accounts and total money moved."""
-    decoded = decode_transactions(log)
-    skipped = log.where(F.col("key").isNull() | F.col("value").isNull()).select(
-        "seq", F.lit("skipped").alias("status"), F.lit(None).cast("string").alias("key"), F.lit(None).cast("bigint").alias("amount")
+    applied, accounts and total money moved. One pass classifies every
+    record; the raw row count comes from the file metadata."""
+    decoded = decode_transactions(log, keep_skipped=True)
+    status = (
+        F.when(F.col("reason").isNull(), "applied")
+        .when(F.col("reason") == "skipped", "skipped")
+        .otherwise("rejected")
     )
-    status = F.when(F.col("reason").isNull(), "applied").otherwise("rejected")
-    classified = decoded.select("seq", status.alias("status"), "key", "amount").unionByName(skipped)
-    recs = distinct_records(classified)
+    recs = distinct_records(decoded.select("seq", status.alias("status"), "key", "amount"))
     n_rows = log.agg(F.count(F.lit(1))).scalar()
     applied = F.col("status") == "applied"
     return recs.agg(
