@@ -27,13 +27,3 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder name below the checkpoint root (not created)."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
-
-def cut_lineage(df):
-    """Materialise ``df`` under the checkpoint root and return the reloaded copy.
-
-    Uses reliable checkpointing, so the result survives the loss of executors.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)

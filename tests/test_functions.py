@@ -67,6 +67,15 @@ def test_lenient_long(spark):
     assert got == [a for _, a in AMOUNTS]
 
 
+def test_text_field_reads_only_json_strings(spark):
+    from keyflow.functions import text_field
+
+    values = ['{"now":"2026-03-05T10:11:12Z"}', '{"now":12}', '{"now":null}', '{"other":"x"}']
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.t for r in df.select(text_field(json_object(F.col("v")), "now").alias("t")).collect()]
+    assert got == ["2026-03-05T10:11:12Z", None, None, None]
+
+
 def test_json_object_rejects_non_objects(spark):
     values = ['{"a":1}', " {\"a\":1}", "[1,2]", "12", '{"a":', "not json"]
     df = spark.createDataFrame([(v,) for v in values], "v string")

@@ -1,6 +1,6 @@
 """Ordered per-key scans against a brute-force replay in Python.
 
-Small ``span_bits`` cut every key into many ``seq`` ranges, so the carry of
+Small range widths cut every key into many ``seq`` ranges, so the carry of
 totals across ranges is exercised, including keys that hold most rows and
 redelivered copies.
 """
