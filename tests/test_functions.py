@@ -19,7 +19,7 @@ from keyflow.functions import (
 from keyflow.functions.binary import bytes_be_to_long
 
 LINES = [
-    ("Kafka Kafka Streams", ["kafka", "kafka", "streams"]),
+    ("Log Log Tables", ["log", "log", "tables"]),
     ("a  b", ["a", "", "b"]),
     (" a", ["", "a"]),
     ("a  ", ["a"]),

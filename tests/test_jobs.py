@@ -22,12 +22,12 @@ def log(spark, rows):
 
 def test_word_count_example_and_edge_lines(spark):
     lines = log(spark, [
-        (1, None, "Kafka Kafka Streams"), (2, "src", "a  b"), (3, None, " a"), (4, None, "a  "),
+        (1, None, "Log Log Tables"), (2, "src", "a  b"), (3, None, " a"), (4, None, "a  "),
         (5, None, ""), (6, None, "  "), (7, None, "A, a\tb"), (8, None, None),
-        (9, None, "Kafka Kafka Streams"), (9, None, "Kafka Kafka Streams"),
+        (9, None, "Log Log Tables"), (9, None, "Log Log Tables"),
     ])
     got = {r.word: r["count"] for r in text.count_words(lines).collect()}
-    assert got == {"kafka": 4, "streams": 2, "a": 3, "": 3, "b": 1, "a,": 1, "a\tb": 1}
+    assert got == {"log": 4, "tables": 2, "a": 3, "": 3, "b": 1, "a,": 1, "a\tb": 1}
     rejected = [tuple(r) for r in text.rejected_lines(lines).select("seq", "reason").collect()]
     assert rejected == [(8, "null value")]
     voc = text.vocabulary(lines).first()
@@ -167,8 +167,8 @@ USERS = [
     (11, "alice", None),
 ]
 PURCHASES = [
-    (2, "john", "Apples and Bananas (1)"), (3, "bob", "Kafka Udemy Course (2)"), (5, "john", "Oranges (3)"),
-    (6, "steve", "Computer (4))"), (8, "steve", "Kookaburra (4))"), (12, "alice", "Apache Kafka Series (5)"),
+    (2, "john", "Apples and Bananas (1)"), (3, "bob", "Video Course (2)"), (5, "john", "Oranges (3)"),
+    (6, "steve", "Computer (4))"), (8, "steve", "Kookaburra (4))"), (12, "alice", "Book Series (5)"),
     (13, None, "nobody"), (14, "john", None),
 ]
 
