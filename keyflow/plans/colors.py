@@ -90,11 +90,16 @@ def tally(chosen: DataFrame) -> DataFrame:
     """``color, count`` of users whose latest choice is that colour, with a
     zero row for every colour that was ever chosen and is now held by nobody.
 
-    Both inputs are plain aggregates (partial on every partition); the final
-    join has one row per colour on each side.
+    One aggregate per user (partial on every partition, so a hot voter sends
+    one row per partition) keeps the latest choice and the few colours the
+    user ever named; both the counts and the named colours come from it, so
+    the votes are read once. The final join has one row per colour a side.
     """
-    current = latest_choices(chosen).groupBy("color").agg(F.count(F.lit(1)).alias("count"))
-    named = chosen.select("color").distinct()
+    per_user = chosen.groupBy("user").agg(
+        F.max(F.struct("seq", "color")).alias("_last"), F.collect_set("color").alias("_named")
+    )
+    current = per_user.groupBy(F.col("_last.color").alias("color")).agg(F.count(F.lit(1)).alias("count"))
+    named = per_user.select(F.explode("_named").alias("color")).distinct()
     return named.join(current, "color", "left").select(
         "color", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )
