@@ -11,6 +11,7 @@ from keyflow.sources.sinks import (
     BatchDirectorySink,
     read_batch_directory,
     read_log_once,
+    to_kafka_records,
     write_keyed_log,
     write_table,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "read_log_once",
     "read_log_stream",
     "table_path",
+    "to_kafka_records",
     "write_keyed_log",
     "write_table",
 ]

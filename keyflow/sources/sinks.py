@@ -12,6 +12,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def to_kafka_records(df: DataFrame) -> DataFrame:
+    """``key``/``value`` text as UTF-8 bytes (null stays null), with ``seq`` in
+    a record header so readers can drop repeats."""
+    return df.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.array(
+            F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+        ).alias("headers"),
+    )
+
+
 def write_keyed_log(df: DataFrame, target: str, topic: str | None = None, **options: str) -> None:
     """Write ``key``/``value`` records to an output log.
 
@@ -21,14 +33,7 @@ def write_keyed_log(df: DataFrame, target: str, topic: str | None = None, **opti
     as a header) so readers can drop repeats of an at-least-once write.
     """
     if topic is not None:
-        out = df.select(
-            F.col("key").cast("binary").alias("key"),
-            F.col("value").cast("binary").alias("value"),
-            F.array(
-                F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
-            ).alias("headers"),
-        )
-        out.write.format("kafka").option("topic", topic).options(**options).save()
+        to_kafka_records(df).write.format("kafka").option("topic", topic).options(**options).save()
     else:
         df.write.mode("append").parquet(target)
 

@@ -8,6 +8,7 @@ from keyflow.streaming.jobs import (
     current_tally,
     current_word_counts,
     enrichment_written,
+    kafka_to_log,
     live_users,
     read_kafka_log,
     running_balances_written,
@@ -32,6 +33,7 @@ __all__ = [
     "current_tally",
     "current_word_counts",
     "enrichment_written",
+    "kafka_to_log",
     "live_users",
     "read_kafka_log",
     "running_balances_written",

@@ -71,13 +71,25 @@ class AppendLogSink:
         write_keyed_log(batch, self.path, self.topic, **self.kafka_options)
 
 
-def read_kafka_log(spark: SparkSession, topic: str, bootstrap_servers: str, **options: str) -> DataFrame:
-    """Read a Kafka topic as a log stream with the log schema.
+def kafka_to_log(records: DataFrame) -> DataFrame:
+    """Map Kafka records (``key``/``value`` bytes, ``partition``, ``offset``,
+    ``timestamp``) to the log schema, decoding UTF-8 text; null stays null.
 
     ``seq`` packs the offset and the partition (``offset * 1024 +
-    partition``): unique across partitions and increasing within one, which
-    is all a keyed job needs, since a key stays in one partition.
+    partition``): unique across up to 1024 partitions and increasing within
+    one, which is all a keyed job needs, since a key stays in one partition.
     """
+    return records.select(
+        (F.col("offset") * 1024 + F.col("partition")).alias("seq"),
+        F.col("timestamp").alias("ts"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def read_kafka_log(spark: SparkSession, topic: str, bootstrap_servers: str, **options: str) -> DataFrame:
+    """Read a Kafka topic from its earliest record as a log stream with the
+    log schema (see :func:`kafka_to_log`)."""
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -86,12 +98,7 @@ def read_kafka_log(spark: SparkSession, topic: str, bootstrap_servers: str, **op
         .options(**options)
         .load()
     )
-    return raw.select(
-        (F.col("offset") * 1024 + F.col("partition")).alias("seq"),
-        F.col("timestamp").alias("ts"),
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-    )
+    return kafka_to_log(raw)
 
 
 def _start(df: DataFrame, name: str | None, checkpoint: str, trigger: dict, *, mode: str = "append",
