@@ -92,16 +92,15 @@ def tally(chosen: DataFrame) -> DataFrame:
 
     One aggregate per user (partial on every partition, so a hot voter sends
     one row per partition) keeps the latest choice and the few colours the
-    user ever named; both the counts and the named colours come from it, so
-    the votes are read once. The final join has one row per colour a side.
+    user ever named. Each named colour is then counted, as one when it is the
+    user's current colour and zero otherwise: one pass, no join.
     """
     per_user = chosen.groupBy("user").agg(
         F.max(F.struct("seq", "color")).alias("_last"), F.collect_set("color").alias("_named")
     )
-    current = per_user.groupBy(F.col("_last.color").alias("color")).agg(F.count(F.lit(1)).alias("count"))
-    named = per_user.select(F.explode("_named").alias("color")).distinct()
-    return named.join(current, "color", "left").select(
-        "color", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
+    named = per_user.select(F.explode("_named").alias("color"), F.col("_last.color").alias("_current"))
+    return named.groupBy("color").agg(
+        F.count(F.when(F.col("color") == F.col("_current"), 1)).cast("bigint").alias("count")
     )
 
 
