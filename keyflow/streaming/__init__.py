@@ -4,6 +4,7 @@ exactly-once file sinks."""
 from keyflow.streaming.jobs import (
     AVAILABLE_NOW,
     AppendLogSink,
+    balances_from_state,
     current_balances,
     current_tally,
     current_word_counts,
@@ -29,6 +30,7 @@ from keyflow.streaming.jobs import (
 __all__ = [
     "AVAILABLE_NOW",
     "AppendLogSink",
+    "balances_from_state",
     "current_balances",
     "current_tally",
     "current_word_counts",

@@ -215,6 +215,20 @@ def current_balances(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select("key", "count", "balance", "time")
 
 
+def balances_from_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Current balances read straight from the balance job's state store
+    (``key, count, balance, time``): the materialised result, without
+    scanning the changelog. Reads the last committed batch."""
+    state = spark.read.format("statestore").load(f"{checkpoint_dir}/running")
+    g = F.col("value.groupState")
+    return state.select(
+        F.col("key.key").alias("key"),
+        g["count"].alias("count"),
+        g["balance"].alias("balance"),
+        format_instant_millis(g["time_ms"]).alias("time"),
+    )
+
+
 def start_balance_updates_to_log(
     spark: SparkSession,
     transactions: DataFrame,

@@ -87,6 +87,7 @@ def test_balance_stream_exactly_once_with_retry(spark, run):
     assert sorted_rows(S.running_balances_written(spark, f"{run}/out").collect()) == sorted_rows(expected.collect())
     current = sorted_rows(S.current_balances(spark, f"{run}/out").collect())
     assert current == sorted_rows(bank.balances(bank.valid_transactions(txs)).collect())
+    assert sorted_rows(S.balances_from_state(spark, f"{run}/ckpt").collect()) == current
 
 
 def test_user_snapshot_stream_ignores_stale_records(spark, run):
