@@ -207,3 +207,12 @@ def test_publish_transactions_round_trips_through_decoding(spark):
     assert got == [(1, "ann", 85, 1772705472345), (2, "ben", 0, 1772705472000), (3, "cy", 7, 1772705472345)]
     stamped = bank.publish_transactions(rows.drop("now")).first().value
     assert stamped.startswith('{"name":"ann","amount":85,"now":"20')
+
+
+def test_jobs_accept_empty_logs(spark):
+    empty = spark.createDataFrame([], LOG_SCHEMA)
+    assert bank.running_balances(bank.valid_transactions(empty, distinct=False)).count() == 0
+    assert colors.tally_changelog(colors.choices(empty, distinct=False)).count() == 0
+    assert users.enrich_as_of(empty, empty).count() == 0
+    assert tuple(bank.ledger(empty).first()) == (0, 0, 0, 0, 0, 0, 0)
+    assert tuple(text.vocabulary(empty).first()) == (0, 0, 0)
