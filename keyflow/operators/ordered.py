@@ -5,14 +5,15 @@ each key's records in ``seq`` order. A plain window partitioned by the key
 sends every record of a hot key to one task. Here each key is cut into
 ranges of ``seq`` (``span`` positions wide). Because ``seq`` is unique per
 record, a range holds at most ``span`` records however hot its key is.
-:func:`seq_span` sizes the ranges from the log itself, so that they hold a
-target number of records on average whether ``seq`` is dense or sparse.
 
 1. Scan inside every (key, range) with a window: many small tasks.
 2. Summarise every (key, range) with an aggregate that runs partially before
    its shuffle, so it moves about one row per (key, range) per partition.
-3. Carry summaries across the ranges of a key: a window over one row per
-   range, small even for a hot key.
+3. Carry summaries across the ranges of a key. This is the same kind of
+   scan, one level up: the summaries are ordered by range and are split
+   into ranges of ``span`` range ids in turn (``levels`` deep), so a key
+   that touches very many ranges (a sparse ``seq``) is split too. No
+   assumption about how dense ``seq`` is is needed.
 4. Join the carried values back on (key, range) and combine.
 
 Only the first window shuffles the full rows. With ``dedupe=True``
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "_kf_range"
 DEFAULT_SPAN = 1 << 20
+DEFAULT_LEVELS = 2
 ROWS_PER_RANGE = 1 << 20
 
 _COMBINE = {"sum", "max", "min", "count"}
@@ -55,14 +57,14 @@ def seq_span(log: DataFrame, seq: str = "seq", rows_per_range: int = ROWS_PER_RA
     return log.agg(F.greatest(F.lit(1), F.coalesce(F.ceil(width), F.lit(1))).cast("bigint")).scalar()
 
 
-def with_ranges(df: DataFrame, seq: str, span: int | Column = DEFAULT_SPAN) -> DataFrame:
+def with_ranges(df: DataFrame, seq: str, span: int | Column = DEFAULT_SPAN, name: str = BUCKET) -> DataFrame:
     """Add the ``seq`` range column used to split hot keys. Any width keeps
     the result exact: ranges only need to follow ``seq`` order."""
     width = F.lit(span) if isinstance(span, int) else span
-    return df.withColumn(BUCKET, F.floor(F.col(seq) / width).cast("bigint"))
+    return df.withColumn(name, F.floor(F.col(seq) / width).cast("bigint"))
 
 
-def _join_carried(within: DataFrame, carried: DataFrame, keys: list[str]) -> DataFrame:
+def _join_carried(within: DataFrame, carried: DataFrame, keys: list[str], bucket: str) -> DataFrame:
     """Left-join the carried values back on (key, range).
 
     The condition is null-safe on renamed columns: a plain equality would let
@@ -70,13 +72,16 @@ def _join_carried(within: DataFrame, carried: DataFrame, keys: list[str]) -> Dat
     makes the two branches' shared input differ and run twice instead of
     being reused.
     """
-    cols = [*keys, BUCKET]
+    cols = [*keys, bucket]
     renamed = carried.select(
         *[F.col(c).alias(f"_kf_j{i}") for i, c in enumerate(cols)],
         *[F.col(c) for c in carried.columns if c not in cols],
     )
-    cond = [F.col(c).eqNullSafe(F.col(f"_kf_j{i}")) for i, c in enumerate(cols)]
-    return within.join(renamed, cond, "left").drop(*[f"_kf_j{i}" for i in range(len(cols))])
+    tag = f"_kf_j{bucket}"
+    renamed = renamed.select(*[F.col(f"_kf_j{i}").alias(f"{tag}{i}") for i in range(len(cols))],
+                             *[F.col(c) for c in renamed.columns if not c.startswith("_kf_j")])
+    cond = [F.col(c).eqNullSafe(F.col(f"{tag}{i}")) for i, c in enumerate(cols)]
+    return within.join(renamed, cond, "left").drop(*[f"{tag}{i}" for i in range(len(cols))])
 
 
 def _agg(kind: str, col: Column) -> Column:
@@ -110,6 +115,7 @@ def running_by_key(
     inclusive: bool = True,
     dedupe: bool = False,
     span: int | Column = DEFAULT_SPAN,
+    levels: int = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
@@ -118,38 +124,46 @@ def running_by_key(
     of its own aggregate; otherwise only strictly earlier rows are (null for a
     key's first row). ``order[0]`` must be a long that is unique per record
     (``seq``); further order columns break ties inside a record. ``span`` is
-    the range width, a number or a column such as :func:`seq_span`.
+    the range width, a number or a column such as :func:`seq_span`;
+    ``levels`` is how many times the carry across ranges is split again.
     """
     keys, orders = _keys(key), _orders(order)
-    base = with_ranges(df.distinct() if dedupe else df, orders[0], span)
+    bucket = f"{BUCKET}{levels}"
+    base = with_ranges(df.distinct() if dedupe else df, orders[0], span, bucket)
     inputs = {name: (kind, F.col(c) if isinstance(c, str) else c) for name, (kind, c) in aggs.items()}
+    tag = f"_kf{levels}"
     for name, (_, col) in inputs.items():
-        base = base.withColumn(f"_kf_in_{name}", col)
+        base = base.withColumn(f"{tag}_in_{name}", col)
 
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*orders)
+    w = Window.partitionBy(*keys, bucket).orderBy(*orders)
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     within = base
     for name, (kind, _) in inputs.items():
-        within = within.withColumn(f"_kf_w_{name}", _agg(kind, F.col(f"_kf_in_{name}")).over(frame))
+        within = within.withColumn(f"{tag}_w_{name}", _agg(kind, F.col(f"{tag}_in_{name}")).over(frame))
 
     # One summary row per (key, range), partially aggregated before its shuffle.
-    totals = base.groupBy(*keys, BUCKET).agg(
-        *[_agg(kind, F.col(f"_kf_in_{name}")).alias(f"_kf_t_{name}") for name, (kind, _) in inputs.items()]
+    totals = base.groupBy(*keys, bucket).agg(
+        *[_agg(kind, F.col(f"{tag}_in_{name}")).alias(f"{tag}_t_{name}") for name, (kind, _) in inputs.items()]
     )
-    wr = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(
-        *keys,
-        BUCKET,
-        *[
-            # Counts of earlier ranges add up like sums.
-            _agg("sum" if kind == "count" else kind, F.col(f"_kf_t_{name}")).over(wr).alias(f"_kf_c_{name}")
-            for name, (kind, _) in inputs.items()
-        ],
-    )
-    joined = _join_carried(within, carried, keys)
+    # Counts of earlier ranges add up like sums.
+    carry_aggs = {
+        f"{tag}_c_{name}": ("sum" if kind == "count" else kind, f"{tag}_t_{name}") for name, (kind, _) in inputs.items()
+    }
+    if levels > 1:
+        carried = running_by_key(
+            totals, keys, bucket, carry_aggs, inclusive=False, span=span if isinstance(span, int) else DEFAULT_SPAN,
+            levels=levels - 1,
+        )
+    else:
+        wr = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        carried = totals.select(
+            *keys, bucket, *[_agg(kind, F.col(c)).over(wr).alias(out) for out, (kind, c) in carry_aggs.items()]
+        )
+    carried = carried.select(*keys, bucket, *carry_aggs)
+    joined = _join_carried(within, carried, keys, bucket)
     for name, (kind, _) in inputs.items():
-        joined = joined.withColumn(name, _merge(kind, F.col(f"_kf_c_{name}"), F.col(f"_kf_w_{name}")))
-    helper = [c for c in joined.columns if c.startswith("_kf_")]
+        joined = joined.withColumn(name, _merge(kind, F.col(f"{tag}_c_{name}"), F.col(f"{tag}_w_{name}")))
+    helper = [c for c in joined.columns if c.startswith(tag) or c == bucket]
     return joined.drop(*helper)
 
 
@@ -162,6 +176,7 @@ def previous_by_key(
     *,
     dedupe: bool = False,
     span: int | Column = DEFAULT_SPAN,
+    levels: int = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Add ``out``: the latest non-null ``value`` among a key's strictly earlier rows.
 
@@ -171,20 +186,31 @@ def previous_by_key(
     columns in a ``struct`` to carry them together, including nulls inside.
     """
     keys, orders = _keys(key), _orders(order)
-    base = with_ranges(df.distinct() if dedupe else df, orders[0], span).withColumn("_kf_v", value)
+    bucket = f"{BUCKET}{levels}"
+    tag = f"_kf{levels}"
+    base = with_ranges(df.distinct() if dedupe else df, orders[0], span, bucket).withColumn(f"{tag}_v", value)
 
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*orders)
+    w = Window.partitionBy(*keys, bucket).orderBy(*orders)
     within = base.withColumn(
-        "_kf_prev", F.last("_kf_v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        f"{tag}_prev", F.last(f"{tag}_v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     )
     order_key = F.struct(*[F.col(c) for c in orders])
     # The latest non-null value of each (key, range), partially aggregated
     # before its shuffle.
-    totals = base.groupBy(*keys, BUCKET).agg(
-        F.max_by("_kf_v", F.when(F.col("_kf_v").isNotNull(), order_key)).alias("_kf_last")
+    totals = base.groupBy(*keys, bucket).agg(
+        F.max_by(f"{tag}_v", F.when(F.col(f"{tag}_v").isNotNull(), order_key)).alias(f"{tag}_last")
     )
-    wr = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(*keys, BUCKET, F.last("_kf_last", ignorenulls=True).over(wr).alias("_kf_carry"))
-    joined = _join_carried(within, carried, keys)
-    joined = joined.withColumn(out, F.coalesce(F.col("_kf_prev"), F.col("_kf_carry")))
-    return joined.drop("_kf_v", "_kf_prev", "_kf_carry", BUCKET)
+    if levels > 1:
+        carried = previous_by_key(
+            totals, keys, bucket, F.col(f"{tag}_last"), f"{tag}_carry",
+            span=span if isinstance(span, int) else DEFAULT_SPAN, levels=levels - 1,
+        )
+    else:
+        wr = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        carried = totals.select(
+            *keys, bucket, F.last(f"{tag}_last", ignorenulls=True).over(wr).alias(f"{tag}_carry")
+        )
+    carried = carried.select(*keys, bucket, f"{tag}_carry")
+    joined = _join_carried(within, carried, keys, bucket)
+    joined = joined.withColumn(out, F.coalesce(F.col(f"{tag}_prev"), F.col(f"{tag}_carry")))
+    return joined.drop(f"{tag}_v", f"{tag}_prev", f"{tag}_carry", bucket)

@@ -24,7 +24,8 @@ from keyflow.functions import (
     lenient_long,
     parse_instant_millis,
 )
-from keyflow.operators import approx_quantiles, latest_by_key, previous_by_key, running_by_key, seq_span
+from keyflow.operators import approx_quantiles, latest_by_key, previous_by_key, running_by_key
+from keyflow.operators.ordered import DEFAULT_SPAN
 from keyflow.sources import distinct_records, read_log
 
 TRANSACTION_LOG = "bank_transactions"
@@ -145,14 +146,13 @@ def balances(transactions: DataFrame) -> DataFrame:
     return agg.select("key", "count", "balance", _time(F.col("_ms")).alias("time"))
 
 
-def running_balances(transactions: DataFrame, span: Column | int | None = None) -> DataFrame:
+def running_balances(transactions: DataFrame, span: Column | int = DEFAULT_SPAN) -> DataFrame:
     """The balance after every record: ``seq, key, count, balance, time``.
 
     ``transactions`` may still hold redelivered copies; they are dropped inside
-    the ordered scan, which spreads hot accounts over ``seq`` ranges of width
-    ``span`` (sized from ``transactions`` when not given).
+    the ordered scan, which spreads hot accounts over ``seq`` ranges
+    ``span`` positions wide.
     """
-    span = seq_span(transactions) if span is None else span
     run = running_by_key(
         transactions,
         "key",
@@ -175,7 +175,7 @@ def balance_json(count: Column, balance: Column, time: Column) -> Column:
     return F.to_json(F.struct(count.alias("count"), balance.alias("balance"), time.alias("time")))
 
 
-def balance_range(transactions: DataFrame, span: Column | int | None = None) -> DataFrame:
+def balance_range(transactions: DataFrame, span: Column | int = DEFAULT_SPAN) -> DataFrame:
     """Lowest and highest running balance per account, where the lowest was
     first reached, and the final balance."""
     run = running_balances(transactions, span)
@@ -187,9 +187,8 @@ def balance_range(transactions: DataFrame, span: Column | int | None = None) ->
     )
 
 
-def late_records(transactions: DataFrame, span: Column | int | None = None) -> DataFrame:
+def late_records(transactions: DataFrame, span: Column | int = DEFAULT_SPAN) -> DataFrame:
     """Records dated before a record the account sent earlier in the log."""
-    span = seq_span(transactions) if span is None else span
     run = running_by_key(
         transactions, "key", "seq", {"time_ms": ("max", F.col("now_ms"))}, inclusive=False, dedupe=True, span=span
     )
@@ -202,7 +201,7 @@ def late_records(transactions: DataFrame, span: Column | int | None = None) -> D
 def repeated_records(log: DataFrame) -> DataFrame:
     """Records whose value repeats the account's previous record byte for byte."""
     rows = log.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("seq", "key", "value")
-    prev = previous_by_key(rows, "key", "seq", F.struct("seq", "value"), "_prev", dedupe=True, span=seq_span(log))
+    prev = previous_by_key(rows, "key", "seq", F.struct("seq", "value"), "_prev", dedupe=True)
     return prev.where(F.col("_prev.value") == F.col("value")).select(
         "seq", F.col("_prev.seq").alias("prev_seq"), "key", "value"
     )
@@ -377,7 +376,7 @@ def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_balances_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The balance job's changelog: the balance after every transaction."""
     log = _log(spark, tables_dir)
-    return running_balances(valid_transactions(log, distinct=False), seq_span(log))
+    return running_balances(valid_transactions(log, distinct=False))
 
 
 def account_balances_as_of(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
@@ -420,7 +419,7 @@ def balance_updates_published(spark: SparkSession, tables_dir: str) -> DataFrame
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions dated before one their account sent earlier, and by how much."""
     log = _log(spark, tables_dir)
-    return late_records(valid_transactions(log, distinct=False), seq_span(log))
+    return late_records(valid_transactions(log, distinct=False))
 
 
 def top_balances(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -431,7 +430,7 @@ def top_balances(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
 def account_balance_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest and highest running balance of each account."""
     log = _log(spark, tables_dir)
-    return balance_range(valid_transactions(log, distinct=False), seq_span(log))
+    return balance_range(valid_transactions(log, distinct=False))
 
 
 def ledger_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions import fold_case, long_to_bytes_be
-from keyflow.operators import approx_distinct, latest_by_key, previous_by_key, running_by_key, seq_span
+from keyflow.operators import approx_distinct, latest_by_key, previous_by_key, running_by_key
 from keyflow.plans.text import _LOWER_FULL_SQL
+from keyflow.operators.ordered import DEFAULT_SPAN
 from keyflow.sources import distinct_records, read_log
 
 VOTE_LOG = "color_votes"
@@ -104,14 +105,13 @@ def tally(chosen: DataFrame) -> DataFrame:
     )
 
 
-def deltas(chosen: DataFrame, span: Column | int | None = None) -> DataFrame:
+def deltas(chosen: DataFrame, span: Column | int = DEFAULT_SPAN) -> DataFrame:
     """Retractions and additions: ``seq, step, user, color, delta``.
 
     For every choice, step 0 takes one from the user's previous colour (when
     there is one) and step 1 adds one to the new colour. ``chosen`` may hold
     redelivered copies; the ordered scan drops them.
     """
-    span = seq_span(chosen) if span is None else span
     prev = previous_by_key(chosen, "user", "seq", F.col("color"), "_old", dedupe=True, span=span)
     steps = F.array(
         F.struct(F.lit(0).alias("step"), F.col("_old").alias("color"), F.lit(-1).cast("bigint").alias("delta")),
@@ -121,22 +121,20 @@ def deltas(chosen: DataFrame, span: Column | int | None = None) -> DataFrame:
     return out.select("seq", F.col("step").cast("int"), "user", "color", "delta")
 
 
-def tally_changelog(chosen: DataFrame, span: Column | int | None = None) -> DataFrame:
+def tally_changelog(chosen: DataFrame, span: Column | int = DEFAULT_SPAN) -> DataFrame:
     """The colour's count after every retraction or addition, in
     ``(seq, step)`` order: ``seq, step, color, count``.
 
     There are only a few colours, so a plain running window would run on a
     few tasks; the ordered scan splits every colour into ``seq`` ranges.
     """
-    span = seq_span(chosen) if span is None else span
     run = running_by_key(deltas(chosen, span), "color", ["seq", "step"], {"count": ("sum", F.col("delta"))}, span=span)
     return run.select("seq", "step", "color", F.col("count").cast("bigint"))
 
 
-def voter_profiles(chosen: DataFrame, span: Column | int | None = None) -> DataFrame:
+def voter_profiles(chosen: DataFrame, span: Column | int = DEFAULT_SPAN) -> DataFrame:
     """Per user: valid ``choices``, colour ``switches``, current ``color``,
     ``first_seq`` and ``last_seq``."""
-    span = seq_span(chosen) if span is None else span
     prev = previous_by_key(chosen, "user", "seq", F.col("color"), "_old", dedupe=True, span=span)
     switched = F.col("_old").isNotNull() & (F.col("_old") != F.col("color"))
     return prev.groupBy("user").agg(
@@ -188,7 +186,7 @@ def color_choices_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def color_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each colour change as a retraction and an addition."""
     log = _log(spark, tables_dir)
-    return deltas(choices(log, distinct=False), seq_span(log))
+    return deltas(choices(log, distinct=False))
 
 
 def color_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +197,7 @@ def color_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
 def color_tally_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every intermediate count of the tally, record by record."""
     log = _log(spark, tables_dir)
-    return tally_changelog(choices(log, distinct=False), seq_span(log))
+    return tally_changelog(choices(log, distinct=False))
 
 
 def color_tally_as_of(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
@@ -217,7 +215,7 @@ def color_tally_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def voter_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Choices, switches and current colour of every voter."""
     log = _log(spark, tables_dir)
-    return voter_profiles(choices(log, distinct=False), seq_span(log))
+    return voter_profiles(choices(log, distinct=False))
 
 
 def distinct_voters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
