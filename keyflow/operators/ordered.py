@@ -73,13 +73,11 @@ def _join_carried(within: DataFrame, carried: DataFrame, keys: list[str], bucket
     being reused.
     """
     cols = [*keys, bucket]
+    tag = f"_kf_j{bucket}_"
     renamed = carried.select(
-        *[F.col(c).alias(f"_kf_j{i}") for i, c in enumerate(cols)],
+        *[F.col(c).alias(f"{tag}{i}") for i, c in enumerate(cols)],
         *[F.col(c) for c in carried.columns if c not in cols],
     )
-    tag = f"_kf_j{bucket}"
-    renamed = renamed.select(*[F.col(f"_kf_j{i}").alias(f"{tag}{i}") for i in range(len(cols))],
-                             *[F.col(c) for c in renamed.columns if not c.startswith("_kf_j")])
     cond = [F.col(c).eqNullSafe(F.col(f"{tag}{i}")) for i, c in enumerate(cols)]
     return within.join(renamed, cond, "left").drop(*[f"{tag}{i}" for i in range(len(cols))])
 
