@@ -45,11 +45,18 @@ def wait(queries):
         q.awaitTermination()
 
 
-def test_word_count_stream_counts_copies_once(spark, run):
+@pytest.mark.parametrize(
+    "first,second",
+    [
+        # Record 2 is delivered in the first and in the last batch.
+        ([[1, 2], [3]], [[4], [5, 2]]),
+        ([[1]], [[2, 3, 4, 5]]),
+        ([[1, 2, 3, 4, 5]], [[2]]),
+    ],
+)
+def test_word_count_stream_counts_copies_once(spark, run, first, second):
     lines = log(spark, [(1, None, "a b a"), (2, None, "B c"), (3, None, None), (4, None, ""),
                         (5, None, "a  "), (2, None, "B c")])
-    # Record 2 is delivered in the first and in the last batch.
-    first, second = [[1, 2], [3]], [[4], [5, 2]]
     replay(spark, lines, f"{run}/src", first, second,
            lambda s: wait(S.start_word_count(spark, s, f"{run}/out", f"{run}/ckpt")))
     assert sorted_rows(S.current_word_counts(spark, f"{run}/out").collect()) == sorted_rows(
