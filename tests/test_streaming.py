@@ -138,3 +138,15 @@ def test_enrichment_stream_equals_batch(spark, run):
         ).awaitTermination()
     expected = users.enrichment_sinks(users.enrich_as_of(buys, profiles))
     assert sorted_rows(S.enrichment_written(spark, f"{run}/out").collect()) == sorted_rows(expected.collect())
+
+
+def test_stream_runner_colour_changelog(spark, run):
+    from keyflow.stream import start
+
+    votes = log(spark, [(s, None, v) for s, v in VOTES])
+    stage(votes, f"{run}/src", [[s for s, _ in VOTES]])
+    for q in start(spark, "color_changelog", f"{run}/src", f"{run}/out", f"{run}/ckpt"):
+        q.awaitTermination()
+    chosen = colors.choices(votes, distinct=False)
+    written = spark.read.parquet(f"{run}/out/changelog").select("seq", "step", "color", "count")
+    assert sorted_rows(written.collect()) == sorted_rows(colors.tally_changelog(chosen).collect())
