@@ -10,7 +10,10 @@
   ``n / (capacity + 1)`` for the ``n`` items it saw, and summing the
   summaries of all partitions undercounts by at most ``N / (capacity + 1)``
   overall (Agarwal et al., "Mergeable Summaries", PODS 2012). Spark sums
-  the per-partition counters with an ordinary aggregate.
+  the per-partition counters with an ordinary aggregate. A summary depends
+  on row order, so a task recomputed after an executor loss may emit other
+  counters; each item's estimate still comes from one valid summary of each
+  partition, so the bound holds whichever attempts are used.
 """
 
 from __future__ import annotations
