@@ -21,3 +21,15 @@ def test_run_writes_result_and_quarantine(spark, data_root):
     run(spark, "enrich_purchases", tables, out)
     written = spark.read.parquet(f"{out}/enrich_purchases").select("sink", "seq", "key", "value")
     assert sorted_rows(written.collect()) == sorted_rows(users.enrich_purchases(spark, tables).collect())
+
+
+def test_run_writes_each_compacted_log_as_its_own_table(spark, data_root):
+    from keyflow.plans import logs
+
+    tables = os.path.join(data_root, "sf0.001")
+    out = fresh_dir(spark, "test-run-compaction")
+    run(spark, "log_compaction", tables, out)
+    profiles = spark.read.parquet(f"{out}/log_compaction/log=user_profiles").select("key", "value", "seq")
+    assert sorted_rows(profiles.collect()) == sorted_rows(users.user_snapshot(spark, tables).collect())
+    both = spark.read.parquet(f"{out}/log_compaction").select("log", "seq", "ts", "key", "value")
+    assert both.count() == logs.log_compaction(spark, tables).count()
