@@ -15,17 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.text import ascii_lower, let, read_table, whole_text
+from keyflow.llm.text import let, read_table, up_to, whole_text, word_grams, words
 
 WINDOW = 10
 GRAM = 5
-#: What lies between words: ASCII other than digits and lower-case letters.
-NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-
-def words(text: Column) -> Column:
-    """The lower-cased words of a text: runs of letters, digits and anything beyond ASCII."""
-    return F.array_remove(F.split(ascii_lower(text), NOT_A_WORD), "")
 
 
 def fingerprints(hashes: Column, span: int) -> Column:
@@ -33,9 +26,6 @@ def fingerprints(hashes: Column, span: int) -> Column:
     gram = min(span, GRAM)
     window = span - gram + 1
 
-    def up_to(last: Column, body) -> Column:
-        return F.when(last >= 0, body(F.sequence(F.lit(0), F.greatest(last, F.lit(0)))))
-
     def keep(grams: Column) -> Column:
         every = lambda at: F.transform(at, lambda i: F.struct(F.lit(span).alias("span"), F.get(grams, i).alias("hash"), i.alias("at")))
         if window == 1:
@@ -48,7 +38,7 @@ def fingerprints(hashes: Column, span: int) -> Column:
         )
         return let(least, kept)
 
-    return let(up_to(F.size(hashes) - gram, lambda at: F.transform(at, lambda i: F.xxhash64(*(F.get(hashes, i + n) for n in range(gram))))), keep)
+    return let(word_grams(hashes, gram), keep)
 
 
 def all_fingerprints(words_col: Column, spans: list[int]) -> Column:

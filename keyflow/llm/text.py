@@ -44,3 +44,22 @@ def without_space(text: Column) -> Column:
     for character in ASCII_SPACE:
         text = F.replace(text, F.lit(character), F.lit(""))
     return text
+
+
+#: What lies between words: ASCII other than digits and lower-case letters.
+NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+
+def words(text: Column) -> Column:
+    """The lower-cased words of a text: runs of letters, digits and anything beyond ASCII."""
+    return F.array_remove(F.split(ascii_lower(text), NOT_A_WORD), "")
+
+
+def up_to(last: Column, body) -> Column:
+    """``body`` of the array ``0 .. last``; null if ``last`` is negative."""
+    return F.when(last >= 0, body(F.sequence(F.lit(0), F.greatest(last, F.lit(0)))))
+
+
+def word_grams(hashes: Column, size: int) -> Column:
+    """A hash for each run of ``size`` consecutive elements of an array of word hashes; null if it is shorter."""
+    return up_to(F.size(hashes) - size, lambda at: F.transform(at, lambda i: F.xxhash64(*(F.get(hashes, i + n) for n in range(size)))))
