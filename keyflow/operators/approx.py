@@ -80,7 +80,9 @@ def approx_distinct(df: DataFrame, column: str, lg_config_k: int = 16) -> DataFr
     2% error bound about five standard errors away. Small counts are exact
     (the sketch keeps a list of hashes until it fills).
     """
-    sketch = F.hll_sketch_agg(column, lg_config_k)
+    # The sketch skips empty strings, so it is given hashes; nulls are not counted.
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    sketch = F.hll_sketch_agg(hashed, lg_config_k)
     return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 

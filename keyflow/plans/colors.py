@@ -45,7 +45,7 @@ def parse_votes(log: DataFrame) -> DataFrame:
         fold_case(F.get(F.col("_fields"), 1)).alias("color"),
         value.contains(",").alias("_comma"),
         # Dropping trailing empty fields is dropping trailing commas.
-        (value.contains(",") & ~F.regexp_replace(value, ",+$", "").contains(",")).alias("_no_colour"),
+        (value.contains(",") & ~F.regexp_replace(value, r",+\z", "").contains(",")).alias("_no_colour"),
     )
     status = (
         F.when(value.isNull(), "rejected")

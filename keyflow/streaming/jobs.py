@@ -75,12 +75,14 @@ def kafka_to_log(records: DataFrame) -> DataFrame:
     """Map Kafka records (``key``/``value`` bytes, ``partition``, ``offset``,
     ``timestamp``) to the log schema, decoding UTF-8 text; null stays null.
 
-    ``seq`` packs the offset and the partition (``offset * 1024 +
-    partition``): unique across up to 1024 partitions and increasing within
-    one, which is all a keyed job needs, since a key stays in one partition.
+    ``seq`` packs the offset and the partition (``offset * 2^20 + partition``):
+    unique across up to 2^20 partitions, far more than a topic can have, for
+    offsets below 2^43, and increasing within a partition. That serves jobs whose
+    key stays in one partition of one topic. It gives no common order to two
+    topics, nor to messages of one user in several partitions.
     """
     return records.select(
-        (F.col("offset") * 1024 + F.col("partition")).alias("seq"),
+        (F.col("offset") * (1 << 20) + F.col("partition")).alias("seq"),
         F.col("timestamp").alias("ts"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),

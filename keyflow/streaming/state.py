@@ -28,7 +28,7 @@ COUNT_OUT = "seq long, step int, color string, count long"
 COUNT_STATE = "count long, last_seq long, last_step int"
 
 ENRICH_OUT = "sink string, seq long, key string, value string"
-ENRICH_STATE = "seq long, value string, known boolean"
+ENRICH_STATE = "seq long, value string, known boolean, bought long"
 
 
 def _rows(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -113,10 +113,11 @@ def running_counts(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[
 
 def enrich_in_order(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Walk a user's profile changes and purchases in ``seq`` order. Profile
-    records move the state forward (stale ones are ignored); each purchase
-    is written to the ``left`` sink, and also to ``inner`` when a profile is
+    records move the state forward (stale ones are ignored), and so do
+    purchases, so a copy delivered in a later batch is not written again. Each
+    purchase is written to the ``left`` sink, and also to ``inner`` when a profile is
     live at that point."""
-    prof_seq, profile, known = state.get if state.exists else (None, None, False)
+    prof_seq, profile, known, bought = state.get if state.exists else (None, None, False, None)
     pdf = _rows(pdfs, ["seq"])
     is_profile = pdf["is_profile"].to_numpy(dtype=bool)
     if prof_seq is not None:
@@ -129,13 +130,13 @@ def enrich_in_order(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator
     # in this batch, so the stored profile applies).
     idx = np.maximum.accumulate(np.where(is_profile_fresh, np.arange(len(pdf)), -1))
     in_force = np.where(idx >= 0, values[np.maximum(idx, 0)], profile)
-    buys = ~is_profile
+    buys = ~is_profile if bought is None else ~is_profile & (seqs > bought)
     if is_profile_fresh.any():
         last = int(np.flatnonzero(is_profile_fresh)[-1])
-        value = values[last]
-        state.update((int(seqs[last]), value if isinstance(value, str) else None, True))
-    elif not state.exists:
-        state.update((None, None, False))
+        prof_seq, profile, known = int(seqs[last]), values[last] if isinstance(values[last], str) else None, True
+    if buys.any():
+        bought = int(seqs[buys][-1])
+    state.update((prof_seq, profile, known, bought))
     if not buys.any():
         return
     purchase = pd.Series(values[buys], dtype=object)

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from keyflow.operators import frequent_items
+from keyflow.operators import approx_distinct, frequent_items
 from keyflow.plans import bank, colors, text
 
 
@@ -54,3 +54,8 @@ def test_balance_quantiles_rank_window(spark, sf001):
         ranks = [i + 1 for i, v in enumerate(values) if v == row.balance]
         assert ranks, "the estimate must be a value of the population"
         assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_distinct_counts_the_empty_string_and_skips_null(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), ("a",), (None,)], "item string")
+    assert round(approx_distinct(df, "item").first().estimate) == 3

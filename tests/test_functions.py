@@ -19,7 +19,7 @@ from keyflow.functions import (
 from keyflow.functions.binary import bytes_be_to_long
 
 LINES = [
-    ("Log Log Tables", ["log", "log", "tables"]),
+    ("Rain on Rain again", ["rain", "on", "rain", "again"]),
     ("a  b", ["a", "", "b"]),
     (" a", ["", "a"]),
     ("a  ", ["a"]),
@@ -55,6 +55,7 @@ AMOUNTS = [
     ('{"amount":"abc"}', 0),
     ('{"amount":""}', 0),
     ('{"amount":"12.5"}', 0),
+    ('{"amount":"85\\n"}', 0),
     ('{"amount":2147483648}', 2147483648),
     ('{"amount":[1]}', 0),
     ('{"other":1}', None),
@@ -77,10 +78,11 @@ def test_text_field_reads_only_json_strings(spark):
 
 
 def test_json_object_rejects_non_objects(spark):
-    values = ['{"a":1}', " {\"a\":1}", "[1,2]", "12", '{"a":', "not json"]
+    # Made up for the test, most of them malformed on purpose.
+    values = ['{"a":1}', ' {"a":1} ', "[1,2]", "12", '{"a":', "not json", '{"a":1} trailing', '{"a":1}}', '{"a":1},{"a":2}', '{"a":1},"~end"']
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.ok for r in df.select(json_object(F.col("v")).isNotNull().alias("ok")).collect()]
-    assert got == [True, True, False, False, False, False]
+    assert got == [True, True] + [False] * 8
 
 
 INSTANTS = [
@@ -90,6 +92,7 @@ INSTANTS = [
     ("1969-12-31T23:59:59.9999Z", -1, "1969-12-31T23:59:59.999Z"),
     ("1960-01-01T00:00:00Z", -315619200000, "1960-01-01T00:00:00Z"),
     ("2026-03-05", None, None),
+    ("2026-03-05T10:11:12Z\n", None, None),
     ("2026-02-30T10:00:00Z", None, None),
     ("2026-03-05T10:11:12+01:00", None, None),
 ]

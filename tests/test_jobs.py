@@ -125,15 +125,14 @@ def test_rejected_transactions_reasons(spark):
 
 
 def test_balance_advances_from_opening_state(spark):
-    # The reference's own unit case: an opening balance with quoted numbers
-    # and one transaction.
-    snaps = log(spark, [(1, "john", '{"count":"0","balance":"0","time":"2020-05-31T19:22:31.323Z"}')])
-    txs = log(spark, [(2, "john", '{"name":"john","amount":"85","now":"2020-05-31T19:24:31.323Z"}')])
+    # Made up for the test: an opening balance with quoted numbers and one transaction.
+    snaps = log(spark, [(1, "mara", '{"count":"4","balance":"60","time":"2026-03-01T08:00:00Z"}')])
+    txs = log(spark, [(2, "mara", '{"name":"mara","amount":"17","now":"2026-03-02T09:30:15.250Z"}')])
     out = bank.resumed_balances(bank.opening_state(snaps), bank.valid_transactions(txs)).first()
-    assert (out.key, out["count"], out.balance, out.time) == ("john", 1, 85, "2020-05-31T19:24:31.323Z")
+    assert (out.key, out["count"], out.balance, out.time) == ("mara", 5, 77, "2026-03-02T09:30:15.250Z")
     value = bank.balances(bank.valid_transactions(txs)).select(
         bank.balance_json(F.col("count"), F.col("balance"), F.col("time")).alias("v")).first().v
-    assert value == '{"count":1,"balance":85,"time":"2020-05-31T19:24:31.323Z"}'
+    assert value == '{"count":1,"balance":17,"time":"2026-03-02T09:30:15.250Z"}'
 
 
 def test_cleared_snapshot_removes_account(spark):
@@ -159,39 +158,37 @@ def test_late_transactions_and_repeats(spark):
 
 # Made up for the test: invented people at example.com addresses.
 USERS = [
-    (1, "john", "First=John, Last=Doe, Email=john.doe@example.com"),
-    (4, "john", "First=Johnny, Last=Doe, Email=johnny.doe@example.com"),
-    (7, "steve", "First=Steve, Last=Smith, Ranking=1"),
-    (9, "steve", None),
-    (10, "alice", "First=Alice"),
-    (11, "alice", None),
+    (3, "mara", "First=Mara, Last=Quill, Email=mara.quill@example.com"),
+    (5, "odo", "First=Odo, Ranking=2"),
+    (6, "odo", None),
+    (8, "mara", "First=Mara, Last=Venn, Email=mara.venn@example.com"),
+    (9, "tibo", "First=Tibo, Last=Reed"),
+    (12, "tibo", None),
 ]
 PURCHASES = [
-    (2, "john", "Apples and Bananas (1)"), (3, "bob", "Video Course (2)"), (5, "john", "Oranges (3)"),
-    (6, "steve", "Computer (4))"), (8, "steve", "Kookaburra (4))"), (12, "alice", "Book Series (5)"),
-    (13, None, "nobody"), (14, "john", None),
+    (1, "mara", "Garden Hose (1)"), (4, "mara", "Lantern (2)"), (7, "odo", "Wool Socks (1)"), (10, "mara", "Tea Kettle (1)"),
+    (11, "tibo", "Chess Set (2))"), (13, "tibo", "Field Guide (1)"), (15, "nell", "Umbrella (1)"), (16, None, "Gloves (1)"), (17, "mara", None),
 ]
 
 
 def test_enrichment_as_of_and_final(spark):
     profiles, buys = log(spark, USERS), log(spark, PURCHASES)
     as_of = {r.seq: r.user_seq for r in users.enrich_as_of(buys, profiles).collect()}
-    assert as_of == {2: 1, 3: None, 5: 4, 6: None, 8: 7, 12: None}
+    assert as_of == {1: None, 4: 3, 7: None, 10: 8, 11: 9, 13: None, 15: None}
     final = {r.seq: r.user_seq for r in users.enrich_final(buys, profiles).collect()}
-    assert final == {2: 4, 3: None, 5: 4, 6: None, 8: None, 12: None}
+    assert final == {1: 8, 4: 8, 7: None, 10: 8, 11: None, 13: None, 15: None}
     sinks = {(r.sink, r.seq): r.value for r in users.enrichment_sinks(users.enrich_as_of(buys, profiles)).collect()}
-    assert len([k for k in sinks if k[0] == "left"]) == 6 and len([k for k in sinks if k[0] == "inner"]) == 3
-    assert sinks[("inner", 8)] == "Purchase=Kookaburra (4)), User Info[First=Steve, Last=Smith, Ranking=1]"
-    assert sinks[("left", 6)] == "Purchase=Computer (4)), User Info=null"
+    assert len([k for k in sinks if k[0] == "left"]) == 7 and len([k for k in sinks if k[0] == "inner"]) == 3
+    assert sinks[("inner", 11)] == "Purchase=Chess Set (2)), User Info[First=Tibo, Last=Reed]"
+    assert sinks[("left", 7)] == "Purchase=Wool Socks (1), User Info=null"
 
 
 def test_snapshot_and_change_feed(spark):
-    profiles = log(spark, USERS + [(13, "alice", "First=Al"), (14, "zed", None), (13, "alice", "First=Al")])
+    profiles = log(spark, USERS + [(18, "odo", "First=Od"), (19, "zed", None), (18, "odo", "First=Od")])
     snap = sorted(tuple(r) for r in users.snapshot(profiles).collect())
-    assert snap == [("alice", "First=Al", 13), ("john", USERS[1][2], 4)]
+    assert snap == [("mara", USERS[3][2], 8), ("odo", "First=Od", 18)]
     ops = {r.seq: r.op for r in users.change_feed(profiles).collect()}
-    assert ops == {1: "insert", 4: "update", 7: "insert", 9: "delete", 10: "insert", 11: "delete",
-                   13: "insert", 14: "noop"}
+    assert ops == {3: "insert", 5: "insert", 6: "delete", 8: "update", 9: "insert", 12: "delete", 18: "insert", 19: "noop"}
 
 
 def test_publish_transactions_round_trips_through_decoding(spark):
@@ -216,3 +213,8 @@ def test_jobs_accept_empty_logs(spark):
     assert users.enrich_as_of(empty, empty).count() == 0
     assert tuple(bank.ledger(empty).first()) == (0, 0, 0, 0, 0, 0, 0)
     assert tuple(text.vocabulary(empty).first()) == (0, 0, 0)
+
+
+def test_colour_with_a_final_newline_is_a_field(spark):
+    votes = log(spark, [(1, None, "gus,\n"), (2, None, "gus,"), (3, None, "gus,,")])
+    assert sorted(r.seq for r in colors.rejected_votes(votes).collect()) == [2, 3]

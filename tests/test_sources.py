@@ -17,16 +17,16 @@ T0 = datetime.datetime(2026, 3, 2)
 def test_kafka_records_round_trip_to_log(spark):
     # Made up for the test: rows shaped like the Kafka source's output.
     raw = spark.createDataFrame(
-        [(b"ann", "{\"amount\":1}".encode(), "tx", 0, 7, T0), (None, None, "tx", 3, 7, T0),
-         ("né".encode(), b"x", "tx", 1, 8, T0)],
+        [(b"ann", "{\"amount\":1}".encode(), "tx", 0, 7, T0), (None, None, "tx", 1024, 7, T0),
+         ("né".encode(), b"x", "tx", 0, 8, T0)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
     )
     log = kafka_to_log(raw)
     assert log.schema.simpleString() == "struct<seq:bigint,ts:timestamp,key:string,value:string>"
     got = sorted(tuple(r) for r in log.select("seq", "key", "value").collect())
-    assert got == [(7168, "ann", '{"amount":1}'), (7171, None, None), (8193, "né", "x")]
+    assert got == [(7 << 20, "ann", '{"amount":1}'), ((7 << 20) + 1024, None, None), (8 << 20, "né", "x")]
     back = to_kafka_records(log).collect()
-    assert {bytes(r.headers[0].value) for r in back} == {b"7168", b"7171", b"8193"}
+    assert {bytes(r.headers[0].value) for r in back} == {str(n).encode() for n in (7 << 20, (7 << 20) + 1024, 8 << 20)}
     assert sorted((bytes(r.key) if r.key else None) for r in back if r.key) == [b"ann", "né".encode()]
 
 

@@ -150,3 +150,29 @@ def test_stream_runner_colour_changelog(spark, run):
     chosen = colors.choices(votes, distinct=False)
     written = spark.read.parquet(f"{run}/out/changelog").select("seq", "step", "color", "count")
     assert sorted_rows(written.collect()) == sorted_rows(colors.tally_changelog(chosen).collect())
+
+
+class KeyState:
+    """Stands in for one key's state between batches."""
+
+    exists, value = False, None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.exists, self.value = True, value
+
+
+def test_purchase_delivered_in_two_batches_is_written_once():
+    import pandas as pd
+
+    from keyflow.streaming.state import enrich_in_order
+
+    batch = lambda *rows: iter([pd.DataFrame(rows, columns=["seq", "value", "is_profile"])])
+    state = KeyState()
+    written = [list(enrich_in_order(("mara",), b, state)) for b in (
+        batch((1, "First=Mara", True), (2, "Lantern (2)", False)), batch((2, "Lantern (2)", False)), batch((2, "Lantern (2)", False), (3, "Tea Kettle (1)", False)))]
+    seqs = [sorted(x for out in frames for x in out[out.sink == "left"].seq) for frames in written]
+    assert seqs == [[2], [], [3]]
