@@ -129,7 +129,10 @@ class Network:
             live = int(np.searchsorted(-sizes, -t))  # texts longer than t
             state, _, _ = self.renew(state[:live], token[:live])
             token = stream[starts[:live] + t]
-            total[:live] += self.log_classes(state)[np.arange(live), token]
+            odds = state @ self.parts["write"] + self.parts["bias"]
+            odds -= odds.max(axis=1, keepdims=True)
+            picked = odds[np.arange(live), token]
+            total[:live] += picked - np.log(np.exp(odds, out=odds).sum(axis=1))
         out = np.empty(len(texts))
         out[order] = total
         return out
@@ -227,10 +230,11 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             text = tokens(text.as_py())
             classes.append(words.classes(text, known))
             text.append(END)
-            rare.append([w for w in text if w not in logs])
+            values = list(map(logs.get, text))
+            rare.append([w for w, value in zip(text, values) if value is None])
             sizes.append(len(text))
             found.append(len(text) - len(rare[-1]))
-            sums.append(sum(logs[w] for w in text if w in logs))
+            sums.append(sum(filter(None, values)))
         scores = Network(weights).score(classes, words.end) / math.log(10) - [spread[c].sum() for c in classes]
         columns = [pa.array(sizes, pa.int64()), pa.array(found, pa.int64()), pa.array(sums, pa.float64()), pa.array(scores, pa.float64()), pa.array(rare, pa.list_(pa.binary()))]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "logs", "network", "rare"])
