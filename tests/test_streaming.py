@@ -126,7 +126,8 @@ def test_colour_streams_equal_batch(spark, run):
 
 def test_enrichment_stream_equals_batch(spark, run):
     profiles, buys = log(spark, USERS), log(spark, PURCHASES)
-    ranges = [[1, 2, 3], [4, 5, 6], [7, 8, 9], [10, 11, 12, 13, 14]]
+    # Purchase 4 is delivered again after the restart.
+    ranges = [[1, 2, 3], [4, 5, 6], [7, 8, 9], [4, *range(10, 18)]]
     for half in (ranges[:2], ranges[2:]):
         stage(buys, f"{run}/buys", half)
         stage(profiles, f"{run}/users", half)
