@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder that all executors share, and read from there.
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that all executors share.
 
-    The folder is ``spark.checkpoint.dir``; a session without one gets a folder
-    below its warehouse."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
+    It is ``spark.checkpoint.dir``; a session without one gets a folder below
+    its warehouse."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
         own = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", own))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", own))
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder. It keeps its partitioning, which saves later joins a shuffle."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as Parquet, which takes far less room than a checkpoint."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for each node of the links ``(a, b)``.
 

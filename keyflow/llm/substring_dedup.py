@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.graph import saved
+from keyflow.llm.graph import written
 from keyflow.llm.text import read_table, whole_text
 
 WINDOW = 50
@@ -141,15 +141,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
         raise ValueError(f"window must be at least {GRAM} words")
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).cast("binary").alias("text"))
     texts = texts.withColumn("version", F.hash("text"))
-    seeds = saved(texts.filter("id is not null").select("id", "version", F.inline(find_anchors(window)("text"))))
+    seeds = written(texts.filter("id is not null").select("id", "version", F.inline(find_anchors(window)("text"))))
     kinds = seeds.groupBy("anchor", "around").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     several = kinds.groupBy("anchor").agg(F.min("first").alias("least"), F.max("last").alias("most"), F.count(F.lit(1)).alias("kinds"))
-    shared = saved(kinds.join(several.filter("least < most"), "anchor").select("anchor", "around", "first", (F.col("kinds") > 1).alias("extend")))
-    matched = saved(seeds.join(shared, ["anchor", "around"]).select("id", "version", "start", "count", "first", "extend"))
+    shared = written(kinds.join(several.filter("least < most"), "anchor").select("anchor", "around", "first", (F.col("kinds") > 1).alias("extend")))
+    matched = written(seeds.join(shared, ["anchor", "around"]).select("id", "version", "start", "count", "first", "extend"))
 
     place = F.struct("start", "count")
     to_extend = matched.filter("extend and id = first").groupBy("id", "version").agg(F.collect_set(place).alias("ranges"))
-    windows = saved(texts.join(to_extend, ["id", "version"]).select("id", "version", F.inline(hash_windows(window)("text", "ranges"))))
+    windows = written(texts.join(to_extend, ["id", "version"]).select("id", "version", F.inline(hash_windows(window)("text", "ranges"))))
     firsts = windows.groupBy("high", "low").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     extended = windows.join(firsts, ["high", "low"]).filter("id > first").select("id", "version", "start", F.lit(1).alias("count"))
 
