@@ -212,3 +212,23 @@ def previous_by_key(
     joined = _join_carried(within, carried, keys, bucket)
     joined = joined.withColumn(out, F.coalesce(F.col(f"{tag}_prev"), F.col(f"{tag}_carry")))
     return joined.drop(f"{tag}_v", f"{tag}_prev", f"{tag}_carry", bucket)
+
+
+def as_of_join(
+    left: DataFrame, right: DataFrame, key: str, at: str, *, include_equal: bool = False, span: int | Column = DEFAULT_SPAN
+) -> DataFrame:
+    """Every row of ``left`` with ``match``, the last row of ``right`` with the same ``key`` before it (null if none).
+
+    ``at`` is a long column of both sides that places a row in their common
+    order. Rows of ``right`` at the same place as the left row count as earlier
+    only with ``include_equal``. Several of them at one place are ordered by
+    their columns from left to right, nulls first, and the last one decides.
+    """
+    turn = {"_left": int(include_equal), "match": int(not include_equal)}
+    sides = [
+        df.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(turn[name]).alias("_turn"), F.struct(*df.columns).alias(name))
+        for name, df in (("_left", left), ("match", right))
+    ]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    scanned = previous_by_key(both, "_key", ["_at", "_turn", "match"], F.col("match"), "_found", span=span)
+    return scanned.where(F.col("_left").isNotNull()).select("_left.*", F.col("_found").alias("match"))

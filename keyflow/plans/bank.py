@@ -13,7 +13,7 @@ records still add to count and balance and leave ``time`` where it was.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions import (
@@ -209,8 +209,6 @@ def repeated_records(log: DataFrame) -> DataFrame:
 
 def ranked_balances(bals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest balances: ``rank, key, balance, count``."""
-    from pyspark.sql import Window
-
     order = [F.col("balance").desc(), F.col("key").asc()]
     top = bals.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "key", "balance", "count")
@@ -304,9 +302,8 @@ def resumed_balances(opening: DataFrame, transactions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"), F.max("now_ms").alias("m")
     )
     both = opening.join(new, "key", "full_outer")
-    time_ms = F.when(
-        F.col("n").isNull(), F.col("time_ms")
-    ).otherwise(F.greatest(F.col("time_ms"), F.lit(0).cast("bigint"), F.col("m")))
+    # Only an account without opening state starts at the epoch.
+    time_ms = F.greatest(F.coalesce(F.col("time_ms"), F.lit(0).cast("bigint")), F.col("m"))
     return both.select(
         "key",
         (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("count"),
@@ -315,6 +312,48 @@ def resumed_balances(opening: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def next_snapshots(balances_now: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Balances in the format of the snapshot log, to resume a later run from:
+    ``seq, ts, key, value``. They come after every record of ``earlier``, so
+    they decide when appended to it."""
+    last = earlier.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+    return balances_now.select(
+        (last + 1 + F.monotonically_increasing_id()).alias("seq"),
+        F.current_timestamp().alias("ts"),
+        "key",
+        balance_json(F.col("count"), F.col("balance"), F.col("time")).alias("value"),
+    )
+
+
+def count_gaps(log: DataFrame) -> DataFrame:
+    """Snapshot records whose count does not follow the account's previous one:
+    ``seq, key, prev_seq, prev_count, count, missing``. A record after a clear
+    has nothing to follow."""
+    ok = decode_snapshots(log).where(F.col("reason").isNull()).select("seq", "key", "count", "cleared")
+    prev = previous_by_key(ok, "key", "seq", F.struct("seq", "count", "cleared"), "_prev", dedupe=True)
+    missing = F.col("count") - F.col("_prev.count") - 1
+    return prev.where(~F.col("cleared") & ~F.col("_prev.cleared") & (missing != 0)).select(
+        "seq", "key", F.col("_prev.seq").alias("prev_seq"), F.col("_prev.count").alias("prev_count"), "count", missing.alias("missing")
+    )
+
+
+def daily_statements(transactions: DataFrame) -> DataFrame:
+    """One row per account and UTC day with transactions, by the time they
+    carry: ``key, day, transactions, amount, opening_balance, closing_balance``.
+
+    The window runs over days, not transactions, so a busy account adds no
+    more rows than there are days."""
+    day_ms = 86_400_000
+    day = F.date_from_unix_date(((F.col("now_ms") - F.pmod("now_ms", F.lit(day_ms))) / day_ms).cast("int"))
+    days = transactions.groupBy("key", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast("bigint").alias("amount")
+    )
+    closing = F.sum("amount").over(Window.partitionBy("key").orderBy("day"))
+    return days.withColumn("closing_balance", closing).select(
+        "key", "day", "transactions", "amount", (F.col("closing_balance") - F.col("amount")).alias("opening_balance"), "closing_balance"
+    )
+
+
 # --- Publishing ---------------------------------------------------------------
 
 
@@ -404,6 +443,21 @@ def account_balances_resumed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resumed_balances(opening, transactions_decoded(spark, tables_dir))
 
 
+def account_balances_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The state after a resumed run, as snapshots that the next run can resume from."""
+    return next_snapshots(account_balances_resumed(spark, tables_dir), read_log(spark, tables_dir, SNAPSHOT_LOG))
+
+
+def balance_log_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost, repeated and reset updates in the earlier balance output."""
+    return count_gaps(read_log(spark, tables_dir, SNAPSHOT_LOG))
+
+
+def account_statements_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statements of every account, by the day the money moved."""
+    return daily_statements(transactions_decoded(spark, tables_dir))
+
+
 def balances_encoded_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final balances as keyed compact JSON records."""
     b = account_balances(spark, tables_dir)
@@ -595,6 +649,21 @@ ACCOUNT_BALANCES_RESUMED_SQL = (
 SELECT coalesce(o.key, t.key) AS key, (coalesce(o.count, 0) + coalesce(t.n, 0))::BIGINT AS count,
        (coalesce(o.balance, 0) + coalesce(t.s, 0))::BIGINT AS balance,
        """
-    + _format_ms_sql("CASE WHEN t.n IS NULL THEN o.time_ms ELSE greatest(coalesce(o.time_ms, 0), 0, t.m) END")
+    + _format_ms_sql("greatest(coalesce(o.time_ms, 0), t.m)")
     + " AS time FROM o FULL OUTER JOIN t ON o.key = t.key"
 )
+
+BALANCE_LOG_GAPS_SQL = _DECODED_SNAPSHOTS_SQL + """
+, p AS (SELECT seq, key, value, count, lag(seq) OVER w AS prev_seq, lag(count) OVER w AS prev_count, lag(value) OVER w AS prev_value
+        FROM sc WHERE reason IS NULL WINDOW w AS (PARTITION BY key ORDER BY seq))
+SELECT seq, key, prev_seq, prev_count::BIGINT AS prev_count, count::BIGINT AS count, (count - prev_count - 1)::BIGINT AS missing
+FROM p WHERE value IS NOT NULL AND prev_value IS NOT NULL AND count <> prev_count + 1
+"""
+
+ACCOUNT_STATEMENTS_DAILY_SQL = DECODED_TRANSACTIONS_SQL + """
+, days AS (SELECT key, DATE '1970-01-01' + floor(now_ms / 86400000.0)::INTEGER AS day, count(*) AS transactions, sum(amount) AS amount
+        FROM c WHERE reason IS NULL GROUP BY 1, 2),
+sums AS (SELECT *, sum(amount) OVER (PARTITION BY key ORDER BY day) AS closing FROM days)
+SELECT key, day, transactions::BIGINT AS transactions, amount::BIGINT AS amount,
+       (closing - amount)::BIGINT AS opening_balance, closing::BIGINT AS closing_balance FROM sums
+"""

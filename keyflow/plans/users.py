@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators import latest_by_key, previous_by_key
+from keyflow.operators import as_of_join, latest_by_key, previous_by_key
 from keyflow.sources import distinct_records, read_log
 
 PROFILE_LOG = "user_profiles"
@@ -59,6 +59,28 @@ def change_feed(profiles: DataFrame) -> DataFrame:
     return prev.select("seq", "key", op.alias("op"), old.alias("old_value"), new.alias("new_value"))
 
 
+def history(profiles: DataFrame) -> DataFrame:
+    """Each profile with the period in which it was in force:
+    ``key, value, from_seq, from_ts, to_seq, to_ts``.
+
+    A profile sent again starts no new period, and a delete only ends one. The
+    last period of a live user has no end."""
+    recs = profiles.where(F.col("key").isNotNull()).select("seq", "ts", "key", "value")
+    before = previous_by_key(recs, "key", "seq", F.struct("value"), "_before", dedupe=True)
+    changes = before.where(F.col("_before").isNull() | ~F.col("_before.value").eqNullSafe(F.col("value")))
+    # Read backwards, the next change is the previous one.
+    changes = changes.select("seq", "ts", "key", "value", (-F.col("seq")).alias("_back"))
+    periods = previous_by_key(changes, "key", "_back", F.struct("seq", "ts"), "_next")
+    return periods.where(F.col("value").isNotNull()).select(
+        "key",
+        "value",
+        F.col("seq").alias("from_seq"),
+        F.col("ts").alias("from_ts"),
+        F.col("_next.seq").alias("to_seq"),
+        F.col("_next.ts").alias("to_ts"),
+    )
+
+
 # --- Enrichment -----------------------------------------------------------------
 
 
@@ -69,33 +91,27 @@ def purchase_records(purchases: DataFrame) -> DataFrame:
     )
 
 
-def enrich_as_of(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
+def enrich_as_of(purchases: DataFrame, profiles: DataFrame, *, distinct: bool = True) -> DataFrame:
     """Every purchase with the profile in force when it arrived:
     ``seq, key, purchase, user_seq, profile, found``.
 
-    Both logs are unioned and scanned per user in ``seq`` order; each purchase
-    takes the latest profile record before it. ``found`` tells whether any
-    record of the user preceded the purchase (so a null profile means either
-    never created or deleted). Hot users are split into ``seq`` ranges by the
-    ordered scan, and redelivered copies are dropped inside it.
+    Each purchase takes the latest profile record of its user before it.
+    ``found`` tells whether there was any (so a null profile means either never
+    created or deleted). Redelivered copies are dropped, unless ``distinct`` is
+    false because equal purchases are separate ones. Where records share a
+    ``seq``, a profile beats a delete, and the last one in text order the others.
     """
-    buys = purchase_records(purchases).select(
-        "seq", "key", "purchase", F.lit(None).cast("struct<seq:bigint,value:string>").alias("_rec")
-    )
-    users = profile_records(profiles).select(
-        "seq", "key", F.lit(None).cast("string").alias("purchase"), F.struct("seq", "value").alias("_rec")
-    )
-    both = buys.unionByName(users)
-    scanned = previous_by_key(both, "key", "seq", F.col("_rec"), "_in_force", dedupe=True)
-    out = scanned.where(F.col("_rec").isNull())
-    matched = F.col("_in_force.value").isNotNull()
-    return out.select(
+    buys, users = purchase_records(purchases), profile_records(profiles).select("value", "seq", "key")
+    if distinct:
+        buys, users = distinct_records(buys), distinct_records(users)
+    joined = as_of_join(buys, users, "key", "seq")
+    return joined.select(
         "seq",
         "key",
         "purchase",
-        F.when(matched, F.col("_in_force.seq")).alias("user_seq"),
-        F.col("_in_force.value").alias("profile"),
-        F.col("_in_force").isNotNull().alias("found"),
+        F.when(F.col("match.value").isNotNull(), F.col("match.seq")).alias("user_seq"),
+        F.col("match.value").alias("profile"),
+        F.col("match").isNotNull().alias("found"),
     )
 
 
@@ -194,6 +210,11 @@ def user_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_feed(_profiles(spark, tables_dir))
 
 
+def user_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every profile a user ever had, with the period in which it was in force."""
+    return history(_profiles(spark, tables_dir))
+
+
 def enrich_as_of_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every purchase with the profile in force when it arrived."""
     return _as_of_left(spark, tables_dir).drop("found")
@@ -276,6 +297,14 @@ SELECT seq, key,
 FROM l
 """
 
+USER_PROFILE_HISTORY_SQL = """
+WITH prec AS (SELECT DISTINCT seq, ts, key, value FROM user_profiles WHERE key IS NOT NULL),
+l AS (SELECT *, lag(value) OVER w AS old, lag(seq) OVER w AS old_seq FROM prec WINDOW w AS (PARTITION BY key ORDER BY seq)),
+c AS (SELECT * FROM l WHERE old_seq IS NULL OR old IS DISTINCT FROM value),
+n AS (SELECT *, lead(seq) OVER w AS to_seq, lead(ts) OVER w AS to_ts FROM c WINDOW w AS (PARTITION BY key ORDER BY seq))
+SELECT key, value, seq AS from_seq, ts AS from_ts, to_seq, to_ts FROM n WHERE value IS NOT NULL
+"""
+
 _AS_OF_SQL = _SNAPSHOT_SQL + """
 , buys AS (SELECT DISTINCT seq, key, value AS purchase FROM user_purchases WHERE key IS NOT NULL AND value IS NOT NULL),
 a AS (SELECT b.seq, b.key, b.purchase, p.seq AS rec_seq, p.value AS rec_value

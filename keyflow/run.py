@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from keyflow.plans import bank, colors, logs, text, users
+from keyflow.plans import bank, colors, logs, orders, text, users
 from keyflow.sources import write_table
 
 # Job name: (result, quarantine job or None).
@@ -29,12 +29,16 @@ JOBS = {
     "balances_encoded_json": (bank.balances_encoded_json, bank.transactions_rejected),
     "balance_updates_published": (bank.balance_updates_published, bank.transactions_rejected),
     "opening_balances": (bank.opening_balances, bank.snapshots_rejected),
+    "account_balances_snapshots": (bank.account_balances_snapshots, bank.snapshots_rejected),
+    "account_statements_daily": (bank.account_statements_daily, bank.transactions_rejected),
+    "balance_log_gaps": (bank.balance_log_gaps, bank.snapshots_rejected),
     "ledger_totals": (bank.ledger_totals, None),
     "color_tally": (colors.color_tally, colors.color_choices_rejected),
     "color_tally_changelog": (colors.color_tally_changelog, colors.color_choices_rejected),
     "color_tally_encoded": (colors.color_tally_encoded, colors.color_choices_rejected),
     "user_snapshot": (users.user_snapshot, None),
     "user_profile_changes": (users.user_profile_changes, None),
+    "user_profile_history": (users.user_profile_history, None),
     "enrich_as_of_left": (users.enrich_as_of_left, None),
     "enrich_snapshot_left": (users.enrich_snapshot_left, None),
     "log_health": (logs.log_health, None),
@@ -46,6 +50,9 @@ MULTI = {
     "enrich_purchases": lambda spark, tables, out: users.write_enrichment_sinks(
         users.enrich_purchases(spark, tables), f"{out}/enrich_purchases"
     ),
+    "enrich_orders_by_buyer": lambda spark, tables, out: users.write_enrichment_sinks(
+        orders.enriched_orders(spark, tables), f"{out}/enrich_orders_by_buyer"
+    ),
     "log_compaction": lambda spark, tables, out: logs.write_compacted(
         logs.log_compaction(spark, tables), f"{out}/log_compaction"
     ),

@@ -2,9 +2,11 @@
 
 from keyflow.sources.logs import (
     LOG_SCHEMA,
+    PARTITIONED_LOG_SCHEMA,
     distinct_records,
     read_log,
     read_log_stream,
+    read_partitioned_log,
     table_path,
 )
 from keyflow.sources.sinks import (
@@ -18,12 +20,14 @@ from keyflow.sources.sinks import (
 
 __all__ = [
     "LOG_SCHEMA",
+    "PARTITIONED_LOG_SCHEMA",
     "BatchDirectorySink",
     "distinct_records",
     "read_batch_directory",
     "read_log",
     "read_log_once",
     "read_log_stream",
+    "read_partitioned_log",
     "table_path",
     "to_kafka_records",
     "write_keyed_log",

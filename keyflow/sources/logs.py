@@ -19,6 +19,15 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+#: Logs exported with their partitions: ``partition`` and ``position`` identify a record.
+PARTITIONED_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.LongType(), False),
+        T.StructField("position", T.LongType(), False),
+        *LOG_SCHEMA.fields[1:],
+    ]
+)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside ``tables_dir``."""
@@ -30,6 +39,11 @@ def read_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(table_path(tables_dir, name))
 
 
+def read_partitioned_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a log table that was exported with its partitions."""
+    return spark.read.schema(PARTITIONED_LOG_SCHEMA).parquet(table_path(tables_dir, name))
+
+
 def read_log_stream(
     spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

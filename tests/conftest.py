@@ -21,6 +21,8 @@ LOG_TABLES = [
     "balance_snapshots",
     "user_profiles",
     "user_purchases",
+    "shop_orders",
+    "shop_members",
 ]
 
 

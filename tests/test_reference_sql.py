@@ -8,11 +8,11 @@ import os
 
 import pytest
 
-from keyflow.plans import bank, colors, logs, text, users
+from keyflow.plans import bank, colors, logs, orders, text, users
 
 from .conftest import duck_rows, spark_rows
 
-MODULES = [text, bank, colors, users, logs]
+MODULES = [text, bank, colors, users, orders, logs]
 
 CASES = [
     (module, name[: -len("_SQL")].lower(), name)
