@@ -6,8 +6,8 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from keyflow.plans import bank, colors, text, users
-from keyflow.sources import LOG_SCHEMA
+from keyflow.plans import bank, colors, orders, text, users
+from keyflow.sources import LOG_SCHEMA, PARTITIONED_LOG_SCHEMA
 
 T0 = datetime.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -22,12 +22,12 @@ def log(spark, rows):
 
 def test_word_count_example_and_edge_lines(spark):
     lines = log(spark, [
-        (1, None, "Log Log Tables"), (2, "src", "a  b"), (3, None, " a"), (4, None, "a  "),
+        (1, None, "Rain on Rain"), (2, "src", "a  b"), (3, None, " a"), (4, None, "a  "),
         (5, None, ""), (6, None, "  "), (7, None, "A, a\tb"), (8, None, None),
-        (9, None, "Log Log Tables"), (9, None, "Log Log Tables"),
+        (9, None, "Rain on Rain"), (9, None, "Rain on Rain"),
     ])
     got = {r.word: r["count"] for r in text.count_words(lines).collect()}
-    assert got == {"log": 4, "tables": 2, "a": 3, "": 3, "b": 1, "a,": 1, "a\tb": 1}
+    assert got == {"rain": 4, "on": 2, "a": 3, "": 3, "b": 1, "a,": 1, "a\tb": 1}
     rejected = [tuple(r) for r in text.rejected_lines(lines).select("seq", "reason").collect()]
     assert rejected == [(8, "null value")]
     voc = text.vocabulary(lines).first()
@@ -218,3 +218,50 @@ def test_jobs_accept_empty_logs(spark):
 def test_colour_with_a_final_newline_is_a_field(spark):
     votes = log(spark, [(1, None, "gus,\n"), (2, None, "gus,"), (3, None, "gus,,")])
     assert sorted(r.seq for r in colors.rejected_votes(votes).collect()) == [2, 3]
+
+
+def test_profile_history_skips_resent_profiles_and_ends_at_deletes(spark):
+    profiles = log(spark, [(1, "a", "x"), (2, "a", "x"), (3, "b", None), (4, "a", "y"), (4, "a", "y"), (6, "a", None), (7, "a", None), (9, "a", "y"), (10, None, "z")])
+    got = sorted((r.key, r.value, r.from_seq, r.to_seq) for r in users.history(profiles).collect() if r.to_seq)
+    assert got == [("a", "x", 1, 4), ("a", "y", 4, 6)]
+    assert [(r.from_seq, r.to_ts) for r in users.history(profiles).where("to_seq is null").collect()] == [(9, None)]
+
+
+def test_count_gaps_after_losses_repeats_and_clears(spark):
+    state = lambda n: f'{{"count":{n},"balance":0,"time":"2026-03-01T00:00:00Z"}}'
+    snapshots = log(spark, [(1, "a", state(1)), (2, "a", state(2)), (3, "a", state(5)), (4, "a", "{bad"), (5, "a", state(5)), (6, "a", None), (7, "a", state(1)), (8, None, state(9))])
+    got = sorted(tuple(r) for r in bank.count_gaps(snapshots).collect())
+    assert got == [(3, "a", 2, 2, 5, 2), (5, "a", 3, 5, 5, -1)]
+
+
+def test_daily_statements_carry_the_balance_over_days(spark):
+    day = 86_400_000
+    rows = spark.createDataFrame([(1, "a", 5, -1), (2, "a", 7, day), (3, "a", -2, 0), (4, "a", 1, day + 3), (5, "b", 4, 0)], "seq long, key string, amount long, now_ms long")
+    got = sorted((r.key, str(r.day), *r[2:]) for r in bank.daily_statements(rows).collect())
+    assert got == [("a", "1969-12-31", 1, 5, 0, 5), ("a", "1970-01-01", 1, -2, 5, 3), ("a", "1970-01-02", 2, 8, 3, 11), ("b", "1970-01-01", 1, 4, 0, 4)]
+
+
+def test_snapshots_written_resume_the_balances(spark):
+    opening = log(spark, [(5, "old", '{"count":2,"balance":9,"time":"1960-01-01T00:00:00Z"}')])
+    transactions = log(spark, [(1, "new", '{"name":"new","amount":4,"now":"2026-03-02T00:00:00Z"}')])
+    resumed = bank.resumed_balances(bank.opening_state(opening), bank.valid_transactions(transactions))
+    assert {r.key: r.time for r in resumed.collect()} == {"old": "1960-01-01T00:00:00Z", "new": "2026-03-02T00:00:00Z"}
+    following = bank.next_snapshots(resumed, opening)
+    assert following.where("seq <= 5 or ts is null").isEmpty()
+    state = bank.opening_state(opening.unionByName(following))
+    assert sorted(tuple(r)[:3] for r in state.collect()) == [("new", 1, 4), ("old", 2, 9)]
+
+
+def test_orders_find_their_buyer_across_partitions(spark):
+    at = lambda s: T0 + datetime.timedelta(seconds=s)
+    members = spark.createDataFrame(
+        [(7, 90, at(1), "kim", "first"), (2, 1, at(5), "kim", "tied, low partition"), (3, 1, at(5), "kim", "tied, high partition"), (1, 95, at(8), "kim", None), (1, 2, at(0), None, "nobody")],
+        PARTITIONED_LOG_SCHEMA,
+    )
+    order = lambda position, s, value: (0, position, at(s), f"o{position}", value)
+    placed = [order(1, 0, '{"user":"kim"}'), order(2, 4, '{"user":"kim"}'), order(3, 5, '{"user":"kim"}'), order(3, 5, '{"user":"kim"}'),
+              order(4, 9, '{"user":"kim"}'), order(5, 5, '{"user":5}'), order(6, 5, "{bad"), order(7, 5, None)]
+    enriched = orders.enrich_by_buyer(spark.createDataFrame(placed, PARTITIONED_LOG_SCHEMA), members)
+    got = sorted((r.position, r.buyer, r.profile) for r in enriched.collect())
+    assert got == [(1, "kim", None), (2, "kim", "first"), (3, "kim", "tied, high partition"), (4, "kim", None), (5, None, None), (6, None, None)]
+    assert orders.order_sinks(enriched).where("sink = 'inner'").count() == 2

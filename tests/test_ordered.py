@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keyflow.operators import latest_by_key, previous_by_key, running_by_key, seq_span
+from keyflow.operators import as_of_join, latest_by_key, previous_by_key, running_by_key, seq_span
 
 rows_strategy = st.lists(
     st.tuples(
@@ -108,3 +108,18 @@ def test_fold_by_key_matches_replay(spark):
         trail[seq] = state[key]
     assert {r.key: r.balance for r in folded.collect()} == state
     assert {r.seq: r.balance for r in each.collect()} == trail
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    left=st.lists(st.tuples(st.sampled_from("ab"), st.integers(0, 12)), max_size=12),
+    right=st.lists(st.tuples(st.sampled_from("ab"), st.integers(0, 12), st.one_of(st.none(), st.integers(0, 3))), max_size=12),
+    equal=st.booleans(),
+)
+def test_as_of_join_matches_search(spark, left, right, equal):
+    rows = spark.createDataFrame([(i, k, at) for i, (k, at) in enumerate(left)], "id int, key string, at long")
+    changes = spark.createDataFrame([(v, k, at) for k, at, v in right], "v int, key string, at long")
+    got = {r.id: r.match and (r.match["at"], r.match["v"]) for r in as_of_join(rows, changes, "key", "at", include_equal=equal, span=4).collect()}
+    before = lambda k, at: [(a, v is not None, v or 0, v) for key, a, v in right if key == k and (a < at or equal and a == at)]
+    last = lambda found: (max(found)[0], max(found)[3]) if found else None
+    assert got == {i: last(before(k, at)) for i, (k, at) in enumerate(left)}
