@@ -16,8 +16,8 @@ record, a range holds at most ``span`` records however hot its key is.
    assumption about how dense ``seq`` is is needed.
 4. Join the carried values back on (key, range) and combine.
 
-Only the first window shuffles the full rows. With ``dedupe=True``
-redelivered copies (identical rows) are removed first by a hash aggregate
+The full rows are shuffled for the first window and, unless the summaries are
+small enough to broadcast, for the last join. With ``dedupe=True`` redelivered copies (identical rows) are removed first by a hash aggregate
 over all columns; both branches start from that aggregate, so its shuffle
 and everything below it (reading and decoding the log) run once and are
 reused.
