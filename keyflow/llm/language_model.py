@@ -12,9 +12,9 @@ last two bytes.
 
 Counts cover all training documents. They stay a distributed table: the most
 frequent words (a fixed number) travel to the executors, the rest are joined.
-The network is trained where the documents are. Each task learns from a fixed
-share of its training documents by truncated backpropagation, and the tasks'
-weights are averaged. Scoring carries the state through whole documents.
+The network is trained where the documents are. Each task learns from all its
+training documents by truncated backpropagation, and the tasks' weights are
+averaged. Scoring carries the state through whole documents.
 """
 
 from __future__ import annotations
@@ -46,8 +46,6 @@ STEPS = 16
 LANES = 64
 #: Short streams are read in fewer lanes, to give about this many updates.
 UPDATES = 100
-#: One training document in this many trains the network. A share, so its data grow with the corpus.
-TRAIN_ONE_IN = 8
 
 
 def shapes() -> dict[str, tuple[int, ...]]:
@@ -218,7 +216,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for r in sums:
         shares[r["class"]] = r.tokens / all_tokens
         spread[r["class"]] = math.log10(r.tokens + r.words + 1)
-    network = train_network(training.filter(F.xxhash64("id") % TRAIN_ONE_IN == 0).select("text"), words, shares)
+    network = train_network(training.select("text"), words, shares)
     shared = docs.sparkSession.sparkContext.broadcast((words, network.flat, spread))
 
     @F.arrow_udf("struct<n_tokens: long, n_known: long, logs: double, network: double, rare: array<binary>>")

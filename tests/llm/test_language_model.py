@@ -30,6 +30,13 @@ def test_counts_and_held_out_likelihood(spark):
     assert sum(r.score for r in tested) > sum(r.base_score for r in tested)
 
 
+def test_network_learns_from_every_training_document(spark, monkeypatch):
+    learnt, train = [], lm.train_network
+    monkeypatch.setattr(lm, "train_network", lambda texts, *rest: learnt.extend(bytes(r.text).decode() for r in texts.collect()) or train(texts, *rest))
+    lm.score_documents(spark.createDataFrame([(i, f"text {i}") for i in range(60)], "doc_id long, text string"))
+    assert sorted(learnt) == sorted(f"text {i}" for i in range(60) if zlib.crc32(str(i).encode()) % 7 != 2)
+
+
 def test_empty_table(spark):
     assert lm.score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
