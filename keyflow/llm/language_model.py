@@ -1,14 +1,18 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
-The output softmax is factored by word class: the network predicts the class of
-the next token from everything read so far, and the word within its class
-follows the corpus counts:
+The output softmax is factored by word class, and both factors depend on
+everything read so far:
 
-    P(word | before) = P(class | state) * (count + 1) / (class tokens + class words + 1)
+    P(word | before) = P(class | state) * P(word | class, state)
 
-The last 1 is the share of all words that a class has not seen. The most
-frequent words have a class of their own; the others share classes by their
-last two bytes.
+The vocabulary, the most frequent words (a fixed number), is cut into classes by
+frequency. Each of its words has input and output vectors of its own. All other
+words share classes by their last two bytes; within such a class the corpus
+counts decide:
+
+    P(word | class) = (count + 1) / (class tokens + class words + 1)
+
+The last 1 is the share of all words that a class has not seen.
 
 Counts cover all training documents. They stay a distributed table: the most
 frequent words (a fixed number) travel to the executors, the rest are joined.
@@ -36,20 +40,42 @@ from keyflow.llm.text import read_table, whole_text
 END = b"\n"
 #: Words whose counts every executor holds.
 FREQUENT = 20_000
-#: Classes of one word, then classes shared by the endings of all other words.
-OWN_CLASS = 96
+#: Classes of vocabulary words and the words in each, then classes shared by the endings of all other words.
+GROUPS = 64
+GROUP = 64
+VOCABULARY = GROUPS * GROUP
 ENDINGS = 160
-CLASSES = OWN_CLASS + ENDINGS
+CLASSES = GROUPS + ENDINGS
+#: What the network reads: a number for each vocabulary word, then one for each ending.
+INPUTS = VOCABULARY + ENDINGS
 HIDDEN = 24
 #: Tokens between two updates, through which errors are carried back.
 STEPS = 16
-LANES = 64
+LANES = 256
 #: Short streams are read in fewer lanes, to give about this many updates.
 UPDATES = 100
+#: States whose odds are computed together when texts are scored.
+BLOCK = 8192
 
 
 def shapes() -> dict[str, tuple[int, ...]]:
-    return {"read": (CLASSES, 2 * HIDDEN), "turn": (HIDDEN, 2 * HIDDEN), "write": (HIDDEN, CLASSES), "bias": (CLASSES,)}
+    return {
+        "read": (INPUTS, 2 * HIDDEN),
+        "turn": (HIDDEN, 2 * HIDDEN),
+        "write": (HIDDEN, CLASSES),
+        "bias": (CLASSES,),
+        "word_write": (GROUPS, HIDDEN, GROUP),
+        "word_bias": (GROUPS, GROUP),
+    }
+
+
+def softmax(odds: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The natural log-probability of each row's wanted column, and all probabilities, which take the place of ``odds``."""
+    odds -= odds.max(axis=1, keepdims=True)
+    picked = odds[np.arange(len(wanted)), wanted]
+    total = np.exp(odds, out=odds).sum(axis=1)
+    odds /= total[:, None]
+    return picked - np.log(total), odds
 
 
 class Network:
@@ -58,7 +84,7 @@ class Network:
     def __init__(self, weights: np.ndarray | None = None):
         if weights is None:
             rng = np.random.default_rng(7)
-            weights = np.concatenate([rng.normal(0, 0.1 * (k != "bias"), math.prod(s)) for k, s in shapes().items()])
+            weights = np.concatenate([rng.normal(0, 0.1 * ("bias" not in k), math.prod(s)) for k, s in shapes().items()])
         self.flat = np.array(weights, np.float32)
         self.parts = self.views(self.flat)
 
@@ -73,14 +99,35 @@ class Network:
         fresh = np.tanh(drive[:, HIDDEN:])
         return state + gate * (fresh - state), gate, fresh
 
-    def log_classes(self, states: np.ndarray) -> np.ndarray:
-        """Natural log-probabilities of all classes for each state."""
-        x = states @ self.parts["write"] + self.parts["bias"]
-        x -= x.max(axis=1, keepdims=True)
-        return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    def log_odds(self, states: np.ndarray, wanted: np.ndarray, slope: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The natural log-probability of each wanted token after its state; of an ending's class for words outside the vocabulary.
+
+        With ``slope``, sets in it the gradient of the mean loss by the output
+        weights, and returns second the gradient by the states."""
+        classes = np.where(wanted < VOCABULARY, wanted // GROUP, wanted - VOCABULARY + GROUPS)
+        back = np.zeros_like(states)
+
+        def layer(at: np.ndarray | slice, chosen: np.ndarray, write: str, bias: str, n: int | slice) -> np.ndarray:
+            own = states[at]
+            logs, error = softmax(own @ self.parts[write][n] + self.parts[bias][n], chosen)
+            if slope is not None:
+                error[np.arange(len(chosen)), chosen] -= 1
+                error /= len(wanted)
+                slope[write][n] = own.T @ error
+                slope[bias][n] = error.sum(axis=0)
+                back[at] += error @ self.parts[write][n].T
+            return logs
+
+        logs = layer(slice(None), classes, "write", "bias", slice(None))
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(GROUPS + 1))
+        for n in np.flatnonzero(np.diff(ends)):
+            at = order[ends[n] : ends[n + 1]]
+            logs[at] += layer(at, wanted[at] % GROUP, "word_write", "word_bias", n)
+        return logs, back
 
     def train(self, stream: np.ndarray, end: int, rate: float = 0.01) -> None:
-        """One pass over a stream of token classes, cut into lanes that are read side by side."""
+        """One pass over a stream of tokens, cut into lanes that are read side by side."""
         lanes = min(LANES, len(stream) // (UPDATES * STEPS) + 1)
         length = (len(stream) - 1) // lanes
         lane = np.arange(lanes) * length
@@ -95,66 +142,74 @@ class Network:
                 trace.append((token, before, gate, fresh, state))
             states = np.concatenate([x[4] for x in trace])
             wanted = np.concatenate([stream[lane + start + i + 1] for i in range(len(trace))])
-            error = np.exp(self.log_classes(states))
-            error[np.arange(len(wanted)), wanted] -= 1
-            error /= len(wanted)
             slope = np.zeros_like(self.flat)
             parts = self.views(slope)
-            parts["write"][:] = states.T @ error
-            parts["bias"][:] = error.sum(axis=0)
-            back = (error @ self.parts["write"].T).reshape(len(trace), lanes, HIDDEN)
+            back = self.log_odds(states, wanted, parts)[1].reshape(len(trace), lanes, HIDDEN)
             carried = np.zeros_like(state)
+            drives = np.empty((len(trace), lanes, 2 * HIDDEN), np.float32)
             for i in reversed(range(len(trace))):
                 token, before, gate, fresh, _ = trace[i]
                 carried = carried + back[i]
-                drive = np.hstack([carried * (fresh - before) * gate * (1 - gate), carried * gate * (1 - fresh**2)])
+                drive = drives[i] = np.hstack([carried * (fresh - before) * gate * (1 - gate), carried * gate * (1 - fresh**2)])
                 parts["turn"] += before.T @ drive
-                np.add.at(parts["read"], token, drive)
                 carried = (carried * (1 - gate) + drive @ self.parts["turn"].T) * (token != end)[:, None]
-            first = 0.9 * first + 0.1 * slope
-            second = 0.99 * second + 0.01 * slope**2
-            self.flat -= rate * first / (1 - 0.9**update) / (np.sqrt(second / (1 - 0.99**update)) + 1e-8)
+            read = np.concatenate([x[0] for x in trace])
+            order = np.argsort(read, kind="stable")
+            found, starts = np.unique(read[order], return_index=True)
+            parts["read"][found] = np.add.reduceat(drives.reshape(len(read), -1)[order], starts)
+            first += 0.1 * (slope - first)
+            slope *= slope
+            second += 0.01 * (slope - second)
+            self.flat -= rate / (1 - 0.9**update) * first / (np.sqrt(second / (1 - 0.99**update)) + 1e-8)
 
     def score(self, texts: list[np.ndarray], end: int) -> np.ndarray:
-        """The natural log-probability of each text's classes. Texts are read side by side, longest first, to their ends."""
+        """The natural log-probability of each text's tokens. Texts are read side by side, longest first, to their ends."""
         order = np.argsort([-len(t) for t in texts], kind="stable")
         sizes = np.array([len(texts[i]) for i in order])
         total = np.zeros(len(texts))
         state, token = np.zeros((len(texts), HIDDEN), np.float32), np.full(len(texts), end)
         starts = np.append(0, np.cumsum(sizes))[:-1]
         stream = np.concatenate([texts[i] for i in order]) if texts else np.zeros(0, np.int64)
-        for t in range(int(sizes.max(initial=0))):
+        steps, block, waiting = int(sizes.max(initial=0)), [], 0
+        for t in range(steps):
             live = int(np.searchsorted(-sizes, -t))  # texts longer than t
-            state, _, _ = self.renew(state[:live], token[:live])
+            state, _, _ = self.renew(state[:live] * (token[:live] != end)[:, None], token[:live])
             token = stream[starts[:live] + t]
-            odds = state @ self.parts["write"] + self.parts["bias"]
-            odds -= odds.max(axis=1, keepdims=True)
-            picked = odds[np.arange(live), token]
-            total[:live] += picked - np.log(np.exp(odds, out=odds).sum(axis=1))
+            block.append((state, token))
+            waiting += live
+            if waiting >= BLOCK or t == steps - 1:
+                logs, _ = self.log_odds(*(np.concatenate(x) for x in zip(*block)))
+                for part in np.split(logs, np.cumsum([len(x) for _, x in block])[:-1]):
+                    total[: len(part)] += part
+                block, waiting = [], 0
         out = np.empty(len(texts))
         out[order] = total
         return out
 
 
 class Vocabulary:
-    """Classes of words, and the counts of the frequent ones."""
+    """Numbers of words as the network reads them, and the counts of the frequent ones. The end of a text comes first."""
 
     def __init__(self, frequent: list[tuple[bytes, int]]):
         self.counts = dict(frequent)
-        self.own = {w: i for i, (w, _) in enumerate(frequent[:OWN_CLASS])}
-        self.end = self.class_of(END)
+        self.own = {w: i for i, (w, _) in enumerate(frequent[:VOCABULARY])}
+        self.end = self.own.get(END, 0)
 
-    def class_of(self, word: bytes) -> int:
+    def number(self, word: bytes) -> int:
         own = self.own.get(word)
-        return OWN_CLASS + zlib.crc32(word[-2:]) % ENDINGS if own is None else own
+        return VOCABULARY + ending(word) if own is None else own
 
-    def classes(self, words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-        """Classes of the words and of the end. ``known`` keeps them for one batch of texts."""
+    def numbers(self, words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
+        """Numbers of the words and of the end. ``known`` keeps them for one batch of texts."""
         for w in set(words).difference(known):
-            known[w] = self.class_of(w)
+            known[w] = self.number(w)
         return np.fromiter(map(known.__getitem__, [*words, END]), np.int64, len(words) + 1)
 
 
+def ending(word: bytes) -> int:
+    return zlib.crc32(word[-2:]) % ENDINGS
+
+
 def tokens(text: bytes) -> list[bytes]:
     return text.lower().split()
 
@@ -169,26 +224,38 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": pa.array(list(counts), pa.binary()), "count": pa.array(list(counts.values()), pa.int64())})
 
 
-def train_network(texts: DataFrame, words: Vocabulary, shares: np.ndarray) -> Network:
-    """Starts from the ``shares`` of the classes in the corpus and returns the average of the networks that the tasks have trained on their texts, weighted by tokens."""
+def first_network(words: Vocabulary, tokens: np.ndarray) -> Network:
+    """A network that gives each word about its share of the corpus. ``tokens`` counts those outside the vocabulary by ending."""
+    network, nothing = Network(), 1e-13
+    counts = np.zeros(VOCABULARY)
+    counts[: len(words.own)] = [words.counts[w] for w in words.own]
+    counts = counts.reshape(GROUPS, GROUP)
+    network.parts["word_bias"][:] = np.log(np.maximum(counts, nothing))
+    network.parts["bias"][:] = np.log(np.append(np.maximum(counts.sum(axis=1), nothing), tokens + 1))
+    return network
 
-    begin = Network()
-    begin.parts["bias"][:] = np.log(np.maximum(shares, 1e-9))
+
+def train_network(texts: DataFrame, words: Vocabulary, begin: Network) -> Network:
+    """The average of the networks that the tasks have trained on their texts from ``begin``, weighted by tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = Network(begin.flat), 0
         for batch in batches:
             known = {END: words.end}
-            stream = np.concatenate([[words.end], *(words.classes(tokens(t.as_py()), known) for t in batch["text"])])
+            stream = np.concatenate([[words.end], *(words.numbers(tokens(t.as_py()), known) for t in batch["text"])])
             network.train(stream, words.end)
             seen += len(stream)
         if seen:
-            weighted = network.flat.astype(float) * seen
-            yield pa.record_batch({"at": np.arange(len(weighted), dtype=np.int32), "value": weighted, "seen": np.full(len(weighted), seen, np.int64)})
+            yield pa.record_batch({"weights": pa.array([network.flat.tobytes()], pa.binary()), "seen": pa.array([seen], pa.int64())})
+
+    def average(a: tuple[np.ndarray | None, int], b: tuple[np.ndarray | None, int]) -> tuple[np.ndarray | None, int]:
+        if not a[1] or not b[1]:
+            return a if a[1] else b
+        return a[0] + (b[0] - a[0]) * np.float32(b[1] / (a[1] + b[1])), a[1] + b[1]
 
-    trained = texts.mapInArrow(train, "at int, value double, seen long")
-    weights = trained.groupBy("at").agg((F.sum("value") / F.sum("seen")).alias("value")).toArrow().sort_by("at")["value"].to_numpy()
-    return Network(weights) if len(weights) else begin
+    trained = texts.mapInArrow(train, "weights binary, seen long").rdd.map(lambda r: (np.frombuffer(r.weights, np.float32), r.seen))
+    weights, seen = trained.treeAggregate((None, 0), average, average, depth=3)
+    return Network(weights) if seen else begin
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -204,36 +271,40 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), whole_text(text_col).cast("binary").alias("text"))
     training = rows.filter("not held_out")
     counts = saved(training.select("text").mapInArrow(count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count")))
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
+    top = counts.orderBy(F.col("word") != END, F.desc("count"), "word").limit(FREQUENT).collect()
     words = Vocabulary([(bytes(r.word), r["count"]) for r in top])
 
-    own = [F.when(F.col("word") == F.lit(word), n) for word, n in words.own.items()]
-    ending = F.crc32(F.substring("word", -2, 2)) % ENDINGS + OWN_CLASS
-    in_class = F.coalesce(*own, ending).cast("int").alias("class")
-    sums = counts.groupBy(in_class).agg(F.sum("count").alias("tokens"), F.count(F.lit(1)).alias("words")).collect()
+    by_ending = (F.crc32(F.substring("word", -2, 2)) % ENDINGS).cast("int").alias("ending")
+    sums = counts.groupBy(by_ending).agg(F.sum("count").alias("tokens"), F.count(F.lit(1)).alias("words")).collect()
     all_tokens, all_words = sum(r.tokens for r in sums), sum(r.words for r in sums)
-    spread, shares = np.zeros(CLASSES), np.zeros(CLASSES)
+    # Tokens and words of each ending, without the vocabulary.
+    others = np.zeros((ENDINGS, 2), np.int64)
     for r in sums:
-        shares[r["class"]] = r.tokens / all_tokens
-        spread[r["class"]] = math.log10(r.tokens + r.words + 1)
-    network = train_network(training.select("text"), words, shares)
+        others[r.ending] = r.tokens, r.words
+    for word in words.own:
+        others[ending(word)] -= words.counts[word], 1
+    # What the network's probability of a number holds beside count + 1 of the word.
+    spread = np.zeros(INPUTS)
+    spread[: len(words.own)] = [math.log10(words.counts[w] + 1) for w in words.own]
+    spread[VOCABULARY:] = np.log10(others.sum(axis=1) + 1)
+    network = train_network(training.select("text"), words, first_network(words, others[:, 0]))
     shared = docs.sparkSession.sparkContext.broadcast((words, network.flat, spread))
 
     @F.arrow_udf("struct<n_tokens: long, n_known: long, logs: double, network: double, rare: array<binary>>")
     def read(texts: pa.Array) -> pa.Array:
         words, weights, spread = shared.value
         known, logs = {END: words.end}, {w: math.log10(c + 1) for w, c in words.counts.items()}
-        sizes, found, sums, rare, classes = [], [], [], [], []
+        sizes, found, sums, rare, numbers = [], [], [], [], []
         for text in texts:
             text = tokens(text.as_py())
-            classes.append(words.classes(text, known))
+            numbers.append(words.numbers(text, known))
             text.append(END)
             values = list(map(logs.get, text))
             rare.append([w for w, value in zip(text, values) if value is None])
             sizes.append(len(text))
             found.append(len(text) - len(rare[-1]))
             sums.append(sum(filter(None, values)))
-        scores = Network(weights).score(classes, words.end) / math.log(10) - [spread[c].sum() for c in classes]
+        scores = Network(weights).score(numbers, words.end) / math.log(10) - [spread[n].sum() for n in numbers]
         columns = [pa.array(sizes, pa.int64()), pa.array(found, pa.int64()), pa.array(sums, pa.float64()), pa.array(scores, pa.float64()), pa.array(rare, pa.list_(pa.binary()))]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "logs", "network", "rare"])
 

@@ -44,12 +44,37 @@ def test_empty_table(spark):
 def test_network_probabilities_and_gradient():
     rng = np.random.default_rng(0)
     network, end = lm.Network(), 5
-    texts = [rng.integers(0, lm.CLASSES, n) for n in (3, 1, 40, 7)]
+    texts = [rng.integers(0, lm.INPUTS, n) for n in (3, 1, 40, 7)]
     together = network.score(texts, end)
     assert np.allclose(together, [network.score([t], end)[0] for t in texts], rtol=1e-4)
-    assert np.allclose(np.exp(network.log_classes(rng.normal(size=(4, lm.HIDDEN)))).sum(axis=1), 1)
+    for state in rng.normal(size=(4, lm.HIDDEN)):
+        assert np.isclose(np.exp(network.log_odds(np.tile(state, (lm.INPUTS, 1)), np.arange(lm.INPUTS))[0]).sum(), 1)
     pattern = np.array([end, 1, 2, 3] * 600)
     before = network.score([pattern[1:]], end)[0]
     for _ in range(3):
         network.train(pattern, end)
     assert network.score([pattern[1:]], end)[0] > before / 10
+
+
+def test_gradient_of_the_output():
+    rng = np.random.default_rng(3)
+    network, states = lm.Network(), rng.normal(size=(6, lm.HIDDEN))
+    wanted = np.array([0, 1, 70, 70, lm.VOCABULARY - 1, lm.VOCABULARY + 3])
+    network.parts = {k: v.astype(float) for k, v in network.parts.items()}
+    slope = {k: np.zeros_like(v) for k, v in network.parts.items()}
+    _, back = network.log_odds(states, wanted, slope)
+    loss = lambda: -network.log_odds(states, wanted)[0].mean()
+    for values, wants, at in [(states, back, (2, 5)), (network.parts["word_write"], slope["word_write"], (1, 4, 6)), (network.parts["write"], slope["write"], (3, 1))]:
+        before, step = loss(), 1e-6
+        values[at] += step
+        assert np.isclose((loss() - before) / step, wants[at], atol=1e-5)
+        values[at] -= step
+
+
+def test_order_of_words_of_one_class_counts(spark):
+    """After "red" comes "fox", after "blue" comes "jay"; all are equally frequent."""
+    rng = random.Random(4)
+    pairs = lambda n: " ".join(rng.choice(["red fox", "blue jay"]) for _ in range(n))
+    docs = [(i, pairs(60)) for i in range(400)] + [(None, "red fox blue jay"), (None, "red jay blue fox")]
+    scores = [r.score for r in lm.score_documents(spark.createDataFrame(docs, "doc_id long, text string")).filter("doc_id is null").orderBy("score").collect()]
+    assert scores[1] > scores[0] + 1
