@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm import byte_bpe, decontamination, exact_dedup, simhash, toxicity
+from keyflow.llm.graph import saved, written
 from keyflow.llm.text import read_table
 from keyflow.session import fresh_dir
 
@@ -22,19 +23,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return docs.filter(toxicity.toxicity("text", model) < 0.5)
 
 
-def drop_by_id(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Keeps documents whose ``doc_id`` is not among ``dropped``. Documents without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with ``row_key``, different in each row, and ``place``, by which the survivor of a group is chosen:
+    the smallest ``doc_id``, null last, then the smallest key. They are written, so that keys stay when a task is repeated."""
+    keyed = written(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    return keyed.withColumn("place", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+
+
+def drop_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Keeps the rows whose ``row_key`` is not among ``dropped``, without the columns of ``with_row_keys``."""
+    return rows.join(dropped.select("row_key"), "row_key", "left_anti").drop("row_key", "place")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
-    return drop_by_id(docs, exact_dedup.exact_duplicates(docs).filter("not kept"))
+    """Keeps one row of each group of equal texts."""
+    rows = with_row_keys(docs)
+    return drop_rows(rows, exact_dedup.exact_duplicates(rows, id_col="place").filter("not kept").select("place.row_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document with the smallest id of each component of near duplicates."""
-    return drop_by_id(docs, simhash.near_duplicates(docs, shingle=3, distance=3).filter("doc_id <> component_id"))
+    """Keeps the row with the smallest id of each component of near duplicates."""
+    rows = with_row_keys(docs)
+    groups = simhash.near_duplicates(rows, shingle=3, distance=3, id_col="row_key").select("row_key", "component_id")
+    # Most components are one row, named by its own key. Only the others need their documents' ids.
+    joined = groups.filter("row_key <> component_id")
+    members = joined.union(joined.select(F.col("component_id").alias("row_key"), "component_id").distinct())
+    members = saved(rows.select("row_key", "place").join(members, "row_key"))
+    survivors = members.groupBy("component_id").agg(F.min("place")["row_key"].alias("row_key"))
+    return drop_rows(rows, members.join(survivors, "row_key", "left_anti"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

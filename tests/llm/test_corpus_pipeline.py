@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 CALM = [f"{a}{b}" for a in ("river", "stone", "lamp", "bread", "cloud") for b in ("", "s", "side", "way", "man", "like")]
@@ -28,3 +30,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     gone = {i for i in range(300) if i % 3 == 0} | {1, 303}
     assert set(docs) - set(got) - {302} == gone
     assert all(r.round_trip and r.n_tokens > 0 for r in got.values())
+
+
+def test_duplicate_stages_keep_one_row_of_each_group(spark):
+    """Ids that repeat with another text, rows that repeat whole, and rows without an id."""
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(rng.choices(CALM, k=80)) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        got = stage(spark, docs.orderBy(F.desc("doc_id")), "")
+        assert got.columns == docs.columns
+        assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (None, d)], key=str)
