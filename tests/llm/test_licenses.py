@@ -36,5 +36,15 @@ def test_own_notices_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "all rights of this sheet are reserved here", "x")], SCHEMA)
     assert [r.license for r in find_licenses(docs, [("own", "rights of this sheet are reserved")]).collect()] == ["own"]
     assert find_licenses(docs.limit(0)).count() == 0
+    assert [(r.license, r.word_at) for r in find_licenses(docs, [("short", "this sheet")]).collect()] == [("short", 3)]
     with pytest.raises(ValueError):
-        find_licenses(docs, [("short", "too short")])
+        find_licenses(docs, [("empty", "...")])
+
+
+def test_related_licences_and_short_notices(spark):
+    terms = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    texts = [terms.format(x) for x in ("", "Lesser ", "Affero ")] + ["Copyright 2020 A. All rights reserved.", "All rights are reserved", "All rights reserved. " + NOTICES[0][1]]
+    got = find_licenses(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [
+        (0, "GPL"), (1, "LGPL"), (2, "AGPL"), (3, "All rights reserved"), (5, "All rights reserved"), (5, "Apache-2.0")
+    ]
