@@ -32,6 +32,26 @@ def test_short_and_broken_pages():
     assert main_text("<" * 50_000 + "<article>'\"" + "<p a=\"" * 5_000) == "'\""
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "form action='/'"])
+@pytest.mark.parametrize("container", ["article", "main", "div"])
+def test_wrapper_around_the_page(wrapper, container):
+    story = "The river rose over the stones and carried the lamps away. " * 12
+    page = f"<{wrapper}><nav>Home</nav><{container}><p>{story}</p></{container}><div class='sidebar'>Most read</div></{wrapper.split()[0]}>"
+    assert main_text(page) == story.strip()
+
+
+def test_missing_end_tags():
+    assert main_text("<article><p class='share'>Share this<p>One.</p><p>Two.</p></article>") == "One.\nTwo."
+    assert main_text("<article><ul><li class='promo'>Buy<ul><li>now</ul><li>One.<li>Two.</ul><p>Three.</article>") == "One.\nTwo.\nThree."
+    assert main_text("<article><ul><li class='promo'>Buy</ul><p>One.</article>") == "One."
+
+
+def test_all_parts_of_the_article():
+    assert main_text("<main><h1>Title</h1><p>Lead</p><article><p>A long first part.</p></article><article>Second</article></main><p>Else") == "Title\nLead\nA long first part.\nSecond"
+    comments = "<div id='comments'><article class='comment'>" + "I liked it. " * 30 + "</article></div>"
+    assert main_text("<article>Story</article>" + comments) == "Story"
+
+
 def test_table(spark):
     rows = [(1, "u", "<p>one</p>", 5), (1, "u", "<p>one</p>", 5), (None, None, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
