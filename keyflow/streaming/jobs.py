@@ -23,10 +23,8 @@ partition, and splitting those files across triggers would hand a key later
 records before earlier ones.
 
 Stateful steps use ``applyInPandasWithState`` with the functions in
-:mod:`keyflow.streaming.state`. Spark allows one such step per query, so a
-pipeline that needs two (the colour changelog) stages its intermediate
-records in a durable log read by the next query, as the log store's
-intermediate topics do.
+:mod:`keyflow.streaming.state`. The colour changelog stages the deltas of such
+a step in a durable log, and the next query counts them batch by batch.
 """
 
 from __future__ import annotations
@@ -38,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions import fold_case, format_instant_millis, split_words
-from keyflow.operators import latest_by_key
+from keyflow.operators import latest_by_key, running_by_key
 from keyflow.plans.bank import balance_json, decode_transactions
 from keyflow.plans.colors import parse_votes
 from keyflow.sources import LOG_SCHEMA, BatchDirectorySink, read_batch_directory, read_log_stream
@@ -335,15 +333,40 @@ def start_color_changelog(
     spark: SparkSession, deltas_dir: str, out_dir: str, checkpoint_dir: str,
     *, trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Apply staged deltas per colour in ``(seq, step)`` order and append the
-    count after every one, zeros included."""
+    """Apply staged deltas per colour in ``(seq, step)`` order and write the
+    count after every one, zeros included.
+
+    There are few colours, so each batch is counted in ranges of ``seq``
+    rather than one group per colour. The totals after each batch are kept
+    beside the checkpoint, and the next batch starts from them; a retried
+    batch reads the same totals again. Deltas at or before the last one
+    counted are copies and are ignored."""
+    totals_dir = f"{checkpoint_dir}/totals"
+    place = F.struct("seq", "step")
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        before = batch.sparkSession.createDataFrame([], st.COUNT_TOTALS)
+        if batch_id:
+            before = batch.sparkSession.read.schema(_schema(st.COUNT_TOTALS)).parquet(f"{totals_dir}/batch={batch_id - 1}")
+        carried = F.broadcast(before.select("color", "total", F.struct("seq", "step").alias("last")))
+        new = (
+            batch.select("seq", "step", "color", "delta")
+            .dropDuplicates(["seq", "step", "color"])
+            .join(carried, "color", "left")
+            .where(F.col("last").isNull() | (place > F.col("last")))
+            .drop("last")
+        )
+        counted = running_by_key(new, "color", ["seq", "step"], {"added": ("sum", "delta")})
+        count = (F.coalesce("total", F.lit(0)) + F.col("added")).alias("count")
+        BatchDirectorySink(out_dir)(counted.select("seq", "step", "color", count), batch_id)
+        every = before.unionByName(new.select("color", F.col("delta").alias("total"), "seq", "step"))
+        after = every.groupBy("color").agg(F.sum("total").alias("total"), F.max(place).alias("last"))
+        BatchDirectorySink(totals_dir)(after.select("color", "total", "last.*"), batch_id)
+
     reader = spark.readStream.schema(_schema(st.DELTA_OUT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    counts = reader.parquet(deltas_dir).groupBy("color").applyInPandasWithState(
-        st.running_counts, st.COUNT_OUT, st.COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(counts, None, checkpoint_dir, trigger, path=out_dir)
+    return _start(reader.parquet(deltas_dir), None, checkpoint_dir, trigger, sink=count_batch)
 
 
 # --- Enrichment -----------------------------------------------------------------

@@ -25,7 +25,7 @@ DELTA_OUT = "seq long, step int, user string, color string, delta long"
 CHOICE_STATE = "color string, last_seq long"
 
 COUNT_OUT = "seq long, step int, color string, count long"
-COUNT_STATE = "count long, last_seq long, last_step int"
+COUNT_TOTALS = "color string, total long, seq long, step int"
 
 ENRICH_OUT = "sink string, seq long, key string, value string"
 ENRICH_STATE = "seq long, value string, known boolean, bought long"
@@ -93,24 +93,6 @@ def choice_deltas(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[p
     yield out.astype({"step": "int32", "delta": "int64"})
 
 
-def running_counts(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply a colour's deltas in ``(seq, step)`` order and emit the count
-    after each one."""
-    count, last_seq, last_step = state.get if state.exists else (0, None, None)
-    pdf = _rows(pdfs, ["seq", "step"])
-    if last_seq is not None:
-        newer = (pdf["seq"] > last_seq) | ((pdf["seq"] == last_seq) & (pdf["step"] > last_step))
-        pdf = pdf[newer]
-    if pdf.empty:
-        return
-    counts = count + pdf["delta"].to_numpy(dtype="int64").cumsum()
-    out = pd.DataFrame(
-        {"seq": pdf["seq"].to_numpy(dtype="int64"), "step": pdf["step"].to_numpy(dtype="int32"), "color": key[0], "count": counts}
-    )
-    state.update((int(counts[-1]), int(out["seq"].iloc[-1]), int(out["step"].iloc[-1])))
-    yield out
-
-
 def enrich_in_order(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Walk a user's profile changes and purchases in ``seq`` order. Profile
     records move the state forward (stale ones are ignored), and so do

@@ -124,6 +124,17 @@ def test_colour_streams_equal_batch(spark, run):
     assert sorted_rows(changelog.collect()) == sorted_rows(colors.tally_changelog(chosen).collect())
 
 
+def test_colour_changelog_counts_without_a_group_per_colour(spark, run):
+    """No operator gathers a colour's deltas, counts carry over batches, and repeated deltas count once."""
+    for rows in ([(1, 0, "a", "red", 1), (2, 0, "b", "red", 1)], [(2, 0, "b", "red", 1), (3, 0, "a", "red", -1), (3, 1, "a", "blue", 1)], [(4, 0, "c", "red", 1)]):
+        spark.createDataFrame(rows, "seq long, step int, user string, color string, delta long").coalesce(1).write.mode("append").parquet(f"{run}/deltas")
+        query = S.start_color_changelog(spark, f"{run}/deltas", f"{run}/log", f"{run}/ckpt")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+    written = spark.read.parquet(f"{run}/log").select("seq", "step", "color", "count")
+    assert sorted_rows(written.collect()) == [(1, 0, "red", 1), (2, 0, "red", 2), (3, 0, "red", 1), (3, 1, "blue", 1), (4, 0, "red", 2)]
+
+
 def test_enrichment_stream_equals_batch(spark, run):
     profiles, buys = log(spark, USERS), log(spark, PURCHASES)
     # Purchase 4 is delivered again after the restart.
