@@ -7,7 +7,7 @@ bytes of the token it has begun and the tokens not written yet. A token is
 written as soon as all remaining splits agree on it, a few bytes later at most.
 States are worked out when a text first reaches them and then kept, as is the
 output for whole pieces, so most text is encoded by lookups. Both stores have a
-fixed size and are emptied when full.
+fixed size, which bounds the memory of a Python worker however much it encodes.
 
 Ids are packed as little-endian unsigned 32-bit integers in one binary value
 per text: the layout of token files that trainers map into memory.
@@ -18,9 +18,8 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -34,28 +33,36 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The rank file used when no other path is given, in the folder TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+#: Transitions that are kept (about 700 bytes each with their states), and pieces whose ids are kept (about 200 bytes each).
 MAX_STATES = 200_000
-MAX_KEPT = 400_000
-#: Longer words and pieces are rare and not kept.
-MAX_KEPT_TEXT = 64
+MAX_PIECES = 160_000
+#: Longer pieces are rare and not kept.
+MAX_PIECE = 64
 DECODE_BLOCK = 1 << 16
 
 
+BYTES = [bytes((byte,)) for byte in range(256)]
+
+
 def read_ranks(data: bytes) -> dict[bytes, int]:
     """Token bytes and their ranks from the contents of a rank file."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
-class State:
-    """A set of possible splits: ``(last token, bytes begun, tokens not written)`` each."""
+class State(dict):
+    """A set of possible splits: ``(right edge of the last token, bytes begun, tokens not written)`` each.
 
-    __slots__ = ("splits", "edges", "rest")
+    Holds for each byte read so far the next state and the tokens that are certain by then."""
+
+    __slots__ = ("splits",)
 
     def __init__(self, splits: tuple):
         self.splits = splits
-        self.edges: dict[int, tuple[State, tuple[int, ...]]] = {}
-        # What remains to be written if the piece ends here: the one split that has begun no token.
-        self.rest = next((waiting for _, begun, waiting in splits if not begun), None)
+
+    @property
+    def rest(self) -> tuple[int, ...]:
+        """What remains to be written if the piece ends here: the one split that has begun no token."""
+        return next(waiting for _, begun, waiting in self.splits if not begun)
 
 
 class Transducer:
@@ -64,10 +71,26 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.begun = {token[:n] for token in ranks for n in range(1, len(token))}
+        none = len(ranks)
+        #: The beginnings of tokens, each with the token it is itself, if any, and the lowest rank of a longer token.
+        self.begun: dict[bytes, tuple[bytes, int | None, int]] = {token: (token, rank, none) for token, rank in ranks.items()}
+        for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
+            for n in range(len(token) - 1, 0, -1):
+                start, own, longer = self.begun.get(token[:n]) or (token[:n], None, none)
+                if longer < none:
+                    break
+                self.begun[start] = start, own, rank
         self.spines: dict[int, tuple[list, list] | None] = {}
-        self.start = State(((None, b"", ()),))
+        self.edges: dict[int, int | None] = {}
+        #: The right edges of tokens and their numbers. Before the first token, nothing can merge.
+        self.parts: list[tuple] = [()]
+        self.numbers: dict[tuple, int] = {(): 0}
+        self.forget()
+
+    def forget(self) -> None:
+        self.start = State(((0, b"", ()),))
         self.states = {self.start.splits: self.start}
+        self.kept = 0
 
     def halves(self, token: bytes) -> list[bytes]:
         """The two parts whose merge makes the token, found by merging its bytes: lowest rank first, then leftmost."""
@@ -80,118 +103,112 @@ class Transducer:
         return parts
 
     def spine(self, token: int) -> tuple[list, list] | None:
-        """The parts that stand at the token's left and right edge while it is merged, each with the rank of the merge
-        that uses it up. None if merging never makes the token."""
+        """The parts that stand at the token's left and right edge while it is merged, each with the ranks of the merges
+        that make it and use it up. None if merging never makes the token."""
         if token not in self.spines:
             data = self.tokens[token]
-            left, right = [], []
+            left, right, made = [], [], -1
             if len(data) > 1:
                 parts = self.halves(data)
                 ends = [self.spine(self.ranks[p]) for p in (parts[0], parts[-1])]
                 if len(parts) > 2 or None in ends:
                     self.spines[token] = None
                     return None
-                left = [*ends[0][0][:-1], (parts[0], token)]
-                right = [*ends[1][1][:-1], (parts[-1], token)]
-            self.spines[token] = [*left, (data, len(self.ranks))], [*right, (data, len(self.ranks))]
+                left, right = ([*side[:-1], (*side[-1][:2], token)] for side in (ends[0][0], ends[1][1]))
+                made = token
+            whole = (data, made, len(self.ranks))
+            self.spines[token] = [*left, whole], [*right, whole]
         return self.spines[token]
 
-    def follows(self, last: int | None, token: int) -> bool:
-        """Whether merging leaves a boundary between the two tokens. A split is right when all its neighbours fit.
-
-        Walks through the parts that meet at the boundary in the order of their merges. A merge across the boundary
-        comes before one inside the right token of the same rank, and after one inside the left token."""
-        after = self.spine(token)
-        if after is None or last is None:
-            return after is not None
-        before, after, i, j = self.spine(last)[1], after[0], 0, 0
-        while True:
-            (left, left_until), (right, right_until) = before[i], after[j]
-            across = self.ranks.get(left + right)
-            if across is not None and across < left_until and across <= right_until:
-                return False
-            if left_until == right_until == len(self.ranks):
-                return True
-            if left_until <= right_until:
-                i += 1
-            else:
-                j += 1
+    def edge(self, token: int) -> int | None:
+        """A number for how the token can merge with what follows it. Tokens that differ only in parts no merge can
+        extend share it, and so share states. None if merging never makes the token."""
+        if token not in self.edges:
+            spine = self.spine(token)
+            parts = spine and tuple(part for part in spine[1] if self.begun[part[0]][2] < part[2])
+            self.edges[token] = None if parts is None else self.numbers.setdefault(parts, len(self.numbers))
+            if len(self.numbers) > len(self.parts):
+                self.parts.append(parts)
+        return self.edges[token]
+
+    def follows(self, edge: int, token: int) -> bool:
+        """Whether merging leaves a boundary between a token with this right edge and the next token. A split is right
+        when all its neighbours fit.
+
+        A merge across the boundary needs two parts that exist at the same time. It comes before a merge of the same
+        rank inside the right token, and after one inside the left token."""
+        for left, left_made, left_until in self.parts[edge]:
+            for right, right_made, right_until in self.spines[token][0]:
+                if left_made <= right_until and right_made < left_until:
+                    across = self.ranks.get(left + right)
+                    if across is not None and across < left_until and across <= right_until:
+                        return False
+        return True
 
     def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """The state after ``byte`` and the tokens that are certain by then."""
-        splits = []
+        splits, one, none = [], BYTES[byte], len(self.ranks)
         for last, begun, waiting in state.splits:
-            begun += bytes((byte,))
-            if begun in self.begun:
+            known = self.begun.get(begun + one)
+            if known is None:
+                continue
+            begun, token, longer = known
+            if longer < none:
                 splits.append((last, begun, waiting))
-            token = self.ranks.get(begun)
-            if token is not None and self.follows(last, token):
-                splits.append((token, b"", (*waiting, token)))
-        sure = os.path.commonprefix([waiting for _, _, waiting in splits])
-        key = tuple((last, begun, waiting[len(sure) :]) for last, begun, waiting in splits)
-        if len(self.states) >= MAX_STATES:
-            self.states = {self.start.splits: self.start}
-            self.start.edges.clear()
+            if token is not None and (edge := self.edges.get(token) or self.edge(token)) is not None and self.follows(last, token):
+                splits.append((edge, b"", (*waiting, token)))
+        sure = ()
+        if splits[0][2]:
+            sure = tuple(os.path.commonprefix([waiting for _, _, waiting in splits]))
+            splits = [(last, begun, waiting[len(sure) :]) for last, begun, waiting in splits]
+        key = tuple(splits)
+        if self.kept >= MAX_STATES:
+            self.forget()
         after = self.states.get(key)
         if after is None:
             after = self.states[key] = State(key)
-        edge = state.edges[byte] = after, tuple(sure)
-        return edge
+        self.kept += 1
+        found = state[byte] = after, sure
+        return found
 
     def encode(self, piece: bytes) -> list[int]:
         state, ids = self.start, []
         for byte in piece:
-            state, sure = state.edges.get(byte) or self.step(state, byte)
+            state, sure = state.get(byte) or self.step(state, byte)
             if sure:
                 ids += sure
-        return ids + list(state.rest)
-
-
-class Kept(dict):
-    """Packed ids by text, worked out when first asked for; emptied when full."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self.encode = encode
+        ids += state.rest
+        return ids
 
-    def __missing__(self, text: str) -> bytes:
-        packed = self.encode(text)
-        if len(text) <= MAX_KEPT_TEXT:
-            if len(self) >= MAX_KEPT:
-                self.clear()
-            self[text] = packed
-        return packed
 
-
-class Encoder:
+class Encoder(dict):
     """Encodes whole texts: cuts them into pieces and runs the transducer on each.
 
-    A space after a word starts a new piece, so a text is cut at its spaces and
-    the output kept by word. That holds for all texts but those with a space
-    between two white space characters or after one at the end; these are cut
-    as a whole."""
+    Holds the packed ids of recent pieces. Once half the store is new, pieces
+    that were not used since its last half filled are dropped."""
 
     def __init__(self, ranks: dict[bytes, int]):
         import regex
 
+        super().__init__()
         self.cut = regex.compile(SPLIT_PATTERN).findall
-        self.joined_space = re.compile(r"\s (?:\s|\Z)").search
         self.transducer = Transducer(ranks)
-        self.pieces = Kept(self.encode_piece)
-        self.words = Kept(lambda word: self.encode_pieces(" " + word))
-
-    def encode_piece(self, piece: str) -> bytes:
-        ids = self.transducer.encode(piece.encode())
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode_pieces(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.cut(text)))
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = self.older.get(piece)
+        if packed is None:
+            ids = self.transducer.encode(piece.encode())
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= MAX_PIECE:
+            if 2 * len(self) >= MAX_PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = packed
+        return packed
 
     def encode(self, text: str) -> bytes:
-        if self.joined_space(text):
-            return self.encode_pieces(text)
-        first, *words = text.split(" ")
-        return self.encode_pieces(first) + b"".join(map(self.words.__getitem__, words))
+        return b"".join(map(self.__getitem__, self.cut(text)))
 
 
 def stream_text(ids: memoryview, tokens: dict[int, bytes]) -> Iterator[str]:
