@@ -40,9 +40,9 @@ def test_same_ids_as_the_library(data, library):
         assert unpack(encoder.encode(text)) == library.encode_ordinary(text), text[:80]
 
 
-def test_full_stores_are_emptied(data, library, monkeypatch):
+def test_full_stores_make_room(data, library, monkeypatch):
     monkeypatch.setattr(byte_bpe, "MAX_STATES", 20)
-    monkeypatch.setattr(byte_bpe, "MAX_KEPT", 3)
+    monkeypatch.setattr(byte_bpe, "MAX_PIECES", 3)
     encoder = byte_bpe.Encoder(byte_bpe.read_ranks(data))
     text = "stores that are emptied again and again still give the same tokens " * 3
     assert unpack(encoder.encode(text)) == library.encode_ordinary(text)

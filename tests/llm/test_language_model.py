@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from keyflow.llm import language_model as lm
 
@@ -32,11 +33,37 @@ def test_counts_and_held_out_likelihood(spark):
 
 def test_network_learns_from_every_training_document(spark, monkeypatch):
     learnt, train = [], lm.train_network
-    monkeypatch.setattr(lm, "train_network", lambda texts, *rest: learnt.extend(bytes(r.text).decode() for r in texts.collect()) or train(texts, *rest))
+    monkeypatch.setattr(lm, "train_network", lambda texts, *rest: learnt.extend(r.text for r in texts.collect()) or train(texts, *rest))
     lm.score_documents(spark.createDataFrame([(i, f"text {i}") for i in range(60)], "doc_id long, text string"))
     assert sorted(learnt) == sorted(f"text {i}" for i in range(60) if zlib.crc32(str(i).encode()) % 7 != 2)
 
 
+def test_every_token_of_a_stream_is_trained_on(monkeypatch):
+    """Lanes cover the whole stream, whatever its length."""
+    for size in (2, 3, 500, 6143, 20_001):
+        wanted, network = set(), lm.Network()
+        log_odds = network.log_odds
+        monkeypatch.setattr(network, "log_odds", lambda states, wants, slope: wanted.update(wants.tolist()) or log_odds(states, wants % lm.NUMBERS, slope))
+        monkeypatch.setattr(network, "renew", lambda state, token: lm.Network.renew(network, state, token % lm.NUMBERS))
+        monkeypatch.setattr(np, "unique", lambda values, **_: (np.zeros(1, int), np.zeros(1, int)))
+        network.train(np.arange(size), -1)
+        monkeypatch.undo()
+        assert wanted == set(range(1, size))
+
+
+def test_tokens_of_a_batch():
+    words, places, sizes = lm.tokens(pa.array(["Ab  cÉ\tab ", "", " \n", "x"]))
+    assert [words[int(i)].as_py() for i in places] == ["ab", "cÉ", "ab", lm.END, lm.END, lm.END, "x", lm.END]
+    assert sizes.tolist() == [4, 1, 1, 2]
+
+
+def test_frequent_words(spark):
+    rows = [(f"w{i}", 1 + i % 50) for i in range(2000)] + [(lm.END, 3)]
+    want = [(lm.END, 3), *sorted(rows[:-1], key=lambda r: (-r[1], r[0]))]
+    for number in (1, 7, 100, 5000):
+        assert lm.most_frequent(spark.createDataFrame(rows, "word string, count long"), number) == want[:number]
+
+
 def test_empty_table(spark):
     assert lm.score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -44,11 +71,11 @@ def test_empty_table(spark):
 def test_network_probabilities_and_gradient():
     rng = np.random.default_rng(0)
     network, end = lm.Network(), 5
-    texts = [rng.integers(0, lm.INPUTS, n) for n in (3, 1, 40, 7)]
+    texts = [rng.integers(0, lm.NUMBERS, n) for n in (3, 1, 40, 7)]
     together = network.score(texts, end)
     assert np.allclose(together, [network.score([t], end)[0] for t in texts], rtol=1e-4)
     for state in rng.normal(size=(4, lm.HIDDEN)):
-        assert np.isclose(np.exp(network.log_odds(np.tile(state, (lm.INPUTS, 1)), np.arange(lm.INPUTS))[0]).sum(), 1)
+        assert np.isclose(np.exp(network.log_odds(np.tile(state, (lm.NUMBERS, 1)), np.arange(lm.NUMBERS))[0]).sum(), 1)
     pattern = np.array([end, 1, 2, 3] * 600)
     before = network.score([pattern[1:]], end)[0]
     for _ in range(3):
@@ -59,7 +86,7 @@ def test_network_probabilities_and_gradient():
 def test_gradient_of_the_output():
     rng = np.random.default_rng(3)
     network, states = lm.Network(), rng.normal(size=(6, lm.HIDDEN))
-    wanted = np.array([0, 1, 70, 70, lm.VOCABULARY - 1, lm.VOCABULARY + 3])
+    wanted = np.array([0, 1, 40, 40, lm.VOCABULARY - 1, lm.VOCABULARY + 3])
     network.parts = {k: v.astype(float) for k, v in network.parts.items()}
     slope = {k: np.zeros_like(v) for k, v in network.parts.items()}
     _, back = network.log_odds(states, wanted, slope)
