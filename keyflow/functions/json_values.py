@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 # A string holding a whole number, as the lenient readers accept it.
 WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
 
-_END_MARK = "~end"
-
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
@@ -23,10 +21,11 @@ def json_object(text: Column) -> Column:
     Invalid JSON and JSON that is not an object (an array, a bare number) are
     both null, and so is an object with anything after it: the parser stops at
     the first value, so the text is parsed as the first element of an array
-    whose second must be a mark.
+    whose second must be a hash of the text, which no text can hold in that place.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    alone = (F.try_variant_get(listed, "$[1]", "string") == _END_MARK) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(listed, "$[1]", "bigint") == mark) & F.try_variant_get(listed, "$[2]", "variant").isNull()
     return F.when(text.rlike(r"^\s*\{") & alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 

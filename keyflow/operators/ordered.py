@@ -16,11 +16,11 @@ record, a range holds at most ``span`` records however hot its key is.
    assumption about how dense ``seq`` is is needed.
 4. Join the carried values back on (key, range) and combine.
 
-The full rows are shuffled for the first window and, unless the summaries are
-small enough to broadcast, for the last join. With ``dedupe=True`` redelivered copies (identical rows) are removed first by a hash aggregate
-over all columns; both branches start from that aggregate, so its shuffle
-and everything below it (reading and decoding the log) run once and are
-reused.
+Full rows are shuffled once, by key and range. With ``dedupe=True`` redelivered
+copies (identical rows) are removed after that shuffle, where copies already lie
+together; the window and the summaries reuse it, and so does the join with the
+carried values. Only summaries are shuffled again. Rows without a key or a
+position have no place in any order and are left out.
 """
 
 from __future__ import annotations
@@ -64,21 +64,22 @@ def with_ranges(df: DataFrame, seq: str, span: int | Column = DEFAULT_SPAN, name
     return df.withColumn(name, F.floor(F.col(seq) / width).cast("bigint"))
 
 
-def _join_carried(within: DataFrame, carried: DataFrame, keys: list[str], bucket: str) -> DataFrame:
-    """Left-join the carried values back on (key, range).
+def _ranged(df: DataFrame, keys: list[str], seq: str, span: int | Column, bucket: str, dedupe: bool) -> DataFrame:
+    """The rows with their range. Copies are removed behind the shuffle by key and range, which later steps reuse.
 
-    The condition is null-safe on renamed columns: a plain equality would let
-    the optimizer infer ``key IS NOT NULL`` on the summary branch only, which
-    makes the two branches' shared input differ and run twice instead of
-    being reused.
-    """
+    The filters say what a join on these columns implies anyway. Without them the
+    optimizer would add them to one side of the join only, and the sides could not
+    share their input."""
+    placed = with_ranges(df.dropna(subset=[*keys, seq]), seq, span, bucket).where(F.col(bucket).isNotNull())
+    return placed.repartition(*keys, bucket).distinct() if dedupe else placed
+
+
+def _join_carried(within: DataFrame, carried: DataFrame, keys: list[str], bucket: str) -> DataFrame:
+    """Left-join the carried values back on (key, range), by which ``within`` is partitioned already."""
     cols = [*keys, bucket]
     tag = f"_kf_j{bucket}_"
-    renamed = carried.select(
-        *[F.col(c).alias(f"{tag}{i}") for i, c in enumerate(cols)],
-        *[F.col(c) for c in carried.columns if c not in cols],
-    )
-    cond = [F.col(c).eqNullSafe(F.col(f"{tag}{i}")) for i, c in enumerate(cols)]
+    renamed = carried.withColumnsRenamed({c: f"{tag}{i}" for i, c in enumerate(cols)})
+    cond = [F.col(c) == F.col(f"{tag}{i}") for i, c in enumerate(cols)]
     return within.join(renamed, cond, "left").drop(*[f"{tag}{i}" for i in range(len(cols))])
 
 
@@ -127,7 +128,7 @@ def running_by_key(
     """
     keys, orders = _keys(key), _orders(order)
     bucket = f"{BUCKET}{levels}"
-    base = with_ranges(df.distinct() if dedupe else df, orders[0], span, bucket)
+    base = _ranged(df, keys, orders[0], span, bucket, dedupe)
     inputs = {name: (kind, F.col(c) if isinstance(c, str) else c) for name, (kind, c) in aggs.items()}
     tag = f"_kf{levels}"
     for name, (_, col) in inputs.items():
@@ -186,7 +187,7 @@ def previous_by_key(
     keys, orders = _keys(key), _orders(order)
     bucket = f"{BUCKET}{levels}"
     tag = f"_kf{levels}"
-    base = with_ranges(df.distinct() if dedupe else df, orders[0], span, bucket).withColumn(f"{tag}_v", value)
+    base = _ranged(df, keys, orders[0], span, bucket, dedupe).withColumn(f"{tag}_v", value)
 
     w = Window.partitionBy(*keys, bucket).orderBy(*orders)
     within = base.withColumn(
@@ -224,6 +225,7 @@ def as_of_join(
     only with ``include_equal``. Several of them at one place are ordered by
     their columns from left to right, nulls first, and the last one decides.
     """
+    unkeyed = left.where(F.col(key).isNull())  # match nothing, and would all be one group
     turn = {"_left": int(include_equal), "match": int(not include_equal)}
     sides = [
         df.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(turn[name]).alias("_turn"), F.struct(*df.columns).alias(name))
@@ -231,4 +233,5 @@ def as_of_join(
     ]
     both = sides[0].unionByName(sides[1], allowMissingColumns=True)
     scanned = previous_by_key(both, "_key", ["_at", "_turn", "match"], F.col("match"), "_found", span=span)
-    return scanned.where(F.col("_left").isNotNull()).select("_left.*", F.col("_found").alias("match"))
+    found = scanned.where(F.col("_left").isNotNull()).select("_left.*", F.col("_found").alias("match"))
+    return found.unionByName(unkeyed, allowMissingColumns=True)

@@ -29,7 +29,7 @@ def order_records(orders: DataFrame) -> DataFrame:
         orders.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("partition", "position", "ts", "key", "value")
     )
     parsed = records.withColumn("order", json_object(F.col("value")))
-    return parsed.select("partition", "position", "key", "value", text_field(F.col("order"), "user").alias("buyer"), F.unix_millis("ts").alias("at"))
+    return parsed.select("partition", "position", "key", "value", text_field(F.col("order"), "user").alias("buyer"), F.unix_micros("ts").alias("at"))
 
 
 def enrich_by_buyer(orders: DataFrame, members: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def enrich_by_buyer(orders: DataFrame, members: DataFrame) -> DataFrame:
     the very time of the order counts as earlier."""
     changes = distinct_records(
         members.where(F.col("key").isNotNull()).select(
-            F.col("key").alias("buyer"), F.unix_millis("ts").alias("at"), "partition", "position", F.col("value").alias("profile")
+            F.col("key").alias("buyer"), F.unix_micros("ts").alias("at"), "partition", "position", F.col("value").alias("profile")
         )
     )
     # Members' columns after ``at`` are in the order that settles equal times.

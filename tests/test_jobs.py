@@ -156,18 +156,18 @@ def test_late_transactions_and_repeats(spark):
 
 # --- enrichment --------------------------------------------------------------------------
 
-# Made up for the test: invented people at example.com addresses.
+# Made up for the test: invented people and goods.
 USERS = [
-    (3, "mara", "First=Mara, Last=Quill, Email=mara.quill@example.com"),
-    (5, "odo", "First=Odo, Ranking=2"),
+    (3, "mara", "Mara Quill; tier gold"),
+    (5, "odo", "Odo; tier 2"),
     (6, "odo", None),
-    (8, "mara", "First=Mara, Last=Venn, Email=mara.venn@example.com"),
-    (9, "tibo", "First=Tibo, Last=Reed"),
+    (8, "mara", "Mara Venn; tier silver"),
+    (9, "tibo", "Tibo Reed"),
     (12, "tibo", None),
 ]
 PURCHASES = [
-    (1, "mara", "Garden Hose (1)"), (4, "mara", "Lantern (2)"), (7, "odo", "Wool Socks (1)"), (10, "mara", "Tea Kettle (1)"),
-    (11, "tibo", "Chess Set (2))"), (13, "tibo", "Field Guide (1)"), (15, "nell", "Umbrella (1)"), (16, None, "Gloves (1)"), (17, "mara", None),
+    (1, "mara", "hose, green"), (4, "mara", "2 x lantern"), (7, "odo", "socks, wool"), (10, "mara", "kettle]"),
+    (11, "tibo", "chess set, User Info["), (13, "tibo", "field guide"), (15, "nell", "umbrella"), (16, None, "gloves"), (17, "mara", None),
 ]
 
 
@@ -179,8 +179,8 @@ def test_enrichment_as_of_and_final(spark):
     assert final == {1: 8, 4: 8, 7: None, 10: 8, 11: None, 13: None, 15: None}
     sinks = {(r.sink, r.seq): r.value for r in users.enrichment_sinks(users.enrich_as_of(buys, profiles)).collect()}
     assert len([k for k in sinks if k[0] == "left"]) == 7 and len([k for k in sinks if k[0] == "inner"]) == 3
-    assert sinks[("inner", 11)] == "Purchase=Chess Set (2)), User Info[First=Tibo, Last=Reed]"
-    assert sinks[("left", 7)] == "Purchase=Wool Socks (1), User Info=null"
+    assert sinks[("inner", 11)] == "Purchase=chess set, User Info[, User Info[Tibo Reed]"
+    assert sinks[("left", 7)] == "Purchase=socks, wool, User Info=null"
 
 
 def test_snapshot_and_change_feed(spark):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from keyflow.plans import bank, colors, text, users
+from keyflow.sources import read_log
 
 
 def _final_plan(df) -> str:
@@ -27,6 +30,19 @@ def test_ordered_scan_reuses_the_copy_removal_shuffle(spark, sf001):
     assert "ReadSchema: struct<seq:bigint,key:string,value:string>" in plan
 
 
+def test_ordered_scan_shuffles_full_rows_once(spark, sf001):
+    """Also when nothing is small enough to broadcast. Summaries do not hold the time of a transaction."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df = bank.running_balances(bank.valid_transactions(read_log(spark, sf001, "bank_transactions"), distinct=False))
+        plan = df._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = {section for section in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", section.strip())}
+    full = {re.sub(r"#\d+L?|\(\d+\)|plan_id=\d+", "", section) for section in exchanges if " now_ms#" in section.split("Arguments")[0]}
+    assert len(full) == 1 and len(exchanges) > 1, plan
+
+
 def test_latest_per_key_aggregates_before_the_shuffle(spark, sf001):
     plan = _plan(users.user_snapshot(spark, sf001))
     assert "partial_max" in plan

@@ -99,8 +99,8 @@ def test_balance_stream_exactly_once_with_retry(spark, run):
 
 def test_user_snapshot_stream_ignores_stale_records(spark, run):
     profiles = log(spark, USERS + [(13, "alice", "First=Al")])
-    # Later records arrive first: 9 (a delete) before 7, and 13 before 10 and 11.
-    first, second = [[1, 9], [13, 4]], [[7, 10], [11]]
+    # Later records arrive first: 6 and 12 (deletes) before 5 and 9, and 8 before 3.
+    first, second = [[6, 8], [12, 13]], [[5, 3], [9]]
     replay(spark, profiles, f"{run}/src", first, second,
            lambda s: S.start_user_snapshot(spark, s, f"{run}/out", f"{run}/ckpt").awaitTermination())
     assert sorted_rows(S.live_users(spark, f"{run}/out").collect()) == sorted_rows(
