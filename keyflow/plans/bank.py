@@ -354,6 +354,45 @@ def daily_statements(transactions: DataFrame) -> DataFrame:
     )
 
 
+DAY_MS = 86_400_000
+
+
+def sessions(transactions: DataFrame, gap_ms: int = 30 * 60_000) -> DataFrame:
+    """Bursts of activity by the time transactions carry: ``key, start_ms, end_ms, transactions, amount``.
+
+    A record ``gap_ms`` or more after the one before it starts a new session. Busy
+    accounts are scanned day by day in parallel, late records in their place."""
+    order = ["now_ms", "seq"]
+    rows = running_by_key(transactions, "key", order, {"_before": ("max", "now_ms")}, inclusive=False, dedupe=True, span=DAY_MS)
+    opens = F.col("_before").isNull() | (F.col("now_ms") - F.col("_before") >= gap_ms)
+    rows = rows.withColumn("_opens", F.when(opens, F.col("now_ms")))
+    rows = running_by_key(rows, "key", order, {"start_ms": ("max", "_opens")}, span=DAY_MS)
+    return rows.groupBy("key", "start_ms").agg(
+        F.max("now_ms").alias("end_ms"), F.count(F.lit(1)).alias("transactions"), F.sum("amount").cast("bigint").alias("amount")
+    )
+
+
+def changed_balances(transactions: DataFrame, position: Column) -> DataFrame:
+    """Accounts with transactions after log position ``position``, with their balance then and now:
+    ``key, old_count, old_balance, old_time, count, balance, time``. The old columns are null for new accounts.
+
+    One aggregate gives both states, so the log is read once."""
+    old = F.col("seq") <= position
+    both = transactions.groupBy("key").agg(
+        F.count_if(old).alias("_n"), F.sum(F.when(old, F.col("amount"))).cast("bigint").alias("old_balance"), F.max(F.when(old, F.col("now_ms"))).alias("_old_ms"),
+        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("bigint").alias("balance"), F.max("now_ms").alias("_ms"),
+    )
+    old_time = F.when(F.col("_n") > 0, _time(F.col("_old_ms")))
+    return both.where(F.col("count") > F.col("_n")).select(
+        "key", F.when(F.col("_n") > 0, F.col("_n")).alias("old_count"), "old_balance", old_time.alias("old_time"), "count", "balance", _time(F.col("_ms")).alias("time")
+    )
+
+
+def updated_copy(copy: DataFrame, changes: DataFrame) -> DataFrame:
+    """A downstream copy of the balances (``key, count, balance, time``) with the changed accounts replaced or added."""
+    return copy.join(changes, "key", "left_anti").unionByName(changes.select(*copy.columns))
+
+
 # --- Publishing ---------------------------------------------------------------
 
 
@@ -476,6 +515,18 @@ def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_records(valid_transactions(log, distinct=False))
 
 
+def account_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 30 * 60_000) -> DataFrame:
+    """Each account's bursts of activity, by the time the money moved."""
+    return sessions(valid_transactions(_log(spark, tables_dir), distinct=False), gap_ms)
+
+
+def balance_changes_since(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
+    """Accounts whose balance changed since log position ``position`` (default: a 28th of the log before its end)."""
+    log = _log(spark, tables_dir)
+    recent = log.agg(F.expr("max(seq) - (max(seq) - min(seq)) div 28")).scalar()
+    return changed_balances(transactions_decoded(spark, tables_dir), F.lit(position) if position is not None else recent)
+
+
 def top_balances(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` accounts with the largest balances."""
     return ranked_balances(account_balances(spark, tables_dir), k)
@@ -667,3 +718,21 @@ sums AS (SELECT *, sum(amount) OVER (PARTITION BY key ORDER BY day) AS closing F
 SELECT key, day, transactions::BIGINT AS transactions, amount::BIGINT AS amount,
        (closing - amount)::BIGINT AS opening_balance, closing::BIGINT AS closing_balance FROM sums
 """
+
+ACCOUNT_SESSIONS_SQL = _VALID + """
+, b AS (SELECT *, lag(now_ms) OVER (PARTITION BY key ORDER BY now_ms, seq) AS before FROM v),
+n AS (SELECT *, sum(CASE WHEN before IS NULL OR now_ms - before >= 1800000 THEN 1 ELSE 0 END)
+             OVER (PARTITION BY key ORDER BY now_ms, seq ROWS UNBOUNDED PRECEDING) AS session FROM b)
+SELECT key, min(now_ms) AS start_ms, max(now_ms) AS end_ms, count(*)::BIGINT AS transactions, sum(amount)::BIGINT AS amount
+FROM n GROUP BY key, session
+"""
+
+BALANCE_CHANGES_SINCE_SQL = (
+    DECODED_TRANSACTIONS_SQL
+    + """, s AS (SELECT max(seq) - (max(seq) - min(seq)) // 28 AS s FROM bank_transactions),
+v AS (SELECT c.*, seq <= s.s AS old FROM c, s WHERE reason IS NULL)
+SELECT key, nullif(count(*) FILTER (old), 0)::BIGINT AS old_count, (sum(amount) FILTER (old))::BIGINT AS old_balance, """
+    + f"CASE WHEN count(*) FILTER (old) > 0 THEN {_format_ms_sql('greatest(max(now_ms) FILTER (old), 0)')} END AS old_time, "
+    + f"count(*)::BIGINT AS count, sum(amount)::BIGINT AS balance, {_format_ms_sql('greatest(max(now_ms), 0)')} AS time "
+    + "FROM v GROUP BY key HAVING count(*) FILTER (NOT old) > 0"
+)

@@ -21,13 +21,13 @@ ORDER_LOG = "shop_orders"
 MEMBER_LOG = "shop_members"
 
 
-def order_records(orders: DataFrame) -> DataFrame:
+def order_records(orders: DataFrame, *, distinct: bool = True) -> DataFrame:
     """Orders with a key and a value: ``partition, position, key, value, buyer, at``.
 
-    ``buyer`` is the text field ``user`` of the order, null if there is none."""
-    records = distinct_records(
-        orders.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("partition", "position", "ts", "key", "value")
-    )
+    ``buyer`` is the text field ``user`` of the order, null if there is none.
+    Redelivered copies are dropped if ``distinct``."""
+    records = orders.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("partition", "position", "ts", "key", "value")
+    records = distinct_records(records) if distinct else records
     parsed = records.withColumn("order", json_object(F.col("value")))
     return parsed.select("partition", "position", "key", "value", text_field(F.col("order"), "user").alias("buyer"), F.unix_micros("ts").alias("at"))
 

@@ -7,7 +7,9 @@ with a null value cannot be processed and are quarantined with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions import fold_case, long_to_bytes_be, split_words
@@ -87,6 +89,30 @@ def vocabulary(lines: DataFrame) -> DataFrame:
     )
 
 
+def letter_runs(text: Column) -> Column:
+    """The longest runs of letters and combining marks in a text."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+
+
+def collocations(log: DataFrame, tokeniser: Callable[[Column], Column], min_count: int = 5) -> DataFrame:
+    """Pairs of neighbouring words with a lift above 1: ``first, second, count, lift``.
+
+    ``tokeniser`` maps a lower-cased text to its array of words: any expression,
+    or a pandas UDF. Lift is how many times as often a pair occurs as it would if
+    second words were drawn without regard to the first. Only counts of distinct
+    pairs and words are joined, so frequent words gather no records."""
+    lines = distinct_records(log.where(F.col("value").isNotNull()).select("seq", "value"))
+    words = lines.select(tokeniser(fold_case(F.col("value"))).alias("words")).where(F.size("words") > 1)
+    both = F.arrays_zip(F.slice("words", 1, F.size("words") - 1).alias("first"), F.slice("words", 2, F.size("words") - 1).alias("second"))
+    pairs = words.select(F.inline(both)).toDF("first", "second").groupBy("first", "second").agg(F.count(F.lit(1)).alias("count"))
+    firsts = pairs.groupBy("first").agg(F.sum("count").alias("_first"))
+    seconds = pairs.groupBy("second").agg(F.sum("count").alias("_second"))
+    total = firsts.agg(F.sum("_first")).scalar()
+    lift = F.col("count").cast("double") * total / (F.col("_first").cast("double") * F.col("_second"))
+    often = pairs.where(F.col("count") >= min_count).join(firsts, "first").join(seconds, "second")
+    return often.select("first", "second", "count", lift.alias("lift")).where("lift > 1")
+
+
 # --- Jobs over a folder of tables -------------------------------------------
 
 
@@ -134,6 +160,11 @@ def heavy_words_approx(
     return found.select(F.col("item").alias("word"), "estimate")
 
 
+def word_collocations(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
+    """Neighbouring words of the text log that occur together more often than chance explains."""
+    return collocations(read_log(spark, tables_dir, TEXT_LOG), letter_runs, min_count)
+
+
 # --- Reference SQL (DuckDB) --------------------------------------------------
 
 # Full lower-casing in DuckDB terms: DuckDB maps characters one to one, so a
@@ -184,3 +215,12 @@ VOCABULARY_SIZE_SQL = (
     "SELECT (SELECT count(DISTINCT seq) FROM text_lines WHERE value IS NOT NULL)::BIGINT AS lines, "
     "coalesce(sum(count), 0)::BIGINT AS words, count(*)::BIGINT AS distinct_words FROM wc"
 )
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH recs AS (SELECT DISTINCT seq, value FROM text_lines WHERE value IS NOT NULL),
+w AS (SELECT regexp_extract_all({_LOWER_FULL_SQL.format(v='value')}, '[\\p{{L}}\\p{{M}}]+') AS a FROM recs),
+p AS (SELECT a[i] AS first, a[i + 1] AS second FROM (SELECT a, unnest(range(1, len(a))) AS i FROM w)),
+c AS (SELECT first, second, count(*) AS n FROM p GROUP BY 1, 2),
+l AS (SELECT first, second, n, n::DOUBLE * sum(n) OVER () / ((sum(n) OVER (PARTITION BY first))::DOUBLE * sum(n) OVER (PARTITION BY second)) AS lift FROM c)
+SELECT first, second, n::BIGINT AS count, lift FROM l WHERE n >= 5 AND lift > 1
+"""

@@ -168,6 +168,65 @@ def publish_user_changes(users: DataFrame, purchases: DataFrame) -> DataFrame:
     return u.unionByName(p)
 
 
+def erase_deleted(profiles: DataFrame, log: DataFrame) -> DataFrame:
+    """The records of ``log`` without those of users who stand deleted at the end of ``profiles``.
+
+    Records without a key belong to nobody and stay."""
+    last = latest_by_key(profiles.where(F.col("key").isNotNull()).select("key", "seq", "value"), "key", "seq")
+    return distinct_records(log).join(last.where(F.col("value").isNull()).select("key"), "key", "left_anti").select(*log.columns)
+
+
+def write_erased(profiles: DataFrame, purchases: DataFrame, out_dir: str) -> DataFrame:
+    """Write both logs without deleted users, each as a table of its own below ``out_dir``, and return how many records
+    of each went: ``log, records, erased``."""
+    spark, report = profiles.sparkSession, None
+    for name, log in ((PROFILE_LOG, profiles), (PURCHASE_LOG, purchases)):
+        path = f"{out_dir.rstrip('/')}/{name}.parquet"
+        erase_deleted(profiles, log).write.parquet(path)
+        kept = spark.read.schema(log.schema).parquet(path).agg(F.count(F.lit(1))).scalar()
+        counts = log.agg(F.count_distinct("seq").alias("records")).select(F.lit(name).alias("log"), "records", (F.col("records") - kept).alias("erased"))
+        report = counts if report is None else report.unionByName(counts)
+    return report
+
+
+def load_changes(kept: DataFrame, log: DataFrame) -> DataFrame:
+    """The user table after loading one log file: ``key, seq, value``, and ``before``, the value until then.
+
+    ``kept`` is the table after the last load. It keeps deleted users with a null
+    value, so that an older record in a later file does not bring them back."""
+    new = latest_by_key(profile_records(log).select("key", "seq", "value"), "key", "seq")
+    new = new.select("key", F.struct("seq", "value").alias("_new"))
+    both = kept.select("key", F.struct("seq", "value").alias("_old")).join(new, "key", "full_outer")
+    newer = F.col("_old").isNull() | (F.col("_new.seq") > F.col("_old.seq"))
+    row = F.when(newer, F.col("_new")).otherwise(F.col("_old"))
+    return both.select("key", row["seq"].alias("seq"), row["value"].alias("value"), F.col("_old.value").alias("before"))
+
+
+def load_user_file(log: DataFrame, table_dir: str, number: int) -> DataFrame:
+    """Load log file ``number`` (from 0) into the user table below ``table_dir`` and report what changed:
+    ``records, created, changed, deleted, live``.
+
+    Reads only the file and the table of the load before. Each load writes a
+    version of its own, so a load that is repeated replaces its own version and
+    readers of the last one see nothing of it until it is complete."""
+    spark = log.sparkSession
+    version = f"{table_dir.rstrip('/')}/load={number}"
+    kept = user_table(spark, table_dir, number - 1) if number else spark.createDataFrame([], "key string, seq long, value string")
+    load_changes(kept, log).write.mode("overwrite").parquet(version)
+    after = spark.read.schema("key string, seq long, value string, before string").parquet(version)
+    was, live = F.col("before").isNotNull(), F.col("value").isNotNull()
+    records = log.where(F.col("key").isNotNull()).agg(F.count_distinct("seq")).scalar()
+    return after.agg(
+        records.alias("records"), F.count_if(live & ~was).alias("created"), F.count_if(live & was & (F.col("value") != F.col("before"))).alias("changed"),
+        F.count_if(was & ~live).alias("deleted"), F.count_if(live).alias("live"),
+    )
+
+
+def user_table(spark: SparkSession, table_dir: str, number: int) -> DataFrame:
+    """The user table after load ``number``, deleted users with a null value: ``key, seq, value``."""
+    return spark.read.schema("key string, seq long, value string").parquet(f"{table_dir.rstrip('/')}/load={number}")
+
+
 def write_published_logs(records: DataFrame, out_dir: str) -> None:
     """Write published records as one output log per ``log`` value."""
     records.write.mode("overwrite").partitionBy("log").parquet(out_dir)
@@ -240,6 +299,14 @@ def enrich_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment_sinks(_as_of_left(spark, tables_dir))
 
 
+def deleted_users_erased(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user and purchase logs without any record of users who stand deleted."""
+    profiles = _profiles(spark, tables_dir)
+    logs = {PROFILE_LOG: profiles, PURCHASE_LOG: _purchases(spark, tables_dir)}
+    users, purchases = (erase_deleted(profiles, log).select(F.lit(name).alias("log"), "*") for name, log in logs.items())
+    return users.unionByName(purchases)
+
+
 def purchases_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases that found no live user on arrival, and why."""
     left = _as_of_left(spark, tables_dir).where(F.col("profile").isNull())
@@ -348,3 +415,11 @@ SELECT a.key, count(*)::BIGINT AS purchases, count(a.profile)::BIGINT AS matched
        bool_or(s.key IS NOT NULL) AS live
 FROM arrival a LEFT JOIN snap s ON a.key = s.key GROUP BY a.key
 """
+
+DELETED_USERS_ERASED_SQL = """
+WITH erased AS (SELECT key FROM (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS n
+                                 FROM user_profiles WHERE key IS NOT NULL) WHERE n = 1 AND value IS NULL),
+logs AS (SELECT DISTINCT 'user_profiles' AS log, seq, ts, key, value FROM user_profiles
+         UNION ALL SELECT DISTINCT 'user_purchases', seq, ts, key, value FROM user_purchases)
+SELECT * FROM logs WHERE key IS NULL OR key NOT IN (SELECT key FROM erased)
+"""

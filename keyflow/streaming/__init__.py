@@ -1,6 +1,15 @@
 """The jobs as Structured Streaming queries with checkpoints and
 exactly-once file sinks."""
 
+from keyflow.streaming.folds import (
+    decisions_written,
+    fold_stream,
+    resumed_balances_written,
+    start_decisions,
+    start_fold,
+    start_resumed_balances,
+    write_opening_balances,
+)
 from keyflow.streaming.jobs import (
     AVAILABLE_NOW,
     AppendLogSink,
@@ -26,6 +35,7 @@ from keyflow.streaming.jobs import (
     updates_from_log,
     word_count_changelog,
 )
+from keyflow.streaming.orders import orders_written, read_partitioned_stream, start_order_enrichment
 
 __all__ = [
     "AVAILABLE_NOW",
@@ -51,4 +61,14 @@ __all__ = [
     "start_word_count",
     "updates_from_log",
     "word_count_changelog",
+    "decisions_written",
+    "fold_stream",
+    "orders_written",
+    "read_partitioned_stream",
+    "resumed_balances_written",
+    "start_decisions",
+    "start_fold",
+    "start_order_enrichment",
+    "start_resumed_balances",
+    "write_opening_balances",
 ]

@@ -14,6 +14,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from keyflow.session import fresh_dir
+
 LOG_TABLES = [
     "text_lines",
     "color_votes",
@@ -53,6 +55,14 @@ def sf001(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture()
+def run(spark):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    yield fresh_dir(spark, "test-stream")
+    spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def normalise(value):
     if isinstance(value, datetime.datetime) and value.tzinfo is not None:
         return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)

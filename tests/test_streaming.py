@@ -10,21 +10,12 @@ from pyspark.sql import functions as F
 
 from keyflow import streaming as S
 from keyflow.plans import bank, colors, text, users
-from keyflow.session import fresh_dir
 from keyflow.sources import BatchDirectorySink, read_log_stream
 
 from .conftest import sorted_rows
 from .test_jobs import PURCHASES, TRANSACTIONS, USERS, VOTES, log
 
 
-@pytest.fixture()
-def run(spark):
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    yield fresh_dir(spark, "test-stream")
-    spark.conf.set("spark.sql.shuffle.partitions", old)
-
-
 def stage(df, path, batches):
     """Append each list of seqs as its own file, in order."""
     for seqs in batches:
