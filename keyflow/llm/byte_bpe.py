@@ -33,8 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The rank file used when no other path is given, in the folder TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Transitions that are kept (about 700 bytes each with their states), and pieces whose ids are kept (about 200 bytes each).
-MAX_STATES = 200_000
+#: States that are kept (about 1 KB each with their transitions), and pieces whose ids are kept (about 200 bytes each).
+MAX_STATES = 130_000
 MAX_PIECES = 160_000
 #: Longer pieces are rare and not kept.
 MAX_PIECE = 64
@@ -59,11 +59,6 @@ class State(dict):
     def __init__(self, splits: tuple):
         self.splits = splits
 
-    @property
-    def rest(self) -> tuple[int, ...]:
-        """What remains to be written if the piece ends here: the one split that has begun no token."""
-        return next(waiting for _, begun, waiting in self.splits if not begun)
-
 
 class Transducer:
     """Encodes pieces of text with the merges that ``ranks`` implies."""
@@ -147,37 +142,46 @@ class Transducer:
 
     def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """The state after ``byte`` and the tokens that are certain by then."""
-        splits, one, none = [], BYTES[byte], len(self.ranks)
+        splits, one, none, begun_of, edges = [], BYTES[byte], len(self.ranks), self.begun.get, self.edges
         for last, begun, waiting in state.splits:
-            known = self.begun.get(begun + one)
+            known = begun_of(begun + one)
             if known is None:
                 continue
             begun, token, longer = known
             if longer < none:
                 splits.append((last, begun, waiting))
-            if token is not None and (edge := self.edges.get(token) or self.edge(token)) is not None and self.follows(last, token):
-                splits.append((edge, b"", (*waiting, token)))
-        sure = ()
-        if splits[0][2]:
-            sure = tuple(os.path.commonprefix([waiting for _, _, waiting in splits]))
+            if token is not None:
+                edge = edges[token] if token in edges else self.edge(token)
+                if edge is not None and self.follows(last, token):
+                    splits.append((edge, b"", (*waiting, token)))
+        sure = splits[0][2]
+        if sure:
+            if len(splits) > 1:
+                sure = tuple(os.path.commonprefix([waiting for _, _, waiting in splits]))
             splits = [(last, begun, waiting[len(sure) :]) for last, begun, waiting in splits]
         key = tuple(splits)
-        if self.kept >= MAX_STATES:
-            self.forget()
         after = self.states.get(key)
         if after is None:
+            if self.kept >= MAX_STATES:
+                self.forget()
             after = self.states[key] = State(key)
-        self.kept += 1
+            self.kept += 1
         found = state[byte] = after, sure
         return found
 
     def encode(self, piece: bytes) -> list[int]:
         state, ids = self.start, []
         for byte in piece:
-            state, sure = state.get(byte) or self.step(state, byte)
+            if byte in state:
+                state, sure = state[byte]
+            else:
+                state, sure = self.step(state, byte)
             if sure:
                 ids += sure
-        ids += state.rest
+        for _, begun, waiting in state.splits:
+            if not begun:
+                ids += waiting
+                break
         return ids
 
 
