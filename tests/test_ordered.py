@@ -88,28 +88,6 @@ def test_latest_by_key_removes_deletes_after_choosing(spark):
     assert got == [("b", 4, "y"), ("c", 5, "z")]
 
 
-def test_fold_by_key_matches_replay(spark):
-    from keyflow.operators import fold_by_key
-
-    # A fold with no merge step: the balance, floored at zero after every record.
-    data = [(i, "hot" if i % 3 else f"k{i % 4}", (i * 7) % 11 - 5) for i in range(60)]
-    df = spark.createDataFrame(data, "seq long, key string, v long").repartition(5)
-    folded = fold_by_key(
-        df, "key", "seq", lambda: 0, lambda acc, row: max(0, acc + int(row["v"])), lambda acc: (acc,),
-        "key string, balance long",
-    )
-    each = fold_by_key(
-        df, "key", "seq", lambda: 0, lambda acc, row: max(0, acc + int(row["v"])), lambda acc: (acc,),
-        "key string, seq long, balance long", each=True,
-    )
-    state, trail = {}, {}
-    for seq, key, v in sorted(data):
-        state[key] = max(0, state.get(key, 0) + v)
-        trail[seq] = state[key]
-    assert {r.key: r.balance for r in folded.collect()} == state
-    assert {r.seq: r.balance for r in each.collect()} == trail
-
-
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     left=st.lists(st.tuples(st.sampled_from("ab"), st.integers(0, 12)), max_size=12),
