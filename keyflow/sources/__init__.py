@@ -9,6 +9,7 @@ from keyflow.sources.logs import (
     read_partitioned_log,
     table_path,
 )
+from keyflow.sources.published import read_published, register_published_table
 from keyflow.sources.sinks import (
     BatchDirectorySink,
     read_batch_directory,
@@ -28,6 +29,8 @@ __all__ = [
     "read_log_once",
     "read_log_stream",
     "read_partitioned_log",
+    "read_published",
+    "register_published_table",
     "table_path",
     "to_kafka_records",
     "write_keyed_log",

@@ -13,6 +13,7 @@ from keyflow.streaming.folds import (
 from keyflow.streaming.jobs import (
     AVAILABLE_NOW,
     AppendLogSink,
+    balance_changes_in_state,
     balances_from_state,
     current_balances,
     current_tally,
@@ -20,6 +21,7 @@ from keyflow.streaming.jobs import (
     enrichment_written,
     kafka_to_log,
     live_users,
+    passed_over_transactions,
     read_kafka_log,
     running_balances_written,
     start_account_balances,
@@ -29,6 +31,7 @@ from keyflow.streaming.jobs import (
     start_color_tally,
     start_enrichment,
     start_live_enrichment,
+    start_published_balance_updates,
     start_staged_choices,
     start_user_snapshot,
     start_word_count,
@@ -40,6 +43,7 @@ from keyflow.streaming.orders import orders_written, read_partitioned_stream, st
 __all__ = [
     "AVAILABLE_NOW",
     "AppendLogSink",
+    "balance_changes_in_state",
     "balances_from_state",
     "current_balances",
     "current_tally",
@@ -47,6 +51,7 @@ __all__ = [
     "enrichment_written",
     "kafka_to_log",
     "live_users",
+    "passed_over_transactions",
     "read_kafka_log",
     "running_balances_written",
     "start_account_balances",
@@ -56,6 +61,7 @@ __all__ = [
     "start_color_tally",
     "start_enrichment",
     "start_live_enrichment",
+    "start_published_balance_updates",
     "start_staged_choices",
     "start_user_snapshot",
     "start_word_count",

@@ -30,7 +30,7 @@ a step in a durable log, and the next query counts them batch by batch.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -39,7 +39,7 @@ from keyflow.functions import fold_case, format_instant_millis, split_words
 from keyflow.operators import latest_by_key, running_by_key
 from keyflow.plans.bank import balance_json, decode_transactions
 from keyflow.plans.colors import parse_votes
-from keyflow.sources import LOG_SCHEMA, BatchDirectorySink, read_batch_directory, read_log_stream
+from keyflow.sources import BatchDirectorySink, read_batch_directory, register_published_table
 from keyflow.streaming import state as st
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -219,14 +219,48 @@ def balances_from_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """Current balances read straight from the balance job's state store
     (``key, count, balance, time``): the materialised result, without
     scanning the changelog. Reads the last committed batch."""
-    state = spark.read.format("statestore").load(f"{checkpoint_dir}/running")
+    return spark.read.format("statestore").load(f"{checkpoint_dir}/running").select(*_kept_balance())
+
+
+def _kept_balance() -> list[Column]:
+    """``key, count, balance, time`` of a row of the balance job's state."""
     g = F.col("value.groupState")
-    return state.select(
-        F.col("key.key").alias("key"),
-        g["count"].alias("count"),
-        g["balance"].alias("balance"),
-        format_instant_millis(g["time_ms"]).alias("time"),
-    )
+    time = format_instant_millis(g["time_ms"]).alias("time")
+    return [F.col("key.key").alias("key"), g["count"].alias("count"), g["balance"].alias("balance"), time]
+
+
+def balance_changes_in_state(
+    spark: SparkSession, checkpoint_dir: str, after_batch: int, up_to_batch: int | None = None
+) -> DataFrame:
+    """Accounts whose balance changed after ``after_batch``, with their latest
+    balance up to ``up_to_batch`` (default: the last committed batch): ``key,
+    count, balance, time, batch``.
+
+    The changes come from the state store's own change files, so neither the
+    changelog nor accounts at rest are read. Spark keeps those files for the last
+    ``spark.sql.streaming.minBatchesToRetain`` batches; asking for older ones
+    is an error."""
+    reader = spark.read.format("statestore").option("readChangeFeed", "true").option("changeStartBatchId", after_batch + 1)
+    if up_to_batch is not None:
+        reader = reader.option("changeEndBatchId", up_to_batch)
+    changes = reader.load(f"{checkpoint_dir}/running").where(F.col("change_type") == "update")
+    return latest_by_key(changes.select(*_kept_balance(), F.col("batch_id").alias("batch")), "key", "batch")
+
+
+def passed_over_transactions(spark: SparkSession, transactions: DataFrame, out_dir: str) -> DataFrame:
+    """Valid transactions that the balance job has read but not applied, because a
+    later record of their account came first: ``seq, key, amount``.
+
+    A balance written after each record can't take in an earlier one, and inside
+    the stream such a record looks like a redelivered copy. This check compares
+    the log with what was written, so copies don't appear in it. Accounts that the
+    job hasn't reached, and records after an account's last written one, are not yet due."""
+    written = running_balances_written(spark, out_dir).select("seq", "key")
+    reached = written.groupBy("key").agg(F.max("seq").alias("_reached"))
+    decoded = decode_transactions(transactions)
+    valid = decoded.where(F.col("reason").isNull()).select("seq", "key", "amount").distinct()
+    due = valid.join(reached, "key").where(F.col("seq") < F.col("_reached")).drop("_reached")
+    return due.join(written.select("seq"), "seq", "left_anti").select("seq", "key", "amount")
 
 
 def start_balance_updates_to_log(
@@ -245,6 +279,18 @@ def start_balance_updates_to_log(
     return _start(out, None, checkpoint_dir, trigger, sink=sink or AppendLogSink(log_path))
 
 
+def start_published_balance_updates(
+    spark: SparkSession, transactions: DataFrame, path: str, checkpoint_dir: str, *, trigger: dict = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Write the balance changelog as keyed JSON records to a published table
+    (:mod:`keyflow.sources.published`), where each batch appears whole and once."""
+    register_published_table(spark)
+    running, _ = _balances_stream(transactions)
+    out = running.select("seq", "key", balance_json(F.col("count"), F.col("balance"), F.col("time")).alias("value"))
+    writer = out.writeStream.format("published").option("path", path).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(**trigger).start()
+
+
 def updates_from_log(spark: SparkSession, log_path: str) -> DataFrame:
     """One record per ``seq`` from an at-least-once output log."""
     rows = spark.read.schema(_schema("seq long, key string, value string")).parquet(log_path)
