@@ -4,72 +4,49 @@
   Spark (``hll_sketch_agg``): a compact binary sketch per partition, merged
   in a second step, and mergeable across runs with ``hll_union_agg``.
 * Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``).
-* Frequent items use Misra-Gries summaries. Each input partition keeps at
-  most ``capacity`` counters, so memory per task is bounded whatever the
-  number of distinct items. A summary undercounts an item by at most
-  ``n / (capacity + 1)`` for the ``n`` items it saw, and summing the
-  summaries of all partitions undercounts by at most ``N / (capacity + 1)``
-  overall (Agarwal et al., "Mergeable Summaries", PODS 2012). Spark sums
-  the per-partition counters with an ordinary aggregate. A summary depends
-  on row order, so a task recomputed after an executor loss may emit other
-  counters; each item's estimate still comes from one valid summary of each
-  partition, so the bound holds whichever attempts are used.
+* Frequent items use Spark's frequent items sketch (``approx_top_k_accumulate``),
+  which holds a fixed number of counters whatever the number of distinct items.
+  Every partition fills one sketch; sketches are merged in groups first, so no
+  task receives those of all partitions.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("item", T.StringType(), True),
-        T.StructField("estimate", T.LongType(), False),
-    ]
-)
-
-
-def _misra_gries(capacity: int):
-    """Build the per-partition summariser used by :func:`frequent_items`."""
-
-    def summarise(batches):
-        counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch_counts = pdf["item"].value_counts(dropna=False)
-            counters = counters.add(batch_counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Merge step: subtract the (capacity+1)-th largest counter from
-                # all counters and keep the ones still positive.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"item": counters.index.astype(object), "estimate": counters.values.astype("int64")})
-        out["item"] = out["item"].where(out["item"].notna(), None)
-        yield out
-
-    return summarise
+#: Sketches are merged in this many groups before the last merge.
+MERGE_GROUPS = 1000
+#: The most counters that Spark's sketch can hold.
+MAX_TRACKED = 1_000_000
 
 
 def frequent_items(items: DataFrame, column: str, phi: float, eps: float) -> DataFrame:
     """Items whose share of all ``N`` rows is at least ``phi``, with estimates.
 
     Every item with count >= ``phi * N`` is returned, none with count below
-    ``(phi - eps) * N``, and each estimate is within ``eps * N`` of the true
-    count (it never exceeds it). Returns ``item, estimate``. ``N`` is counted
-    on the JVM side as a scalar subquery; the summaries run once.
+    ``(phi - eps) * N``, and each estimate exceeds the true count by at most
+    ``eps * N`` (it never falls short of it). Null and the empty text are items
+    like any other. Returns ``item, estimate``.
     """
     if not 0 < eps <= phi <= 1:
         raise ValueError("need 0 < eps <= phi <= 1")
-    capacity = int(math.ceil(1.0 / eps))
+    # A sketch of m counters is off by at most 3.5 * N / m. Half of eps keeps frequent items apart from the error itself.
+    tracked = math.ceil(7 / eps)
+    if tracked > MAX_TRACKED:
+        raise ValueError(f"eps must be at least {7 / MAX_TRACKED}")
+    # No more items than this can have an estimate of phi * N.
+    most = math.ceil(1 / (phi - eps / 2))
     col = items.select(F.col(column).cast("string").alias("item"))
-    summaries = col.mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    summed = summaries.groupBy("item").agg(F.sum("estimate").alias("estimate"))
+    grouped = col.withColumn("part", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))).groupBy("part")
+    sketches = grouped.agg(F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"))
+    # One group, rather than none, leaves out the last merge when there are no rows.
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    found = merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {most}))")).toDF("item", "estimate")
     n = col.agg(F.count(F.lit(1))).scalar()
-    return summed.where(F.col("estimate") >= (F.lit(phi) - F.lit(eps)) * n).select("item", "estimate")
+    return found.where(F.col("estimate") >= F.lit(phi) * n)
 
 
 def approx_distinct(df: DataFrame, column: str, lg_config_k: int = 16) -> DataFrame:

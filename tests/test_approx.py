@@ -43,7 +43,14 @@ def test_frequent_items_with_small_capacity_on_skewed_input(spark):
     phi, eps = 0.05, 0.01
     found = {r.item: r.estimate for r in frequent_items(df, "item", phi, eps).collect()}
     assert set(found) == {"hot"}
-    assert 3000 - eps * 9000 <= found["hot"] <= 3000
+    assert 3000 <= found["hot"] <= 3000 + eps * 9000
+
+
+def test_frequent_items_keep_null_and_empty_text_and_accept_no_rows(spark):
+    rows = [(None,)] * 4 + [("",)] * 3 + [("a",)] * 2 + [("b",)]
+    df = spark.createDataFrame(rows, "item string").repartition(3)
+    assert sorted(map(tuple, frequent_items(df, "item", 0.2, 0.05).collect()), key=repr) == [("", 3), ("a", 2), (None, 4)]
+    assert frequent_items(df.where("false"), "item", 0.2, 0.2).collect() == []
 
 
 def test_balance_quantiles_rank_window(spark, sf001):
