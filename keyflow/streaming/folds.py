@@ -9,66 +9,25 @@ whole with the first batch, and are kept as state whether or not the key has rec
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions import format_instant_millis
 from keyflow.plans.bank import decode_transactions, opening_state
 from keyflow.sources import BatchDirectorySink, read_batch_directory
 from keyflow.streaming.jobs import AVAILABLE_NOW, _schema, _start
+from keyflow.streaming.state import BALANCE, RecordStep, add_transaction, fold_stream
 
 # Ship the rules with each query instead of requiring the package on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Step = Callable[[tuple, object], tuple[tuple, tuple]]
-
-
-def fold_stream(records: DataFrame, key: str, start: tuple, step: Step, state: str, out: str, opening: DataFrame | None = None) -> DataFrame:
-    """One row per record, ``seq``, ``key`` and the columns ``out``, as ``step`` returns them.
-
-    ``step(value, record)`` gives the key's next value and the columns to emit; ``value``
-    has the columns ``state``, and ``start`` is the value of keys without an opening state.
-    ``opening``, a stream, holds ``key`` and the columns ``state``. Batches must follow ``seq``
-    order; a record at or before the last one applied is a redelivered copy and is ignored."""
-    columns, fields = [c for c in records.columns if c != key], [f.name for f in _schema(state).fields]
-    if opening is not None:
-        # Numbers stay whole numbers in pandas only without nulls, so unused columns of a row are filled.
-        blank = lambda kind: F.lit(None).cast(kind) if kind == "string" else F.lit(0).cast(kind)
-        kinds, own = dict(records.dtypes), dict(opening.dtypes)
-        first = opening.select(key, F.lit(True).alias("_opens"), *(blank(kinds[c]).alias(c) for c in columns), *(F.col(f).alias(f"_open_{f}") for f in fields))
-        records = records.select(key, F.lit(False).alias("_opens"), *columns, *(blank(own[f]).alias(f"_open_{f}") for f in fields)).unionByName(first)
-
-    def apply(of: tuple, frames: Iterator[pd.DataFrame], kept) -> Iterator[pd.DataFrame]:
-        value, last = (kept.get[:-1], kept.get[-1]) if kept.exists else (start, None)
-        rows = pd.concat(list(frames), ignore_index=True)
-        if "_opens" in rows:
-            opens = rows[rows["_opens"]]
-            if len(opens):
-                value = tuple(opens[[f"_open_{f}" for f in fields]].iloc[0].tolist())
-            rows = rows[~rows["_opens"]]
-        found = []
-        for record in rows.sort_values("seq", kind="stable").itertuples(index=False):
-            if last is None or record.seq > last:
-                value, emitted = step(value, record)
-                last = int(record.seq)
-                found.append((last, of[0], *emitted))
-        kept.update((*value, last))
-        if found:
-            yield pd.DataFrame(found, columns=names)
-
-    result = f"seq long, {key} string, {out}"
-    names = [f.name for f in _schema(result).fields]
-    return records.groupBy(key).applyInPandasWithState(apply, result, f"{state}, last_seq long", "append", GroupStateTimeout.NoTimeout)
-
 
 def start_fold(
-    transactions: DataFrame, start: tuple, step: Step, state: str, out: str, out_dir: str, checkpoint_dir: str,
+    transactions: DataFrame, start: tuple, step: RecordStep, state: str, out: str, out_dir: str, checkpoint_dir: str,
     *, opening: DataFrame | None = None, trigger: dict = AVAILABLE_NOW, sink=None,
 ) -> list[StreamingQuery]:
     """Fold each account's valid transactions (``seq, amount, now_ms``) into ``<out_dir>/running`` exactly once, and quarantine
@@ -85,16 +44,6 @@ def start_fold(
 
 # --- Balances continued from an earlier job ---------------------------------------
 
-BALANCE = "count long, balance long, time_ms long"
-
-
-def add_transaction(balance: tuple, record) -> tuple[tuple, tuple]:
-    """The balance after a transaction: one more, the amount added, the later time."""
-    count, total, time_ms = balance
-    balance = (count + 1, total + int(record.amount), max(time_ms, int(record.now_ms)))
-    return balance, balance
-
-
 def write_opening_balances(snapshots: DataFrame, opening_dir: str) -> None:
     """Each account's opening state from the earlier balance output, as a table that a balance stream can start from."""
     opening_state(snapshots).write.parquet(opening_dir)

@@ -22,18 +22,16 @@ limit per trigger): a batch of the upstream query writes one file per
 partition, and splitting those files across triggers would hand a key later
 records before earlier ones.
 
-Stateful steps use ``applyInPandasWithState`` with the functions in
-:mod:`keyflow.streaming.state`. The colour changelog stages the deltas of such
+Stateful steps are folds over each key's records (:mod:`keyflow.streaming.state`). The colour changelog stages the deltas of such
 a step in a durable log, and the next query counts them batch by batch.
 """
 
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions import fold_case, format_instant_millis, split_words
 from keyflow.operators import latest_by_key, running_by_key
@@ -170,9 +168,7 @@ def current_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def _balances_stream(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     decoded = decode_transactions(transactions)
     valid = decoded.where(F.col("reason").isNull()).select("seq", "key", "amount", "now_ms")
-    folded = valid.groupBy("key").applyInPandasWithState(
-        st.fold_balances, st.BALANCE_OUT, st.BALANCE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    folded = st.fold_stream(valid, "key", (0, 0, 0), st.add_transaction, st.BALANCE, st.BALANCE)
     running = folded.select(
         "seq", "key", "count", "balance", format_instant_millis(F.col("time_ms")).alias("time")
     )
@@ -219,14 +215,8 @@ def balances_from_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """Current balances read straight from the balance job's state store
     (``key, count, balance, time``): the materialised result, without
     scanning the changelog. Reads the last committed batch."""
-    return spark.read.format("statestore").load(f"{checkpoint_dir}/running").select(*_kept_balance())
-
-
-def _kept_balance() -> list[Column]:
-    """``key, count, balance, time`` of a row of the balance job's state."""
-    g = F.col("value.groupState")
-    time = format_instant_millis(g["time_ms"]).alias("time")
-    return [F.col("key.key").alias("key"), g["count"].alias("count"), g["balance"].alias("balance"), time]
+    kept = st.kept_values(spark.read.format("statestore").load(f"{checkpoint_dir}/running"))
+    return kept.select("key", "count", "balance", format_instant_millis(F.col("time_ms")).alias("time"))
 
 
 def balance_changes_in_state(
@@ -236,15 +226,17 @@ def balance_changes_in_state(
     balance up to ``up_to_batch`` (default: the last committed batch): ``key,
     count, balance, time, batch``.
 
-    The changes come from the state store's own change files, so neither the
-    changelog nor accounts at rest are read. Spark keeps those files for the last
+    The changes come from the state store's own change files, so the changelog
+    isn't read, nor are groups of accounts at rest. Spark keeps those files for the last
     ``spark.sql.streaming.minBatchesToRetain`` batches; asking for older ones
     is an error."""
     reader = spark.read.format("statestore").option("readChangeFeed", "true").option("changeStartBatchId", after_batch + 1)
     if up_to_batch is not None:
         reader = reader.option("changeEndBatchId", up_to_batch)
-    changes = reader.load(f"{checkpoint_dir}/running").where(F.col("change_type") == "update")
-    return latest_by_key(changes.select(*_kept_balance(), F.col("batch_id").alias("batch")), "key", "batch")
+    groups = reader.load(f"{checkpoint_dir}/running").where(F.col("change_type") == "update")
+    changes = st.kept_values(groups.withColumnRenamed("batch_id", "batch"), "batch").where("changed")
+    time = format_instant_millis(F.col("time_ms")).alias("time")
+    return latest_by_key(changes.select("key", "count", "balance", time, "batch"), "key", "batch")
 
 
 def passed_over_transactions(spark: SparkSession, transactions: DataFrame, out_dir: str) -> DataFrame:
@@ -307,9 +299,7 @@ def start_user_snapshot(
     is appended to ``out_dir``; a record older than one already applied for
     its user never wins."""
     recs = profiles.where(F.col("key").isNotNull()).select("seq", "key", "value")
-    changes = recs.groupBy("key").applyInPandasWithState(
-        st.latest_profile, st.PROFILE_OUT, st.PROFILE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    changes = st.fold_keys(recs, "key", (None,), st.latest_profile, "last_seq long", "value string, live boolean", last_only=True)
     return _start(changes, None, checkpoint_dir, trigger, path=out_dir)
 
 
@@ -342,9 +332,10 @@ def _deltas_stream(spark: SparkSession, staged_dir: str, max_files_per_trigger:
     reader = spark.readStream.schema(_schema("seq long, user string, color string"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(staged_dir).groupBy("user").applyInPandasWithState(
-        st.choice_deltas, st.DELTA_OUT, st.CHOICE_STATE, "append", GroupStateTimeout.NoTimeout
+    deltas = st.fold_keys(
+        reader.parquet(staged_dir), "user", (None, None), st.choice_deltas, "color string, last_seq long", "step int, color string, delta long"
     )
+    return deltas.select("seq", "step", "user", "color", "delta")
 
 
 def start_color_tally(
@@ -429,8 +420,8 @@ def start_enrichment(
         "seq", "key", "value", F.lit(False).alias("is_profile")
     )
     users = profiles.where(F.col("key").isNotNull()).select("seq", "key", "value", F.lit(True).alias("is_profile"))
-    enriched = buys.unionByName(users).groupBy("key").applyInPandasWithState(
-        st.enrich_in_order, st.ENRICH_OUT, st.ENRICH_STATE, "append", GroupStateTimeout.NoTimeout
+    enriched = st.fold_keys(
+        buys.unionByName(users), "key", (None, None, None), st.enrich_step, "changed_seq long, profile string, bought_seq long", "sink string, value string"
     )
     return _start(enriched, None, checkpoint_dir, trigger, sink=BatchDirectorySink(out_dir, partition_by=["sink"]))
 

@@ -1,134 +1,177 @@
-"""Per-key state functions for ``applyInPandasWithState``.
-
-Each function receives one key's rows of one micro-batch (in any order) and
-that key's state, and returns the rows to emit. Rows are sorted by ``seq``
-inside the batch, and every state remembers the last ``seq`` it applied, so a
-redelivered copy or a stale record that arrives in a later batch is ignored.
-The rows a key holds in one batch are bounded by the batch size
-(``maxFilesPerTrigger`` on the source).
+"""Folds over the records of each key in a stream, in ``seq`` order.
+
+A fold keeps one value for every key and takes a step for every record. Streams have
+many keys with few records each, and calling a Python function for every key of every
+batch costs far more than the steps themselves. So keys are dealt into ``BUCKETS``
+groups, and one call folds all keys of a group. The group's state holds the values of
+its keys as parallel arrays, which Spark's ``statestore`` source can read back.
+
+The steps remember the last ``seq`` they applied, so a redelivered copy or a stale
+record that arrives in a later batch is ignored. The rows a group holds in one batch
+are bounded by the batch size (``maxFilesPerTrigger`` on the source).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-BALANCE_OUT = "seq long, key string, count long, balance long, time_ms long"
-BALANCE_STATE = "count long, balance long, time_ms long, last_seq long"
+#: Groups of keys in a stream's state. A checkpoint keeps the number it was started with.
+BUCKETS = 512
+#: Rows that a fold gathers before it hands them on.
+BLOCK = 100_000
 
-PROFILE_OUT = "seq long, key string, value string, live boolean"
-PROFILE_STATE = "seq long, value string, live boolean"
+BALANCE = "count long, balance long, time_ms long"
 
+PROFILE_OUT = "seq long, key string, value string, live boolean"
 DELTA_OUT = "seq long, step int, user string, color string, delta long"
-CHOICE_STATE = "color string, last_seq long"
 
 COUNT_OUT = "seq long, step int, color string, count long"
 COUNT_TOTALS = "color string, total long, seq long, step int"
 
-ENRICH_OUT = "sink string, seq long, key string, value string"
-ENRICH_STATE = "seq long, value string, known boolean, bought long"
-
-
-def _rows(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    return pdf.sort_values(order, kind="stable").drop_duplicates(order, keep="first")
-
-
-def fold_balances(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply each new transaction to the account's balance; emit the balance
-    after every record. The initial time is the epoch, so the time never
-    goes before it."""
-    count, balance, time_ms, last_seq = state.get if state.exists else (0, 0, 0, None)
-    pdf = _rows(pdfs, ["seq"])
-    if last_seq is not None:
-        pdf = pdf[pdf["seq"] > last_seq]
-    if pdf.empty:
-        return
-    n = len(pdf)
-    out = pd.DataFrame(
-        {
-            "seq": pdf["seq"].to_numpy(dtype="int64"),
-            "key": key[0],
-            "count": count + np.arange(1, n + 1, dtype="int64"),
-            "balance": balance + pdf["amount"].to_numpy(dtype="int64").cumsum(),
-            "time_ms": np.maximum.accumulate(np.maximum(pdf["now_ms"].to_numpy(dtype="int64"), time_ms)),
-        }
+#: Takes a key's value and a record; returns the next value, or the same object if nothing changed, and the rows to emit.
+Step = Callable[[tuple, object], tuple[tuple, list[tuple]]]
+#: The step of :func:`fold_stream`: returns the next value and the one row to emit.
+RecordStep = Callable[[tuple, object], tuple[tuple, tuple]]
+
+
+def fold_group(key: str, start: tuple, step: Step, out: list[str], last_only: bool = False) -> Callable:
+    """The function that folds one group of keys, for ``applyInPandasWithState``.
+
+    With ``last_only``, a batch counts only the last record of each key."""
+    names = ["seq", key, *out]
+
+    def fold(_: tuple, frames: Iterator[pd.DataFrame], kept) -> Iterator[pd.DataFrame]:
+        values: dict[str, tuple] = {}
+        if kept.exists:
+            keys, *columns, _changed = kept.get
+            values = dict(zip(keys, zip(*columns)))
+        rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
+        if last_only:
+            rows = rows.drop_duplicates(key, keep="last")
+        changed, found = set(), []
+        for of, record in zip(rows[key], rows.itertuples(index=False)):
+            before = values.get(of, start)
+            after, emitted = step(before, record)
+            if after is not before:
+                values[of] = after
+                changed.add(of)
+            for row in emitted:
+                found.append((record.seq, of, *row))
+            if len(found) >= BLOCK:
+                yield pd.DataFrame(found, columns=names)
+                found = []
+        if changed:
+            kept.update((list(values), *map(list, zip(*values.values())), [of in changed for of in values]))
+        if found:
+            yield pd.DataFrame(found, columns=names)
+
+    return fold
+
+
+def fold_keys(records: DataFrame, key: str, start: tuple, step: Step, state: str, out: str, last_only: bool = False) -> DataFrame:
+    """``seq``, ``key`` and the columns ``out`` for every row that ``step`` emits. A key's value has the columns ``state``."""
+    kept = T.StructType.fromDDL(f"key string, {state}, changed boolean")
+    arrays = T.StructType([T.StructField(field.name, T.ArrayType(field.dataType)) for field in kept])
+    fold = fold_group(key, start, step, T.StructType.fromDDL(out).names, last_only)
+    return (
+        records.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(BUCKETS)))
+        .groupBy("_group")
+        .applyInPandasWithState(
+            fold, f"seq long, {key} string, {out}", arrays, "append", GroupStateTimeout.NoTimeout
+        )
     )
-    last = out.iloc[-1]
-    state.update((int(last["count"]), int(last["balance"]), int(last["time_ms"]), int(last["seq"])))
-    yield out
-
-
-def latest_profile(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the record with the largest ``seq`` per user, deletes included;
-    emit it when it replaces the state."""
-    pdf = _rows(pdfs, ["seq"])
-    top = pdf.iloc[-1]
-    if state.exists and state.get[0] >= top["seq"]:
-        return
-    value = top["value"] if isinstance(top["value"], str) else None
-    state.update((int(top["seq"]), value, value is not None))
-    yield pd.DataFrame({"seq": [int(top["seq"])], "key": [key[0]], "value": [value], "live": [value is not None]})
-
-
-def choice_deltas(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Turn a user's new choices into a retraction of the old colour (step 0)
-    and an addition of the new one (step 1)."""
-    old, last_seq = state.get if state.exists else (None, None)
-    pdf = _rows(pdfs, ["seq"])
-    if last_seq is not None:
-        pdf = pdf[pdf["seq"] > last_seq]
-    if pdf.empty:
-        return
-    colors = pdf["color"].tolist()
-    seqs = pdf["seq"].to_numpy(dtype="int64")
-    previous = [old] + colors[:-1]
-    adds = pd.DataFrame({"seq": seqs, "step": 1, "user": key[0], "color": colors, "delta": 1})
-    subs = pd.DataFrame({"seq": seqs, "step": 0, "user": key[0], "color": previous, "delta": -1})
-    subs = subs[subs["color"].notna()]
-    state.update((colors[-1], int(seqs[-1])))
-    out = pd.concat([subs, adds], ignore_index=True).sort_values(["seq", "step"], kind="stable")
-    yield out.astype({"step": "int32", "delta": "int64"})
-
-
-def enrich_in_order(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Walk a user's profile changes and purchases in ``seq`` order. Profile
-    records move the state forward (stale ones are ignored), and so do
-    purchases, so a copy delivered in a later batch is not written again. Each
-    purchase is written to the ``left`` sink, and also to ``inner`` when a profile is
-    live at that point."""
-    prof_seq, profile, known, bought = state.get if state.exists else (None, None, False, None)
-    pdf = _rows(pdfs, ["seq"])
-    is_profile = pdf["is_profile"].to_numpy(dtype=bool)
-    if prof_seq is not None:
-        is_profile_fresh = is_profile & (pdf["seq"].to_numpy() > prof_seq)
-    else:
-        is_profile_fresh = is_profile
-    values = pdf["value"].to_numpy(dtype=object)
-    seqs = pdf["seq"].to_numpy(dtype="int64")
-    # Index of the latest fresh profile record at or before each row (-1: none
-    # in this batch, so the stored profile applies).
-    idx = np.maximum.accumulate(np.where(is_profile_fresh, np.arange(len(pdf)), -1))
-    in_force = np.where(idx >= 0, values[np.maximum(idx, 0)], profile)
-    buys = ~is_profile if bought is None else ~is_profile & (seqs > bought)
-    if is_profile_fresh.any():
-        last = int(np.flatnonzero(is_profile_fresh)[-1])
-        prof_seq, profile, known = int(seqs[last]), values[last] if isinstance(values[last], str) else None, True
-    if buys.any():
-        bought = int(seqs[buys][-1])
-    state.update((prof_seq, profile, known, bought))
-    if not buys.any():
-        return
-    purchase = pd.Series(values[buys], dtype=object)
-    prof = pd.Series(in_force[buys], dtype=object)
-    matched = prof.map(lambda p: isinstance(p, str)).to_numpy(dtype=bool)
-    text = np.where(
-        matched,
-        "Purchase=" + purchase + ", User Info[" + prof.where(matched, "") + "]",
-        "Purchase=" + purchase + ", User Info=null",
-    )
-    left = pd.DataFrame({"sink": "left", "seq": seqs[buys], "key": key[0], "value": text})
-    inner = left[matched].assign(sink="inner")
-    yield pd.concat([left, inner], ignore_index=True)
+
+
+def fold_stream(
+    records: DataFrame, key: str, start: tuple, step: RecordStep, state: str, out: str, opening: DataFrame | None = None
+) -> DataFrame:
+    """One row per record, ``seq``, ``key`` and the columns ``out``, as ``step`` returns them.
+
+    ``step(value, record)`` gives the key's next value and the columns to emit; ``value``
+    has the columns ``state``, and ``start`` is the value of keys without an opening state.
+    ``opening``, a stream, holds ``key`` and the columns ``state``. Batches must follow ``seq``
+    order; a record at or before the last one applied is a redelivered copy and is ignored."""
+
+    def apply(kept: tuple, record) -> tuple[tuple, list[tuple]]:
+        if kept[-1] is not None and record.seq <= kept[-1]:
+            return kept, []
+        value, emitted = step(kept[:-1], record)
+        return (*value, record.seq), [emitted]
+
+    def apply_or_open(kept: tuple, record) -> tuple[tuple, list[tuple]]:
+        if record.opens:
+            return (*(getattr(record, name) for name in opened), kept[-1]), []
+        return apply(kept, record)
+
+    if opening is not None:
+        fields = T.StructType.fromDDL(state).names
+        opened = [f"opening_{name}" for name in fields]
+        # Numbers stay whole numbers in pandas only without nulls, so unused columns of a row are filled.
+        blank = lambda kind: F.lit(None if kind == "string" else 0).cast(kind)
+        # Opening states come before every record.
+        unused = [F.lit(-1 << 63).alias(c) if c == "seq" else blank(kind).alias(c) for c, kind in records.dtypes if c != key]
+        kinds = dict(opening.dtypes)
+        first = opening.select(key, *unused, F.lit(True).alias("opens"), *(F.col(f).alias(o) for f, o in zip(fields, opened)))
+        records = records.select("*", F.lit(False).alias("opens"), *(blank(kinds[f]).alias(o) for f, o in zip(fields, opened))).unionByName(first)
+    return fold_keys(records, key, (*start, None), apply if opening is None else apply_or_open, f"{state}, last_seq long", out)
+
+
+def kept_values(states: DataFrame, *others: str) -> DataFrame:
+    """One row per key of the groups read from a state store: ``key``, the columns of its value, whether the group's last
+    batch ``changed`` it, and the columns ``others`` of the store's rows."""
+    groups = states.select(*others, "value.groupState.*")
+    columns = [c for c in groups.columns if c not in others]
+    return groups.select(*others, F.inline(F.arrays_zip(*columns)))
+
+
+def add_transaction(balance: tuple, record) -> tuple[tuple, tuple]:
+    """The balance after a transaction: one more, the amount added, the later time."""
+    count, total, time_ms = balance
+    balance = (count + 1, total + record.amount, max(time_ms, record.now_ms))
+    return balance, balance
+
+
+def latest_profile(kept: tuple, record) -> tuple[tuple, list[tuple]]:
+    """Keep the record with the largest ``seq`` per user, deletes included; emit it when it replaces the state."""
+    if kept[0] is not None and record.seq <= kept[0]:
+        return kept, []
+    value = record.value if isinstance(record.value, str) else None
+    return (record.seq,), [(value, value is not None)]
+
+
+def choice_deltas(kept: tuple, record) -> tuple[tuple, list[tuple]]:
+    """Turn a user's new choice into a retraction of the old colour (step 0) and an addition of the new one (step 1)."""
+    color, last_seq = kept
+    if last_seq is not None and record.seq <= last_seq:
+        return kept, []
+    added = (1, record.color, 1)
+    return (record.color, record.seq), [added] if color is None else [(0, color, -1), added]
+
+
+def enrich_step(kept: tuple, record) -> tuple[tuple, list[tuple]]:
+    """Move a user's state by a profile change or a purchase. Stale profile
+    records are ignored, and so are copies of purchases. Each purchase is written to
+    the ``left`` sink, and also to ``inner`` when a profile is live at that point."""
+    changed, profile, bought = kept
+    last = changed if record.is_profile else bought
+    if last is not None and record.seq <= last:
+        return kept, []
+    if record.is_profile:
+        return (record.seq, record.value if isinstance(record.value, str) else None, bought), []
+    kept = (changed, profile, record.seq)
+    if profile is None:
+        return kept, [("left", f"Purchase={record.value}, User Info=null")]
+    text = f"Purchase={record.value}, User Info[{profile}]"
+    return kept, [("left", text), ("inner", text)]
+
+
+def enrich_in_order(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """The enrichment of one user's records, for streams that are grouped by user already."""
+    fold = fold_group("key", (None, None, None), enrich_step, ["sink", "value"])
+    return fold(key, (frame.assign(key=key[0]) for frame in frames), state)

@@ -8,7 +8,8 @@ import time
 
 from keyflow import streaming as S
 from keyflow.plans import bank, orders
-from keyflow.sources import PARTITIONED_LOG_SCHEMA
+from keyflow.sources import PARTITIONED_LOG_SCHEMA, read_log_stream
+from keyflow.streaming.state import BUCKETS
 
 from .conftest import sorted_rows
 from .test_jobs import T0, log
@@ -70,3 +71,14 @@ def test_orders_get_the_right_profile_whichever_log_is_read_first(spark, run):
         for sink in ("left", "inner"):
             got = S.orders_written(spark, f"{run}/{name}/out", matched_only=sink == "inner")
             assert sorted_rows(got.collect()) == sorted_rows(want.where(f"sink = '{sink}'").drop("sink").collect()), (name, sink)
+
+
+def test_accounts_share_groups_of_state(spark, run):
+    """A batch calls Python once for a group of accounts, not once for each account."""
+    many = BUCKETS + 1000
+    txs = log(spark, payments([(seq, f"account {seq}", 5) for seq in range(many)]))
+    txs.coalesce(1).write.parquet(f"{run}/src")
+    decided, rejected = S.start_decisions(read_log_stream(spark, f"{run}/src"), f"{run}/out", f"{run}/ckpt")
+    wait([decided, rejected])
+    assert sum(o["numRowsTotal"] for o in decided.lastProgress["stateOperators"]) <= BUCKETS
+    assert S.decisions_written(spark, f"{run}/out").where("accepted and balance = 5").select("key").distinct().count() == many
