@@ -4,7 +4,7 @@ Each rule compares one measure of a text with a cutoff. Cutoffs are chosen by
 stratum (the language) on labelled documents: for every rule and every candidate
 cutoff, an exact binomial test asks how likely it is to see so few rejected among
 the good documents if the rule rejected more than its share of them. The strictest
-cutoff that passes is used. The tests share one error probability (Bonferroni), so
+cutoff that passes is used. Every labelled document counts. The tests share one error probability (Bonferroni), so
 with probability 1 - ``ERROR`` no rule in any stratum rejects more good documents
 than its share. A stratum with too few labelled documents to prove anything gets
 no cutoff, and its documents are kept.
@@ -25,8 +25,6 @@ WINDOW = 8
 #: The share of good documents that all rules together may reject, and the probability that any rule exceeds its part.
 FALSE_REJECTION = 0.05
 ERROR = 0.05
-#: At most about so many labelled documents choose the cutoffs.
-MAX_LABELLED = 200_000
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Measures of a text, high for bad ones, and the candidate cutoffs of each.
@@ -108,7 +106,7 @@ def choose_cutoffs(good: DataFrame, false_rejection: float = FALSE_REJECTION, er
 
 
 def judge(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang", label_col: str = "quality", max_labelled: int = MAX_LABELLED
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang", label_col: str = "quality"
 ) -> DataFrame:
     """One row per row of ``docs``: its id, the counts of :func:`measures`, ``base_failed``, ``failed`` (the rules that
     reject it) and ``kept``.
@@ -123,8 +121,7 @@ def judge(
     measured = written(rows.select("id", "stratum", *(value.alias(name) for name, value in measures(F.col("text")).items())))
 
     wanted = labels.filter(F.col(label_col) == 1).select(F.col(id_col).alias("id")).distinct()
-    part = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * wanted.agg(F.count(F.lit(1))).scalar() < F.lit(max_labelled << 20)
-    good = measured.filter("n_words > 0").join(wanted.filter(part), "id", "left_semi")
+    good = measured.filter("n_words > 0").join(wanted, "id", "left_semi")
     # Only strata with several hundred of the labelled documents can have cutoffs, so these are a few hundred rows at most.
     cutoffs = F.broadcast(choose_cutoffs(good))
     failed = F.array_compact(F.array(*(F.when((F.col("n_words") > 0) & (F.expr(value) > F.col("cutoffs")[rule]), F.lit(rule)) for rule, (value, _) in RULES.items())))

@@ -64,3 +64,11 @@ def test_cutoffs_spare_good_documents(spark):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert qr.judge(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int")).count() == 0
+
+
+def test_every_labelled_document_chooses_the_cutoffs(spark, monkeypatch):
+    counted, choose = [], qr.choose_cutoffs
+    monkeypatch.setattr(qr, "choose_cutoffs", lambda good: counted.append(good.count()) or choose(good))
+    docs = spark.range(250_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"), F.lit("en").alias("lang"))
+    qr.judge(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert counted == [250_000]
