@@ -1,13 +1,17 @@
 """Byte-level BPE: encodes texts to token ids and decodes ids to text.
 
-The merges are run as a finite-state transducer. Read left to right, a piece of
-text may still be split into tokens in several ways; a transducer state is the
+Most pieces of text are short words. Their bytes are merged one pair at a time,
+lowest rank first, and the ids of recent pieces are kept.
+
+That would take time with the square of a piece's length, so the merges of long
+pieces are run as a finite-state transducer. Read left to right, a piece of text
+may still be split into tokens in several ways; a transducer state is the
 set of splits that are possible so far, each with its last whole token, the
 bytes of the token it has begun and the tokens not written yet. A token is
 written as soon as all remaining splits agree on it, a few bytes later at most.
-States are worked out when a text first reaches them and then kept, as is the
-output for whole pieces, so most text is encoded by lookups. Both stores have a
-fixed size, which bounds the memory of a Python worker however much it encodes.
+States are worked out when a text first reaches them and then kept. Both stores
+have a fixed size, which bounds the memory of a Python worker however much it
+encodes.
 
 Ids are packed as little-endian unsigned 32-bit integers in one binary value
 per text: the layout of token files that trainers map into memory.
@@ -20,7 +24,7 @@ import codecs
 import os
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,9 +38,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: States that are kept (about 1 KB each with their transitions), and pieces whose ids are kept (about 200 bytes each).
-MAX_STATES = 130_000
-MAX_PIECES = 160_000
-#: Longer pieces are rare and not kept.
+MAX_STATES = 30_000
+MAX_PIECES = 120_000
+#: Longer pieces, in bytes, are rare. They go through the transducer and are not kept.
 MAX_PIECE = 64
 DECODE_BLOCK = 1 << 16
 
@@ -49,6 +53,22 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
+def merge(piece: bytes, ranks: dict[bytes, int], least: int = 1) -> list[bytes]:
+    """The tokens of a short piece: its bytes, merged by lowest rank first, then leftmost, while more than ``least`` are left."""
+    parts = [BYTES[byte] for byte in piece]
+    none = len(ranks)
+    pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+    while len(parts) > least and (rank := min(pairs)) < none:
+        at = pairs.index(rank)
+        parts[at] += parts.pop(at + 1)
+        del pairs[at]
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+    return parts
+
+
 class State(dict):
     """A set of possible splits: ``(right edge of the last token, bytes begun, tokens not written)`` each.
 
@@ -87,16 +107,6 @@ class Transducer:
         self.states = {self.start.splits: self.start}
         self.kept = 0
 
-    def halves(self, token: bytes) -> list[bytes]:
-        """The two parts whose merge makes the token, found by merging its bytes: lowest rank first, then leftmost."""
-        parts = [token[i : i + 1] for i in range(len(token))]
-        while len(parts) > 2:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
     def spine(self, token: int) -> tuple[list, list] | None:
         """The parts that stand at the token's left and right edge while it is merged, each with the ranks of the merges
         that make it and use it up. None if merging never makes the token."""
@@ -104,7 +114,7 @@ class Transducer:
             data = self.tokens[token]
             left, right, made = [], [], -1
             if len(data) > 1:
-                parts = self.halves(data)
+                parts = merge(data, self.ranks, 2)
                 ends = [self.spine(self.ranks[p]) for p in (parts[0], parts[-1])]
                 if len(parts) > 2 or None in ends:
                     self.spines[token] = None
@@ -186,7 +196,7 @@ class Transducer:
 
 
 class Encoder(dict):
-    """Encodes whole texts: cuts them into pieces and runs the transducer on each.
+    """Encodes whole texts: cuts them into pieces and encodes each.
 
     Holds the packed ids of recent pieces. Once half the store is new, pieces
     that were not used since its last half filled are dropped."""
@@ -196,19 +206,26 @@ class Encoder(dict):
 
         super().__init__()
         self.cut = regex.compile(SPLIT_PATTERN).findall
-        self.transducer = Transducer(ranks)
+        self.ranks = ranks
         self.older: dict[str, bytes] = {}
 
+    @cached_property
+    def transducer(self) -> Transducer:
+        return Transducer(self.ranks)
+
     def __missing__(self, piece: str) -> bytes:
         packed = self.older.get(piece)
         if packed is None:
-            ids = self.transducer.encode(piece.encode())
+            data = piece.encode()
+            if len(data) > MAX_PIECE:
+                ids = self.transducer.encode(data)
+                return struct.pack(f"<{len(ids)}I", *ids)
+            ids = [self.ranks[token] for token in merge(data, self.ranks)]
             packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= MAX_PIECE:
-            if 2 * len(self) >= MAX_PIECES:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = packed
+        if 2 * len(self) >= MAX_PIECES:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = packed
         return packed
 
     def encode(self, text: str) -> bytes:

@@ -45,9 +45,18 @@ def test_full_stores_make_room(data, library, monkeypatch):
     monkeypatch.setattr(byte_bpe, "MAX_PIECES", 3)
     encoder = byte_bpe.Encoder(byte_bpe.read_ranks(data))
     text = "stores that are emptied again and again still give the same tokens " * 3
+    text += text.replace(" ", "")
     assert unpack(encoder.encode(text)) == library.encode_ordinary(text)
 
 
+def test_new_words_take_no_lasting_memory(data, library):
+    encoder = byte_bpe.Encoder(byte_bpe.read_ranks(data))
+    rng = random.Random(2)
+    words = " ".join("".join(rng.choices("aeinorstéя漢", k=rng.randint(1, 20))) for _ in range(5000))
+    assert unpack(encoder.encode(words)) == library.encode_ordinary(words)
+    assert encoder.transducer.kept == 0
+
+
 def test_decoding_joins_characters_across_blocks(data, monkeypatch):
     monkeypatch.setattr(byte_bpe, "DECODE_BLOCK", 1)
     ranks = byte_bpe.read_ranks(data)
