@@ -29,13 +29,20 @@ def parse_instant_millis(text: Column) -> Column:
     return F.unix_millis(ts)
 
 
+def _digits(number: Column, width: int) -> Column:
+    """A number of at most ``width`` digits with leading zeros; much cheaper than ``format_string``."""
+    return F.lpad(number.cast("string"), width, "0")
+
+
 def _date_and_clock(days: Column, seconds_of_day: Column) -> Column:
-    return F.format_string(
-        "%sT%02d:%02d:%02d",
+    return F.concat(
         F.date_from_unix_date(days.cast("int")).cast("string"),
-        _floor_div(seconds_of_day, 3600).cast("int"),
-        (_floor_div(seconds_of_day, 60) % 60).cast("int"),
-        (seconds_of_day % 60).cast("int"),
+        F.lit("T"),
+        _digits(_floor_div(seconds_of_day, 3600), 2),
+        F.lit(":"),
+        _digits(_floor_div(seconds_of_day, 60) % 60, 2),
+        F.lit(":"),
+        _digits(seconds_of_day % 60, 2),
     )
 
 
@@ -47,7 +54,7 @@ def format_instant_millis(ms: Column) -> Column:
     days = _floor_div(ms, _MS_PER_DAY)
     frac = ms_of_day % 1000
     head = _date_and_clock(days, _floor_div(ms_of_day, 1000))
-    tail = F.when(frac == 0, F.lit("Z")).otherwise(F.format_string(".%03dZ", frac.cast("int")))
+    tail = F.when(frac == 0, F.lit("Z")).otherwise(F.concat(F.lit("."), _digits(frac, 3), F.lit("Z")))
     return F.when(ms.isNotNull(), F.concat(head, tail))
 
 
@@ -61,7 +68,7 @@ def format_instant_micros(us: Column) -> Column:
     head = _date_and_clock(days, _floor_div(us_of_day, 1_000_000))
     tail = (
         F.when(frac == 0, F.lit("Z"))
-        .when(frac % 1000 == 0, F.format_string(".%03dZ", _floor_div(frac, 1000).cast("int")))
-        .otherwise(F.format_string(".%06dZ", frac.cast("int")))
+        .when(frac % 1000 == 0, F.concat(F.lit("."), _digits(_floor_div(frac, 1000), 3), F.lit("Z")))
+        .otherwise(F.concat(F.lit("."), _digits(frac, 6), F.lit("Z")))
     )
     return F.when(us.isNotNull(), F.concat(head, tail))

@@ -168,7 +168,7 @@ def current_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def _balances_stream(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     decoded = decode_transactions(transactions)
     valid = decoded.where(F.col("reason").isNull()).select("seq", "key", "amount", "now_ms")
-    folded = st.fold_stream(valid, "key", (0, 0, 0), st.add_transaction, st.BALANCE, st.BALANCE)
+    folded = st.fold_groups(valid, "key", st.add_transactions, f"{st.BALANCE}, last_seq long", st.BALANCE)
     running = folded.select(
         "seq", "key", "count", "balance", format_instant_millis(F.col("time_ms")).alias("time")
     )

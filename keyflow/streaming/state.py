@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,9 +77,13 @@ def fold_group(key: str, start: tuple, step: Step, out: list[str], last_only: bo
 
 def fold_keys(records: DataFrame, key: str, start: tuple, step: Step, state: str, out: str, last_only: bool = False) -> DataFrame:
     """``seq``, ``key`` and the columns ``out`` for every row that ``step`` emits. A key's value has the columns ``state``."""
+    return fold_groups(records, key, fold_group(key, start, step, T.StructType.fromDDL(out).names, last_only), state, out)
+
+
+def fold_groups(records: DataFrame, key: str, fold: Callable, state: str, out: str) -> DataFrame:
+    """What ``fold`` returns for each group of keys: ``seq``, ``key`` and the columns ``out``."""
     kept = T.StructType.fromDDL(f"key string, {state}, changed boolean")
     arrays = T.StructType([T.StructField(field.name, T.ArrayType(field.dataType)) for field in kept])
-    fold = fold_group(key, start, step, T.StructType.fromDDL(out).names, last_only)
     return (
         records.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(BUCKETS)))
         .groupBy("_group")
@@ -88,6 +93,18 @@ def fold_keys(records: DataFrame, key: str, start: tuple, step: Step, state: str
     )
 
 
+def apply_once(step: RecordStep) -> Step:
+    """``step`` on a value that ends with the last ``seq`` applied; a record at or before it changes nothing."""
+
+    def apply(kept: tuple, record) -> tuple[tuple, list[tuple]]:
+        if kept[-1] is not None and record.seq <= kept[-1]:
+            return kept, []
+        value, emitted = step(kept[:-1], record)
+        return (*value, record.seq), [emitted]
+
+    return apply
+
+
 def fold_stream(
     records: DataFrame, key: str, start: tuple, step: RecordStep, state: str, out: str, opening: DataFrame | None = None
 ) -> DataFrame:
@@ -97,12 +114,7 @@ def fold_stream(
     has the columns ``state``, and ``start`` is the value of keys without an opening state.
     ``opening``, a stream, holds ``key`` and the columns ``state``. Batches must follow ``seq``
     order; a record at or before the last one applied is a redelivered copy and is ignored."""
-
-    def apply(kept: tuple, record) -> tuple[tuple, list[tuple]]:
-        if kept[-1] is not None and record.seq <= kept[-1]:
-            return kept, []
-        value, emitted = step(kept[:-1], record)
-        return (*value, record.seq), [emitted]
+    apply = apply_once(step)
 
     def apply_or_open(kept: tuple, record) -> tuple[tuple, list[tuple]]:
         if record.opens:
@@ -137,6 +149,41 @@ def add_transaction(balance: tuple, record) -> tuple[tuple, tuple]:
     return balance, balance
 
 
+def add_transactions(group: tuple, frames: Iterator[pd.DataFrame], kept) -> Iterator[pd.DataFrame]:
+    """The balance after every transaction of one group of accounts: :func:`add_transaction`, on whole columns at once."""
+    keys, *columns, _changed = kept.get if kept.exists else [[]] * 6
+    rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable").drop_duplicates(["key", "seq"])
+    # An account's place is its index in the state; new accounts follow the known ones.
+    place, accounts = pd.factorize(np.array([*keys, *rows["key"]], dtype=object))
+    place = place[len(keys):]
+    new = np.zeros(len(accounts) - len(keys), dtype="int64")
+    count, balance, time_ms, last_seq = (np.concatenate([np.array(column, dtype="int64"), new]) for column in columns)
+    if np.abs(rows["amount"].astype("float64")).sum() + np.abs(balance.astype("float64")).max() >= 2.0**62:
+        # Whole columns would wrap silently where a balance leaves 64 bits.
+        yield from fold_group("key", (0, 0, 0, None), apply_once(add_transaction), ["count", "balance", "time_ms"])(group, iter([rows]), kept)
+        return
+    due = (place >= len(keys)) | (rows["seq"].to_numpy() > last_seq[place])
+    rows, place = rows[due], place[due]
+    if rows.empty:
+        return
+    of_account = rows.groupby(place, sort=False)
+    out = pd.DataFrame({
+        "seq": rows["seq"],
+        "key": rows["key"],
+        "count": count[place] + of_account.cumcount() + 1,
+        "balance": balance[place] + of_account["amount"].cumsum(),
+        "time_ms": np.maximum(time_ms[place], of_account["now_ms"].cummax()),
+    })
+    changed = np.zeros(len(accounts), dtype=bool)
+    changed[place] = True
+    # Rows are in order, so an account's last one stays.
+    for column, name in ((count, "count"), (balance, "balance"), (time_ms, "time_ms"), (last_seq, "seq")):
+        column[place] = out[name]
+    kept.update(tuple(column.tolist() for column in (accounts, count, balance, time_ms, last_seq, changed)))
+    for at in range(0, len(out), BLOCK):
+        yield out.iloc[at:at + BLOCK]
+
+
 def latest_profile(kept: tuple, record) -> tuple[tuple, list[tuple]]:
     """Keep the record with the largest ``seq`` per user, deletes included; emit it when it replaces the state."""
     if kept[0] is not None and record.seq <= kept[0]:

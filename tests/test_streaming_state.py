@@ -6,14 +6,17 @@ import datetime
 import random
 import time
 
+import pandas as pd
+
 from keyflow import streaming as S
 from keyflow.plans import bank, orders
 from keyflow.sources import PARTITIONED_LOG_SCHEMA, read_log_stream
+from keyflow.streaming import state as st
 from keyflow.streaming.state import BUCKETS
 
 from .conftest import sorted_rows
 from .test_jobs import T0, log
-from .test_streaming import replay, wait
+from .test_streaming import KeyState, replay, wait
 
 TIME = "2026-03-02T09:30:15Z"
 
@@ -82,3 +85,25 @@ def test_accounts_share_groups_of_state(spark, run):
     wait([decided, rejected])
     assert sum(o["numRowsTotal"] for o in decided.lastProgress["stateOperators"]) <= BUCKETS
     assert S.decisions_written(spark, f"{run}/out").where("accepted and balance = 5").select("key").distinct().count() == many
+
+
+def test_balances_are_added_by_column(monkeypatch):
+    """Made-up batches with copies in the same and in later batches. Python takes no step for each transaction, unless a balance
+    comes near the limit of 64 bits."""
+    rng = random.Random(2)
+    batches = [[(seq, rng.choice("abcdef"[: 3 + number]), rng.randrange(-50, 50), rng.randrange(-9, 99)) for seq in range(number * 100, number * 100 + 100)] for number in range(3)]
+    batches[1] += batches[0][50:60] + batches[1][:9]
+    one_by_one = st.fold_group("key", (0, 0, 0, None), st.apply_once(st.add_transaction), ["count", "balance", "time_ms"])
+
+    def run(fold, batches):
+        kept, written = KeyState(), []
+        for rows in batches:
+            frames = [pd.DataFrame(part, columns=["seq", "key", "amount", "now_ms"]) for part in (rows[60:], rows[:60]) if part]
+            written.append(sorted(row for out in fold((0,), iter(frames), kept) for row in out.itertuples(index=False, name=None)))
+        return written, sorted(zip(*kept.get))
+
+    huge = [[(1, "a", 1 << 62, 5), (2, "b", 1, 5)], [(3, "a", (1 << 62) - 1, 6)]]
+    assert run(st.add_transactions, huge) == run(one_by_one, huge)
+    want = run(one_by_one, batches)
+    monkeypatch.delattr(st, "add_transaction")
+    assert run(st.add_transactions, batches) == want
