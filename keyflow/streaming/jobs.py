@@ -420,8 +420,8 @@ def start_enrichment(
         "seq", "key", "value", F.lit(False).alias("is_profile")
     )
     users = profiles.where(F.col("key").isNotNull()).select("seq", "key", "value", F.lit(True).alias("is_profile"))
-    enriched = st.fold_keys(
-        buys.unionByName(users), "key", (None, None, None), st.enrich_step, "changed_seq long, profile string, bought_seq long", "sink string, value string"
+    enriched = st.fold_groups(
+        buys.unionByName(users), "key", st.enrich_purchases, "changed_seq long, profile string, bought_seq long", "sink string, value string"
     )
     return _start(enriched, None, checkpoint_dir, trigger, sink=BatchDirectorySink(out_dir, partition_by=["sink"]))
 

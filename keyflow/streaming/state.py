@@ -26,6 +26,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 BUCKETS = 512
 #: Rows that a fold gathers before it hands them on.
 BLOCK = 100_000
+#: Before every ``seq``: stands for none in columns of whole numbers.
+NEVER = -1 << 63
 
 BALANCE = "count long, balance long, time_ms long"
 
@@ -184,6 +186,28 @@ def add_transactions(group: tuple, frames: Iterator[pd.DataFrame], kept) -> Iter
         yield out.iloc[at:at + BLOCK]
 
 
+def _values(kept, keys: pd.Series, *blanks: int | None) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The group's values as whole columns: each record's place in them, the keys, and a column for each blank. Keys without
+    a value get the blanks; a blank number makes a column of whole numbers."""
+    known, *columns, _changed = kept.get if kept.exists else [[]] * (len(blanks) + 2)
+    place, every = pd.factorize(np.array([*known, *keys], dtype=object))
+    new = len(every) - len(known)
+    filled = [
+        np.array([*column, *[None] * new], dtype=object) if blank is None
+        else np.array([*(blank if value is None else value for value in column), *[blank] * new], dtype="int64")
+        for column, blank in zip(columns, blanks)
+    ]
+    return place[len(known):], every, filled
+
+
+def _keep(kept, place: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> None:
+    """Store the group's values; those at ``place`` have changed."""
+    changed = np.zeros(len(keys), dtype=bool)
+    changed[place] = True
+    plain = ([None if value == NEVER else value for value in column.tolist()] for column in columns)
+    kept.update((keys.tolist(), *plain, changed.tolist()))
+
+
 def latest_profile(kept: tuple, record) -> tuple[tuple, list[tuple]]:
     """Keep the record with the largest ``seq`` per user, deletes included; emit it when it replaces the state."""
     if kept[0] is not None and record.seq <= kept[0]:
@@ -201,24 +225,37 @@ def choice_deltas(kept: tuple, record) -> tuple[tuple, list[tuple]]:
     return (record.color, record.seq), [added] if color is None else [(0, color, -1), added]
 
 
-def enrich_step(kept: tuple, record) -> tuple[tuple, list[tuple]]:
-    """Move a user's state by a profile change or a purchase. Stale profile
-    records are ignored, and so are copies of purchases. Each purchase is written to
-    the ``left`` sink, and also to ``inner`` when a profile is live at that point."""
-    changed, profile, bought = kept
-    last = changed if record.is_profile else bought
-    if last is not None and record.seq <= last:
-        return kept, []
-    if record.is_profile:
-        return (record.seq, record.value if isinstance(record.value, str) else None, bought), []
-    kept = (changed, profile, record.seq)
-    if profile is None:
-        return kept, [("left", f"Purchase={record.value}, User Info=null")]
-    text = f"Purchase={record.value}, User Info[{profile}]"
-    return kept, [("left", text), ("inner", text)]
+def enrich_purchases(_: tuple, frames: Iterator[pd.DataFrame], kept) -> Iterator[pd.DataFrame]:
+    """Put the profile in force on every purchase. Stale profile records are ignored, and so are copies of purchases.
+    Each purchase is written to the ``left`` sink, and also to ``inner`` when a profile is live at that point."""
+    rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable").drop_duplicates(["key", "seq", "is_profile"])
+    place, users, (changed_seq, profile, bought_seq) = _values(kept, rows["key"], NEVER, None, NEVER)
+    is_profile = rows["is_profile"].to_numpy(dtype=bool)
+    due = rows["seq"].to_numpy() > np.where(is_profile, changed_seq[place], bought_seq[place])
+    rows, place, is_profile = rows[due], place[due], is_profile[due]
+    if rows.empty:
+        return
+    value = rows["value"].to_numpy(dtype=object)
+    value[pd.isna(value)] = None
+    # The row of the user's latest profile so far; users without one in this batch have the kept profile.
+    at = pd.Series(np.where(is_profile, np.arange(len(rows)), -1)).groupby(place, sort=False).cummax().to_numpy()
+    in_force = np.where(at >= 0, value[at], profile[place])
+    seq, changes, buys = rows["seq"].to_numpy(), place[is_profile], place[~is_profile]
+    changed_seq[changes], profile[changes], bought_seq[buys] = seq[is_profile], value[is_profile], seq[~is_profile]
+    _keep(kept, place, users, changed_seq, profile, bought_seq)
+    bought, live = rows.loc[~is_profile, ["seq", "key"]], in_force[~is_profile]
+    if bought.empty:
+        return
+    left = bought.assign(sink="left", value=[
+        f"Purchase={item}, User Info=null" if user is None else f"Purchase={item}, User Info[{user}]"
+        for item, user in zip(value[~is_profile], live)
+    ])
+    yield left
+    matched = pd.notna(live)
+    if matched.any():
+        yield left[matched].assign(sink="inner")
 
 
 def enrich_in_order(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """The enrichment of one user's records, for streams that are grouped by user already."""
-    fold = fold_group("key", (None, None, None), enrich_step, ["sink", "value"])
-    return fold(key, (frame.assign(key=key[0]) for frame in frames), state)
+    return enrich_purchases(key, (frame.assign(key=key[0]) for frame in frames), state)

@@ -107,3 +107,41 @@ def test_balances_are_added_by_column(monkeypatch):
     want = run(one_by_one, batches)
     monkeypatch.delattr(st, "add_transaction")
     assert run(st.add_transactions, batches) == want
+
+
+def by_column_and_by_record(fold, columns, key, start, step, out, batches):
+    """What a fold on whole columns writes and keeps, and what one step for each record does. Made-up batches."""
+    results = []
+    for one in (fold, st.fold_group(key, start, step, out)):
+        kept, written = KeyState(), []
+        for rows in batches:
+            frames = [pd.DataFrame(part, columns=columns) for part in (rows[9:], rows[:9])]
+            found = [row for frame in one((0,), iter(frames), kept) for row in frame[["seq", key, *out]].itertuples(index=False, name=None)]
+            written.append(sorted(tuple(None if pd.isna(v) else v for v in row) for row in found))
+        results.append((written, sorted(zip(*kept.get), key=repr)))
+    return results
+
+
+def made_up_batches(record):
+    """Records of three batches, with copies in the same and in the next batch; the last batch comes before its turn."""
+    first, second, third = ([record(seq) for seq in range(at, at + 50)] for at in (0, 50, 100))
+    return [first + first[:5], third + first[20:30], second + third[40:]]
+
+
+def test_purchases_are_enriched_by_column():
+    rng = random.Random(3)
+
+    def step(kept, record):
+        changed, profile, bought = kept
+        last = changed if record.is_profile else bought
+        if last is not None and record.seq <= last:
+            return kept, []
+        if record.is_profile:
+            return (record.seq, record.value if isinstance(record.value, str) else None, bought), []
+        text = f"Purchase={record.value}, User Info" + ("=null" if profile is None else f"[{profile}]")
+        return (changed, profile, record.seq), [("left", text)] + [("inner", text)] * (profile is not None)
+
+    batches = made_up_batches(lambda seq: (seq, rng.choice("abcde"), *rng.choice([("tier 1", True), ("tier 2", True), (None, True), ("tea", False), ("cup", False)])))
+    got, want = by_column_and_by_record(
+        st.enrich_purchases, ["seq", "key", "value", "is_profile"], "key", (None, None, None), step, ["sink", "value"], batches)
+    assert got == want
