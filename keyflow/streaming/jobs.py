@@ -332,8 +332,8 @@ def _deltas_stream(spark: SparkSession, staged_dir: str, max_files_per_trigger:
     reader = spark.readStream.schema(_schema("seq long, user string, color string"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    deltas = st.fold_keys(
-        reader.parquet(staged_dir), "user", (None, None), st.choice_deltas, "color string, last_seq long", "step int, color string, delta long"
+    deltas = st.fold_groups(
+        reader.parquet(staged_dir), "user", st.choice_deltas, "color string, last_seq long", "step int, color string, delta long"
     )
     return deltas.select("seq", "step", "user", "color", "delta")
 

@@ -216,13 +216,25 @@ def latest_profile(kept: tuple, record) -> tuple[tuple, list[tuple]]:
     return (record.seq,), [(value, value is not None)]
 
 
-def choice_deltas(kept: tuple, record) -> tuple[tuple, list[tuple]]:
-    """Turn a user's new choice into a retraction of the old colour (step 0) and an addition of the new one (step 1)."""
-    color, last_seq = kept
-    if last_seq is not None and record.seq <= last_seq:
-        return kept, []
-    added = (1, record.color, 1)
-    return (record.color, record.seq), [added] if color is None else [(0, color, -1), added]
+def choice_deltas(_: tuple, frames: Iterator[pd.DataFrame], kept) -> Iterator[pd.DataFrame]:
+    """Turn each new choice of a user into a retraction of the old colour (step 0) and an addition of the new one (step 1)."""
+    rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable").drop_duplicates(["user", "seq"])
+    place, users, (color, last_seq) = _values(kept, rows["user"], None, NEVER)
+    due = rows["seq"].to_numpy() > last_seq[place]
+    rows, place = rows[due], place[due]
+    if rows.empty:
+        return
+    first = ~pd.Series(place).duplicated().to_numpy()
+    old = rows["color"].groupby(place, sort=False).shift().to_numpy(dtype=object)
+    old[first] = color[place[first]]
+    # Rows are in order, so a user's last one stays.
+    color[place], last_seq[place] = rows["color"], rows["seq"]
+    _keep(kept, place, users, color, last_seq)
+    columns = ["seq", "user", "step", "color", "delta"]
+    yield rows.assign(step=1, delta=1)[columns]
+    switched = pd.notna(old)
+    if switched.any():
+        yield rows[switched].assign(step=0, color=old[switched], delta=-1)[columns]
 
 
 def enrich_purchases(_: tuple, frames: Iterator[pd.DataFrame], kept) -> Iterator[pd.DataFrame]:

@@ -145,3 +145,17 @@ def test_purchases_are_enriched_by_column():
     got, want = by_column_and_by_record(
         st.enrich_purchases, ["seq", "key", "value", "is_profile"], "key", (None, None, None), step, ["sink", "value"], batches)
     assert got == want
+
+
+def test_colour_changes_are_found_by_column():
+    rng = random.Random(4)
+
+    def step(kept, record):
+        color, last_seq = kept
+        if last_seq is not None and record.seq <= last_seq:
+            return kept, []
+        return (record.color, record.seq), [(0, color, -1)] * (color is not None) + [(1, record.color, 1)]
+
+    batches = made_up_batches(lambda seq: (seq, rng.choice("abcde"), rng.choice(["red", "blue"])))
+    got, want = by_column_and_by_record(st.choice_deltas, ["seq", "user", "color"], "user", (None, None), step, ["step", "color", "delta"], batches)
+    assert got == want
