@@ -299,7 +299,7 @@ def start_user_snapshot(
     is appended to ``out_dir``; a record older than one already applied for
     its user never wins."""
     recs = profiles.where(F.col("key").isNotNull()).select("seq", "key", "value")
-    changes = st.fold_keys(recs, "key", (None,), st.latest_profile, "last_seq long", "value string, live boolean", last_only=True)
+    changes = st.fold_groups(recs, "key", st.latest_profiles, "last_seq long", "value string, live boolean")
     return _start(changes, None, checkpoint_dir, trigger, path=out_dir)
 
 

@@ -43,10 +43,8 @@ Step = Callable[[tuple, object], tuple[tuple, list[tuple]]]
 RecordStep = Callable[[tuple, object], tuple[tuple, tuple]]
 
 
-def fold_group(key: str, start: tuple, step: Step, out: list[str], last_only: bool = False) -> Callable:
-    """The function that folds one group of keys, for ``applyInPandasWithState``.
-
-    With ``last_only``, a batch counts only the last record of each key."""
+def fold_group(key: str, start: tuple, step: Step, out: list[str]) -> Callable:
+    """The function that folds one group of keys, for ``applyInPandasWithState``."""
     names = ["seq", key, *out]
 
     def fold(_: tuple, frames: Iterator[pd.DataFrame], kept) -> Iterator[pd.DataFrame]:
@@ -55,8 +53,6 @@ def fold_group(key: str, start: tuple, step: Step, out: list[str], last_only: bo
             keys, *columns, _changed = kept.get
             values = dict(zip(keys, zip(*columns)))
         rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
-        if last_only:
-            rows = rows.drop_duplicates(key, keep="last")
         changed, found = set(), []
         for of, record in zip(rows[key], rows.itertuples(index=False)):
             before = values.get(of, start)
@@ -77,9 +73,9 @@ def fold_group(key: str, start: tuple, step: Step, out: list[str], last_only: bo
     return fold
 
 
-def fold_keys(records: DataFrame, key: str, start: tuple, step: Step, state: str, out: str, last_only: bool = False) -> DataFrame:
+def fold_keys(records: DataFrame, key: str, start: tuple, step: Step, state: str, out: str) -> DataFrame:
     """``seq``, ``key`` and the columns ``out`` for every row that ``step`` emits. A key's value has the columns ``state``."""
-    return fold_groups(records, key, fold_group(key, start, step, T.StructType.fromDDL(out).names, last_only), state, out)
+    return fold_groups(records, key, fold_group(key, start, step, T.StructType.fromDDL(out).names), state, out)
 
 
 def fold_groups(records: DataFrame, key: str, fold: Callable, state: str, out: str) -> DataFrame:
@@ -208,12 +204,17 @@ def _keep(kept, place: np.ndarray, keys: np.ndarray, *columns: np.ndarray) -> No
     kept.update((keys.tolist(), *plain, changed.tolist()))
 
 
-def latest_profile(kept: tuple, record) -> tuple[tuple, list[tuple]]:
-    """Keep the record with the largest ``seq`` per user, deletes included; emit it when it replaces the state."""
-    if kept[0] is not None and record.seq <= kept[0]:
-        return kept, []
-    value = record.value if isinstance(record.value, str) else None
-    return (record.seq,), [(value, value is not None)]
+def latest_profiles(_: tuple, frames: Iterator[pd.DataFrame], kept) -> Iterator[pd.DataFrame]:
+    """Keep the largest ``seq`` per user, deletes included; emit the record when it replaces an older one."""
+    rows = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable").drop_duplicates("key", keep="last")
+    place, users, (last_seq,) = _values(kept, rows["key"], NEVER)
+    due = rows["seq"].to_numpy() > last_seq[place]
+    rows, place = rows[due], place[due]
+    if rows.empty:
+        return
+    last_seq[place] = rows["seq"]
+    _keep(kept, place, users, last_seq)
+    yield rows[["seq", "key", "value"]].assign(live=rows["value"].notna())
 
 
 def choice_deltas(_: tuple, frames: Iterator[pd.DataFrame], kept) -> Iterator[pd.DataFrame]:

@@ -159,3 +159,13 @@ def test_colour_changes_are_found_by_column():
     batches = made_up_batches(lambda seq: (seq, rng.choice("abcde"), rng.choice(["red", "blue"])))
     got, want = by_column_and_by_record(st.choice_deltas, ["seq", "user", "color"], "user", (None, None), step, ["step", "color", "delta"], batches)
     assert got == want
+
+
+def test_latest_profiles_are_found_by_column():
+    """Made-up user records: a batch keeps and writes the last record of each user, unless a later one is known."""
+    kept, written = KeyState(), []
+    for rows in ([(3, "a", "x"), (1, "a", "y"), (2, "b", None)], [(2, "a", "z"), (2, "b", None)], [(4, "b", "v"), (5, "a", None), (5, "a", None)]):
+        frames = iter([pd.DataFrame(rows, columns=["seq", "key", "value"])])
+        written.append(sorted((r.seq, r.key, r.live) for out in st.latest_profiles((0,), frames, kept) for r in out.itertuples()))
+    assert written == [[(2, "b", False), (3, "a", True)], [], [(4, "b", True), (5, "a", False)]]
+    assert sorted(zip(*kept.get)) == [("a", 5, True), ("b", 4, True)]
