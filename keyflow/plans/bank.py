@@ -80,6 +80,7 @@ def decode_transactions(log: DataFrame, *, keep_skipped: bool = False) -> DataFr
         # of any other value is rejected by the shape check alone.
         F.try_variant_get(F.col("_obj"), "$.now", "string").alias("_now_text"),
     )
+    kind = F.schema_of_variant(F.col("_amount"))
     rows = rows.select(
         "seq",
         "key",
@@ -89,8 +90,9 @@ def decode_transactions(log: DataFrame, *, keep_skipped: bool = False) -> DataFr
         "_amount",
         "_no_now",
         parse_instant_millis(F.col("_now_text")).alias("_now_ms"),
-        F.schema_of_variant(F.col("_amount")).alias("_kind"),
-        F.try_variant_get(F.col("_amount"), "$", "string").alias("_amount_text"),
+        kind.alias("_kind"),
+        # Numbers are read as numbers; only other values are needed as text.
+        F.when(kind.isin("STRING", "BOOLEAN"), F.try_variant_get(F.col("_amount"), "$", "string")).alias("_amount_text"),
     )
     reason = _reason(
         (F.col("_skipped"), "skipped"),
